@@ -31,21 +31,23 @@ class AreaTagger:
         self.store_root = store_root
         self.features = feature_table(boundaries).withColumn("fkey", feature_key()).cache()
 
-    def layer(self, hierarchy: str | None, layer: str) -> DataFrame:
-        """Features of one layer; ``hierarchy`` None takes that layer of every hierarchy."""
-        f = self.features.where(F.col("layer") == layer)
+    def layer(self, hierarchy: str | None, layer: str | None) -> DataFrame:
+        """Features of one layer; None for ``hierarchy`` or ``layer`` takes every one."""
+        f = self.features
+        if layer is not None:
+            f = f.where(F.col("layer") == layer)
         if hierarchy is not None:
             f = f.where(F.col("hierarchy") == hierarchy)
         return f
 
-    def matches(self, points: DataFrame, hierarchy: str | None, layer: str) -> DataFrame:
+    def matches(self, points: DataFrame, hierarchy: str | None, layer: str | None) -> DataFrame:
         """(longitude, latitude) with each containing feature's attributes; unmatched points dropped.
 
         One row per point and containing boundary row, so a feature repeated in two files
         gives two rows.
         """
         feats = self.layer(hierarchy, layer)
-        name = f"{hierarchy or 'all'}-{layer}"
+        name = f"{hierarchy or 'all'}-{layer or 'all'}"
         lookup = saved_point_lookup(self.spark, self.store_root, name, points, feats)
         hits = lookup.where(F.col("fkey").isNotNull()).join(
             points.select("longitude", "latitude").distinct(), ["longitude", "latitude"], "left_semi"
@@ -55,7 +57,7 @@ class AreaTagger:
         )
         return hits.join(attrs, "fkey")
 
-    def left_matches(self, points: DataFrame, hierarchy: str | None, layer: str) -> DataFrame:
+    def left_matches(self, points: DataFrame, hierarchy: str | None, layer: str | None) -> DataFrame:
         """Like ``matches`` but keeping points in no feature, with null attributes."""
         hits = self.matches(points, hierarchy, layer)
         return points.select("longitude", "latitude").distinct().join(hits, ["longitude", "latitude"], "left")
