@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from gridzonal.operators.spatial import points_within
 
+# Version of the saved lookup layout and containment rule; a new version starts fresh tables.
+LOOKUP_FORMAT = 1
+
 # A lookup or feature table at most this many rows is broadcast to the observation join.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -55,7 +58,7 @@ def saved_point_lookup(
     ``polygons``. The returned table may hold further points tested by earlier runs; join it
     to the points of interest.
     """
-    path = f"{root}/lookups/{name}-{geometry_fingerprint(features, key)}"
+    path = f"{root}/lookups/v{LOOKUP_FORMAT}/{name}-{geometry_fingerprint(features, key)}"
     stored = _try_read(spark, path)
     todo = points.select("longitude", "latitude").distinct()
     if stored is not None:

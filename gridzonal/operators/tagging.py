@@ -104,3 +104,34 @@ class AreaTagger:
             F.col("name").alias("ward"),
             "parent_name",
         )
+
+
+def any_region_lookup(tagger: AreaTagger, points: DataFrame) -> DataFrame:
+    """Areas of both hierarchy kinds for points of any region.
+
+    ``points`` holds region, longitude, latitude. A state hierarchy (one with subdistrict and
+    district layers) gives each (subdistrict, district) pair containing the point, with the
+    district name as parent; a city hierarchy gives each ward containing the point whose zone
+    label is not null, with that label as parent. The hierarchy is the lower-cased region.
+    Columns: region, longitude, latitude, area, parent.
+    """
+    xy = points.select("longitude", "latitude").distinct()
+    sub = tagger.matches(xy, None, "subdistricts").select(
+        "longitude", "latitude", "hierarchy", F.col("name").alias("area")
+    )
+    dist = tagger.matches(xy, None, "districts").select(
+        "longitude", "latitude", "hierarchy", F.col("name").alias("parent")
+    )
+    state = sub.join(dist, ["longitude", "latitude", "hierarchy"])
+    wards = (
+        tagger.matches(xy, None, "wards")
+        .where(F.col("parent_name").isNotNull())
+        .select("longitude", "latitude", "hierarchy", F.col("name").alias("area"), F.col("parent_name").alias("parent"))
+    )
+    areas = state.unionByName(wards)
+    region_points = points.select("region", "longitude", "latitude").distinct().withColumn(
+        "hierarchy", F.lower("region")
+    )
+    return region_points.join(areas, ["longitude", "latitude", "hierarchy"]).select(
+        "region", "longitude", "latitude", "area", "parent"
+    )
