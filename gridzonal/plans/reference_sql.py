@@ -94,3 +94,113 @@ WEEKLY_AREA_STATISTICS_SQL = _state_weekly("era5", "t2m", 2022, "avg(v)")
 
 # Weekly precipitation sum per subdistrict of the state region, 2022; 0 when no clean value.
 WEEKLY_SUM_TWO_LAYERS_SQL = _state_weekly("era5", "tp", 2022, "coalesce(sum(v), 0.0)")
+
+# Every distinct grid point with each state subdistrict strictly containing it, null when none.
+POINT_AREA_LOOKUP_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+sub AS (SELECT x, y, region_id, name FROM within WHERE hierarchy = 'ostramar' AND layer = 'subdistricts')
+SELECT p.x AS longitude, p.y AS latitude, s.region_id, s.name
+FROM pts p LEFT JOIN sub s ON s.x = p.x AND s.y = p.y
+"""
+)
+
+# Archive holdings per product, variable, region, year and month.
+ARCHIVE_COVERAGE_REPORT_SQL = """
+SELECT lower(trim(dataset)) AS dataset, lower(trim(variable)) AS variable, region,
+       CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month,
+       count(*) AS n_rows,
+       count(DISTINCT (round(longitude, 4), round(latitude, 4))) AS n_points,
+       count(DISTINCT time) AS n_times,
+       count(CASE WHEN value IS NOT NULL AND NOT isnan(value) AND abs(value) < 1e30 THEN 1 END) AS n_clean,
+       min(time) AS first_time, max(time) AS last_time
+FROM grid_obs
+GROUP BY ALL
+"""
+
+# Rows delivered after each file's first delivery, and the delay of the last one in whole hours.
+LATE_DELIVERIES_SQL = """
+WITH f AS (
+  SELECT file_id, min(source_file) AS source_file, count(*) AS n_rows,
+         min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+  FROM grid_obs GROUP BY file_id
+)
+SELECT f.file_id, f.source_file, f.n_rows,
+       (SELECT count(*) FROM grid_obs o WHERE o.file_id = f.file_id AND o.ingested_at > f.first_ingested) AS n_late,
+       f.first_ingested, f.last_ingested,
+       (epoch_us(f.last_ingested) - epoch_us(f.first_ingested)) // 3600000000 AS delay_hours
+FROM f
+"""
+
+# Attempt history per requested file and chunk; retry when no attempt completed.
+DOWNLOAD_RETRY_LIST_SQL = """
+SELECT source_file, chunk, count(*) AS n_attempts,
+       count(*) FILTER (WHERE status = 'failed') AS n_failed,
+       arg_max(status, (requested_at, -file_id)) AS last_status,
+       max(requested_at) AS last_requested_at,
+       NOT bool_or(status = 'complete') AS retry
+FROM archive_files
+GROUP BY source_file, chunk
+"""
+
+# Stored coordinate pairs per product, snapped to 4 decimals and checked against the product grid.
+SNAP_GRID_COORDINATES_SQL = """
+WITH c AS (
+  SELECT lower(trim(dataset)) AS dataset, longitude, latitude, count(*) AS n_rows
+  FROM grid_obs GROUP BY ALL
+), s AS (
+  SELECT *, round(longitude, 4) AS snap_lon, round(latitude, 4) AS snap_lat,
+         CASE dataset WHEN 'era5' THEN 0.25 WHEN 'era5_land' THEN 0.1 END AS step
+  FROM c
+)
+SELECT dataset, longitude, latitude, snap_lon, snap_lat,
+       (longitude <> snap_lon OR latitude <> snap_lat) AS widened,
+       CASE WHEN step IS NOT NULL THEN
+         abs(snap_lon - round(snap_lon / step) * step) <= 1e-9 AND abs(snap_lat - round(snap_lat / step) * step) <= 1e-9
+       END AS on_grid,
+       n_rows
+FROM s
+"""
+
+# Each distinct observation time with its date, year, ISO week and ISO week-numbering year.
+DATE_AND_ISO_WEEK_SQL = """
+SELECT DISTINCT time, CAST(time AS DATE) AS date, CAST(year(time) AS INTEGER) AS year,
+       CAST(weekofyear(time) AS INTEGER) AS week, CAST(isoyear(time) AS INTEGER) AS iso_year
+FROM grid_obs
+"""
+
+# Observation times split into calendar parts.
+TIME_PARTS_SQL = """
+SELECT file_id, time, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month,
+       CAST(day(time) AS INTEGER) AS day, CAST(hour(time) AS INTEGER) AS hour
+FROM grid_obs
+"""
+
+# Rows of the third calendar quarter.
+FILTER_QUARTER_SQL = "SELECT * FROM grid_obs WHERE month(time) BETWEEN 7 AND 9"
+
+# Rows inside the box north 5.3, west 60.1, south 5.0, east 60.3 on 4-decimal coordinates.
+FILTER_BBOX_SQL = """
+SELECT * FROM grid_obs
+WHERE round(latitude, 4) BETWEEN 5.0 AND 5.3 AND round(longitude, 4) BETWEEN 60.1 AND 60.3
+"""
+
+# Rows of 2023, months 1-4, 6 and 9, at 00, 06, 12 and 18 UTC.
+FILTER_TIME_SELECTION_SQL = """
+SELECT * FROM grid_obs
+WHERE year(time) = 2023 AND month(time) IN (1, 2, 3, 4, 6, 9) AND hour(time) IN (0, 6, 12, 18)
+"""
+
+# Rows of the land product with normalised names.
+SCAN_DATASET_SQL = """
+SELECT file_id, source_file, lower(trim(dataset)) AS dataset, lower(trim(variable)) AS variable,
+       region, longitude, latitude, time, value, ingested_at
+FROM grid_obs WHERE lower(trim(dataset)) = 'era5_land'
+"""
+
+# Land-product precipitation, measure named by its short name.
+SELECT_VARIABLE_SQL = """
+SELECT longitude, latitude, time, value AS tp FROM grid_obs
+WHERE lower(trim(dataset)) = 'era5_land' AND lower(trim(variable)) = 'tp'
+"""
