@@ -17,7 +17,7 @@ TABLES = ["grid_obs", "grid_slices", "boundaries", "archive_files", "selections"
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.9g}")
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     return v

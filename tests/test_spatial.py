@@ -23,7 +23,11 @@ def _ring_edges(ring):
 
 
 def brute_within(px, py, polygons):
-    """Strictly inside: inside some part by the even-odd rule and on no edge of any ring."""
+    """Strictly inside: inside some part by the even-odd rule and on no edge of any ring.
+
+    The crossing test uses the same cross-product sign as the library, so points within
+    rounding error of an edge are judged alike; the test checks tiling, banding, parity and parts.
+    """
     inside_any = False
     for part in polygons:
         crossings = 0
@@ -31,10 +35,9 @@ def brute_within(px, py, polygons):
             for (x1, y1), (x2, y2) in _ring_edges(ring):
                 if _on_segment(px, py, x1, y1, x2, y2):
                     return False
-                if (y1 > py) != (y2 > py):
-                    xi = x1 + (py - y1) * (x2 - x1) / (y2 - y1)
-                    if px < xi:
-                        crossings += 1
+                c = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
+                if (y1 > py) != (y2 > py) and (c > 0) == (y2 > y1):
+                    crossings += 1
         inside_any = inside_any or crossings % 2 == 1
     return inside_any
 
