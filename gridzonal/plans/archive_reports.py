@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridzonal.catalog import ACCUMULATED, GRID_SPACING
+from gridzonal.catalog import ACCUMULATED, FOUR_TIMES_DAILY_HOURS, GRID_SPACING
 from gridzonal.functions.calendar import iso_week, iso_year, time_parts_columns
 from gridzonal.functions.months import expand_month_spec_col
 from gridzonal.functions.names import norm_text
@@ -246,7 +246,7 @@ def file_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
             )
         ).alias("time"),
     )
-    expected = hours.where((F.col("frequency") != "4x") | F.hour("time").isin(0, 6, 12, 18)).select(
+    expected = hours.where((norm_text("frequency") != "4x") | F.hour("time").isin(*FOUR_TIMES_DAILY_HOURS)).select(
         "file_id", "time"
     ).withColumn("expected", F.lit(True))
     present = a.obs.select("file_id", "time").distinct().withColumn("present", F.lit(True))

@@ -131,3 +131,45 @@ def test_parse_polygons_depths(spark):
     df = spark.createDataFrame(rows, "geometry_type string, coordinates string")
     got = [r["p"] is not None for r in df.select(parse_polygons().alias("p")).collect()]
     assert got == [True, True, False, False, False, False, False, False]
+
+
+def test_geojson_folder_reads_like_boundaries_table(spark, tmp_path):
+    from gridzonal.sources.boundary_files import read_boundary_files
+
+    # Made-up boundary files for the test: one state layer file and one city zone file.
+    state = tmp_path / "geo" / "teststate" / "districts"
+    city = tmp_path / "geo" / "testcity"
+    state.mkdir(parents=True)
+    city.mkdir(parents=True)
+    sq = [[[60.0, 5.0], [61.0, 5.0], [61.0, 6.0], [60.0, 6.0], [60.0, 5.0]]]
+    multi = [[[[61.0, 5.0], [61.5, 5.0], [61.5, 5.5], [61.0, 5.0]]], [[[62.0, 5.0], [62.5, 5.0], [62.5, 5.5]]]]
+
+    def fc(features):
+        return json.dumps({"type": "FeatureCollection", "features": features})
+
+    def feat(rid, name, gt, coords, parent_name="Zone A"):
+        return {
+            "type": "Feature",
+            "properties": {"region_id": rid, "name": name, "parent": "p1", "parent_name": parent_name},
+            "geometry": {"type": gt, "coordinates": coords},
+        }
+
+    (state / "district_1.geojson").write_text(fc([feat("district_1", "Uno", "Polygon", sq)]))
+    (city / "zone_1.geojson").write_text(
+        fc([feat("ward_1", "Café", "MultiPolygon", multi), feat("ward_2", "Café", "Polygon", sq)])
+    )
+    (city / "notes.txt").write_text("not a boundary file")
+    df = read_boundary_files(spark, str(tmp_path))
+    rows = {(r["file_path"], r["feature_index"]): r for r in df.collect()}
+    assert set(rows) == {
+        ("geo/teststate/districts/district_1.geojson", 0),
+        ("geo/testcity/zone_1.geojson", 0),
+        ("geo/testcity/zone_1.geojson", 1),
+    }
+    w1 = rows[("geo/testcity/zone_1.geojson", 0)]
+    assert w1["geometry_type"] == "MultiPolygon" and json.loads(w1["coordinates"]) == multi
+    feats = feature_table(df).collect()
+    names = {r["region_id"]: (r["hierarchy"], r["layer"], r["name"]) for r in feats}
+    assert names["district_1"] == ("teststate", "districts", "Uno")
+    assert names["ward_1"][1] == "wards" and names["ward_1"][2] == names["ward_2"][2]
+    assert all(r["polygons"] is not None for r in feats)
