@@ -11,6 +11,9 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Layout version of the saved tables; a new version starts from empty state.
+STATE_FORMAT = 1
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for saved tables, read from the session's ``spark.checkpoint.dir``."""
@@ -27,7 +30,7 @@ def work_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     """A folder for tables derived from ``source_dir``, kept apart from other sources."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return "/".join([work_root(spark), "gridzonal", tag, *parts])
+    return "/".join([work_root(spark), "gridzonal", f"v{STATE_FORMAT}", tag, *parts])
 
 
 def table_path(source_dir: str, name: str) -> str:
