@@ -51,6 +51,7 @@ def saved_point_lookup(
     points: DataFrame,
     features: DataFrame,
     key: str = "fkey",
+    fingerprint: str | None = None,
 ) -> DataFrame:
     """(longitude, latitude, key) for every point of ``points``; key null when no feature contains it.
 
@@ -58,7 +59,8 @@ def saved_point_lookup(
     ``polygons``. The returned table may hold further points tested by earlier runs; join it
     to the points of interest.
     """
-    path = f"{root}/lookups/v{LOOKUP_FORMAT}/{name}-{geometry_fingerprint(features, key)}"
+    fingerprint = fingerprint or geometry_fingerprint(features, key)
+    path = f"{root}/lookups/v{LOOKUP_FORMAT}/{name}-{fingerprint}"
     stored = _try_read(spark, path)
     todo = points.select("longitude", "latitude").distinct()
     if stored is not None:

@@ -8,12 +8,14 @@ is only the ward's ``parent_name`` attribute.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridzonal.functions.values import round_coord
 from gridzonal.operators.geometry import feature_table
-from gridzonal.operators.lookup import feature_key, saved_point_lookup
+from gridzonal.operators.lookup import feature_key, geometry_fingerprint, saved_point_lookup
 
 
 def distinct_points(obs: DataFrame) -> DataFrame:
@@ -30,6 +32,7 @@ class AreaTagger:
         self.spark = spark
         self.store_root = store_root
         self.features = feature_table(boundaries).withColumn("fkey", feature_key()).cache()
+        self._fingerprints: dict[str, str] = {}
 
     def layer(self, hierarchy: str | None, layer: str | None) -> DataFrame:
         """Features of one layer; None for ``hierarchy`` or ``layer`` takes every one."""
@@ -40,19 +43,37 @@ class AreaTagger:
             f = f.where(F.col("hierarchy") == hierarchy)
         return f
 
+    @cached_property
+    def layer_names(self) -> list[str]:
+        """Names of the boundary layers present (a handful, such as districts, subdistricts, wards)."""
+        return sorted(r["layer"] for r in self.features.select("layer").distinct().collect())
+
+    def layer_lookup(self, points: DataFrame, layer: str) -> DataFrame:
+        """Saved (longitude, latitude, fkey) table of one layer across all hierarchies.
+
+        One table per layer is shared by every job, so a point is tested against a layer once.
+        """
+        feats = self.layer(None, layer)
+        if layer not in self._fingerprints:
+            self._fingerprints[layer] = geometry_fingerprint(feats)
+        return saved_point_lookup(
+            self.spark, self.store_root, layer, points, feats, fingerprint=self._fingerprints[layer]
+        )
+
     def matches(self, points: DataFrame, hierarchy: str | None, layer: str | None) -> DataFrame:
         """(longitude, latitude) with each containing feature's attributes; unmatched points dropped.
 
         One row per point and containing boundary row, so a feature repeated in two files
-        gives two rows.
+        gives two rows. ``hierarchy`` or ``layer`` None takes every one.
         """
-        feats = self.layer(hierarchy, layer)
-        name = f"{hierarchy or 'all'}-{layer or 'all'}"
-        lookup = saved_point_lookup(self.spark, self.store_root, name, points, feats)
-        hits = lookup.where(F.col("fkey").isNotNull()).join(
-            points.select("longitude", "latitude").distinct(), ["longitude", "latitude"], "left_semi"
-        )
-        attrs = feats.select(
+        xy = points.select("longitude", "latitude").distinct()
+        layers = [layer] if layer is not None else self.layer_names
+        hits = None
+        for name in layers:
+            part = self.layer_lookup(xy, name).where(F.col("fkey").isNotNull())
+            hits = part if hits is None else hits.unionByName(part)
+        hits = hits.join(xy, ["longitude", "latitude"], "left_semi")
+        attrs = self.layer(hierarchy, layer).select(
             "fkey", "hierarchy", "layer", "file_path", "feature_index", "region_id", "name", "parent", "parent_name"
         )
         return hits.join(attrs, "fkey")

@@ -34,4 +34,12 @@ class Archive:
 
     @cached_property
     def tagger(self) -> AreaTagger:
-        return AreaTagger(self.spark, self.boundaries, self.work())
+        """Area tagger of this folder, shared by the jobs of one Spark application."""
+        key = (self.spark.sparkContext.applicationId, self.source_dir)
+        if key not in _TAGGERS:
+            _TAGGERS[key] = AreaTagger(self.spark, self.boundaries, self.work())
+        return _TAGGERS[key]
+
+
+# Taggers by (Spark application, archive folder): boundary features are parsed once per application.
+_TAGGERS: dict[tuple[str, str], AreaTagger] = {}
