@@ -51,21 +51,22 @@ within AS (
 ),
 """
 
-# Observations of the state region's run with one row per point and time (latest delivery,
-# ties to the larger value), tagged with every (subdistrict, district) pair containing the point.
+# Observations of the state region's run, one row per point and time when de-duplicated (latest
+# delivery, ties to the larger value), tagged with every (subdistrict, district) pair containing the point.
 STATE_TAGGED_CTES = """
 state_rows AS (
   SELECT round(longitude, 4) AS x, round(latitude, 4) AS y, time, value, ingested_at
   FROM grid_obs
   WHERE region = 'Ostramar' AND lower(trim(dataset)) = '{dataset}' AND lower(trim(variable)) = '{variable}'
-    AND time >= TIMESTAMP '{year}-01-01' AND time < TIMESTAMP '{next_year}-01-01'
+    AND {time_condition}
 ),
 latest AS (
   SELECT * FROM state_rows
-  QUALIFY row_number() OVER (PARTITION BY x, y, time ORDER BY ingested_at DESC, value DESC NULLS LAST) = 1
+  {qualify}
 ),
 tagged AS (
-  SELECT l.*, s.name AS subdistrict, d.name AS district, CAST(l.time AS DATE) AS date,
+  SELECT l.*, s.name AS subdistrict, s.region_id AS subdistrict_id, d.name AS district,
+         d.region_id AS district_id, CAST(l.time AS DATE) AS date,
          CASE WHEN l.value IS NOT NULL AND NOT isnan(l.value) AND abs(l.value) < 1e30 THEN l.value END AS v
   FROM latest l
   JOIN within s ON s.x = l.x AND s.y = l.y AND s.hierarchy = 'ostramar' AND s.layer = 'subdistricts'
@@ -73,13 +74,27 @@ tagged AS (
 )
 """
 
+LATEST_QUALIFY = "QUALIFY row_number() OVER (PARTITION BY x, y, time ORDER BY ingested_at DESC, value DESC NULLS LAST) = 1"
+
+
+def _year_condition(year: int | None) -> str:
+    if year is None:
+        return "TRUE"
+    return f"time >= TIMESTAMP '{year}-01-01' AND time < TIMESTAMP '{year + 1}-01-01'"
+
+
+def _state_ctes(dataset: str, variable: str, year: int | None, latest: bool = True) -> str:
+    return "WITH " + WITHIN_CTES + STATE_TAGGED_CTES.format(
+        dataset=dataset,
+        variable=variable,
+        time_condition=_year_condition(year),
+        qualify=LATEST_QUALIFY if latest else "",
+    )
+
 
 def _state_weekly(dataset: str, variable: str, year: int, agg: str) -> str:
-    ctes = STATE_TAGGED_CTES.format(dataset=dataset, variable=variable, year=year, next_year=year + 1)
     return (
-        "WITH "
-        + WITHIN_CTES
-        + ctes
+        _state_ctes(dataset, variable, year)
         + f"""
 SELECT subdistrict, CAST(weekofyear(date) AS INTEGER) AS week, {agg} AS {variable},
        CAST(min(year(date)) AS INTEGER) AS year, arg_min(district, (date, district)) AS district,
@@ -204,3 +219,319 @@ SELECT_VARIABLE_SQL = """
 SELECT longitude, latitude, time, value AS tp FROM grid_obs
 WHERE lower(trim(dataset)) = 'era5_land' AND lower(trim(variable)) = 'tp'
 """
+
+
+# Weekly mean temperature per subdistrict, keyed by ISO week-numbering year and week, all years.
+WEEKLY_STATS_ISO_YEAR_SQL = _state_ctes("era5", "t2m", None) + """
+SELECT subdistrict, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(weekofyear(date) AS INTEGER) AS week,
+       avg(v) AS t2m, min(date) AS date, arg_min(district, (date, district)) AS district, count(*) AS n_rows
+FROM tagged GROUP BY subdistrict, isoyear(date), weekofyear(date)
+"""
+
+# Weekly mean temperature per subdistrict feature id, 2022; district feature of the earliest date, smallest id.
+WEEKLY_STATS_BY_AREA_ID_SQL = _state_ctes("era5", "t2m", 2022) + """
+SELECT subdistrict_id, min(subdistrict) AS subdistrict, CAST(weekofyear(date) AS INTEGER) AS week,
+       avg(v) AS t2m, CAST(min(year(date)) AS INTEGER) AS year,
+       arg_min(district_id, (date, district_id, district)) AS district_id,
+       arg_min(district, (date, district_id, district)) AS district, min(date) AS date
+FROM tagged GROUP BY subdistrict_id, weekofyear(date)
+"""
+
+# Quarterly mean temperature per subdistrict and calendar year.
+QUARTERLY_AREA_STATISTICS_SQL = _state_ctes("era5", "t2m", None) + """
+SELECT subdistrict, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       avg(v) AS t2m, count(*) AS n_rows, min(date) AS date, arg_min(district, (date, district)) AS district
+FROM tagged GROUP BY subdistrict, year(date), quarter(date)
+"""
+
+# Week-number groups whose dates span more than one ISO week-numbering year (rows as stored).
+WEEK_NUMBER_COLLISIONS_SQL = _state_ctes("era5", "t2m", None, latest=False) + """
+SELECT subdistrict, CAST(year(date) AS INTEGER) AS year, CAST(weekofyear(date) AS INTEGER) AS week,
+       min(date) AS first_date, max(date) AS last_date, count(DISTINCT isoyear(date)) AS n_iso_years,
+       count(*) AS n_rows
+FROM tagged GROUP BY subdistrict, year(date), weekofyear(date)
+HAVING count(DISTINCT isoyear(date)) > 1
+"""
+
+# State rows labelled with subdistrict and district (one row per row and containing pair).
+TAG_TWO_LAYER_AREAS_SQL = _state_ctes("era5", "t2m", None, latest=False) + """
+SELECT value AS t2m, CAST(year(time) AS INTEGER) AS year, CAST(hour(time) AS INTEGER) AS hour,
+       subdistrict, district, date, CAST(weekofyear(date) AS INTEGER) AS week
+FROM tagged
+"""
+
+# Weekly area-average precipitation depth per district, 2022.
+WEEKLY_AREA_TOTALS_PHYSICAL_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+rows2022 AS (
+  SELECT round(longitude, 4) AS x, round(latitude, 4) AS y, time, value, ingested_at
+  FROM grid_obs
+  WHERE region = 'Ostramar' AND lower(trim(dataset)) = 'era5' AND lower(trim(variable)) = 'tp'
+    AND time >= TIMESTAMP '2022-01-01' AND time < TIMESTAMP '2023-01-01'
+  QUALIFY row_number() OVER (PARTITION BY round(longitude, 4), round(latitude, 4), time
+                             ORDER BY ingested_at DESC, value DESC NULLS LAST) = 1
+),
+hourly AS (
+  SELECT d.name AS district, r.time,
+         avg(CASE WHEN r.value IS NOT NULL AND NOT isnan(r.value) AND abs(r.value) < 1e30 THEN r.value END) AS h
+  FROM rows2022 r JOIN within d ON d.x = r.x AND d.y = r.y AND d.hierarchy = 'ostramar' AND d.layer = 'districts'
+  GROUP BY d.name, r.time
+)
+SELECT district, CAST(weekofyear(time) AS INTEGER) AS week, sum(h) AS tp, count(*) AS n_hours,
+       min(CAST(time AS DATE)) AS date
+FROM hourly WHERE h IS NOT NULL GROUP BY district, weekofyear(time)
+"""
+)
+
+# City rows of 2023 (one row per point and time, latest delivery, ties to the larger value) with
+# each ward of the row's city containing the point; wards without a zone label dropped.
+CITY_TAGGED_CTES = """
+city_rows AS (
+  SELECT region, round(longitude, 4) AS x, round(latitude, 4) AS y, time, value, ingested_at
+  FROM grid_obs
+  WHERE region <> 'Ostramar' AND lower(trim(dataset)) = 'era5_land' AND lower(trim(variable)) = '{variable}'
+    AND time >= TIMESTAMP '2023-01-01' AND time < TIMESTAMP '2024-01-01'
+  QUALIFY row_number() OVER (PARTITION BY round(longitude, 4), round(latitude, 4), time
+                             ORDER BY ingested_at DESC, value DESC NULLS LAST, region DESC) = 1
+),
+city_tagged AS (
+  SELECT c.*, w.name AS ward, w.parent_name, CAST(c.time AS DATE) AS date,
+         CASE WHEN c.value IS NOT NULL AND NOT isnan(c.value) AND abs(c.value) < 1e30 THEN c.value END AS v
+  FROM city_rows c
+  JOIN within w ON w.x = c.x AND w.y = c.y AND w.layer = 'wards' AND w.hierarchy = lower(c.region)
+  WHERE w.parent_name IS NOT NULL
+)
+"""
+
+
+def _city(variable: str, select: str) -> str:
+    return "WITH " + WITHIN_CTES + CITY_TAGGED_CTES.format(variable=variable) + select
+
+
+# Weekly mean temperature per city ward with zone label, row count and earliest date.
+WEEKLY_WARD_STATS_SQL = _city("t2m", """
+SELECT region, ward, CAST(weekofyear(date) AS INTEGER) AS week, avg(v) AS t2m, count(*) AS n_rows,
+       arg_min(parent_name, (date, parent_name)) AS parent_name, min(date) AS date
+FROM city_tagged GROUP BY region, ward, weekofyear(date)
+""")
+
+# Weekly precipitation sum per city ward, reported with the zone label only.
+WEEKLY_SUM_PARENT_LABEL_SQL = _city("tp", """
+SELECT region, CAST(weekofyear(date) AS INTEGER) AS week, coalesce(sum(v), 0.0) AS tp,
+       CAST(min(year(date)) AS INTEGER) AS year, arg_min(parent_name, (date, parent_name)) AS parent_name,
+       min(date) AS date
+FROM city_tagged GROUP BY region, ward, weekofyear(date)
+""")
+
+# Weekly mean temperature per city ward, reported with the zone label only.
+WEEKLY_MEAN_PARENT_LABEL_SQL = _city("t2m", """
+SELECT region, CAST(weekofyear(date) AS INTEGER) AS week, avg(v) AS t2m,
+       CAST(min(year(date)) AS INTEGER) AS year, arg_min(parent_name, (date, parent_name)) AS parent_name,
+       min(date) AS date
+FROM city_tagged GROUP BY region, ward, weekofyear(date)
+""")
+
+# Weekly mean temperature per city zone over all its tagged rows.
+WEEKLY_ZONE_MEAN_SQL = _city("t2m", """
+SELECT region, min(parent_name) AS zone, CAST(weekofyear(date) AS INTEGER) AS week, avg(v) AS t2m,
+       count(DISTINCT ward) AS n_wards, min(date) AS date
+FROM city_tagged GROUP BY region, lower(parent_name), weekofyear(date)
+""")
+
+# City temperature rows, every year, labelled with ward and zone (rows as stored).
+TAG_PARENT_ATTRIBUTE_AREAS_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+c AS (
+  SELECT region, round(longitude, 4) AS x, round(latitude, 4) AS y, time, value FROM grid_obs
+  WHERE region <> 'Ostramar' AND lower(trim(dataset)) = 'era5_land' AND lower(trim(variable)) = 't2m'
+)
+SELECT c.region, c.value AS t2m, CAST(year(c.time) AS INTEGER) AS year, CAST(hour(c.time) AS INTEGER) AS hour,
+       w.name AS ward, w.parent_name, CAST(c.time AS DATE) AS date, CAST(weekofyear(c.time) AS INTEGER) AS week
+FROM c JOIN within w ON w.x = c.x AND w.y = c.y AND w.layer = 'wards' AND w.hierarchy = lower(c.region)
+WHERE w.parent_name IS NOT NULL
+"""
+)
+
+# Grid points with every (subdistrict, district) pair containing them.
+TWO_LAYER_POINT_LOOKUP_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+s AS (SELECT * FROM within WHERE hierarchy = 'ostramar' AND layer = 'subdistricts'),
+d AS (SELECT * FROM within WHERE hierarchy = 'ostramar' AND layer = 'districts')
+SELECT s.x AS longitude, s.y AS latitude, s.region_id AS subdistrict_id, s.name AS subdistrict,
+       d.region_id AS district_id, d.name AS district
+FROM s JOIN d ON s.x = d.x AND s.y = d.y
+"""
+)
+
+# Grid points of each product strictly inside every boundary row.
+GRID_POINTS_PER_AREA_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+pp AS (
+  SELECT DISTINCT lower(trim(dataset)) AS nd, round(longitude, 4) AS x, round(latitude, 4) AS y
+  FROM grid_obs WHERE lower(trim(dataset)) IN ('era5', 'era5_land')
+),
+c AS (
+  SELECT w.file_path, w.feature_index,
+         count(*) FILTER (WHERE pp.nd = 'era5') AS points_era5,
+         count(*) FILTER (WHERE pp.nd = 'era5_land') AS points_era5_land
+  FROM within w JOIN pp ON pp.x = w.x AND pp.y = w.y
+  GROUP BY w.file_path, w.feature_index
+)
+SELECT f.file_path, f.feature_index, f.region_id, f.name,
+       coalesce(c.points_era5, 0) AS points_era5, coalesce(c.points_era5_land, 0) AS points_era5_land
+FROM feats f LEFT JOIN c USING (file_path, feature_index)
+"""
+)
+
+# Grid points strictly inside two or more feature rows of one layer.
+OVERLAPPING_AREA_POINTS_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+g AS (SELECT hierarchy, layer, x, y, count(*) AS n, list_sort(list_distinct(list(region_id))) AS ids
+      FROM within GROUP BY hierarchy, layer, x, y)
+SELECT hierarchy, layer, x AS longitude, y AS latitude, n AS n_features, ids AS region_ids FROM g WHERE n >= 2
+"""
+)
+
+# Names shared by two or more feature ids of one layer.
+NAMESAKE_AREAS_SQL = (
+    "WITH "
+    + WITHIN_CTES.split("parts AS")[0]
+    + """
+named AS (SELECT * FROM feats WHERE name IS NOT NULL)
+SELECT hierarchy, layer, name, count(DISTINCT region_id) AS n_ids,
+       list_sort(list_distinct(list(region_id))) AS region_ids,
+       list_sort(list_distinct(list(parent) FILTER (WHERE parent IS NOT NULL))) AS parents
+FROM named GROUP BY hierarchy, layer, name HAVING count(DISTINCT region_id) >= 2
+"""
+)
+
+# Subdistrict and district feature pairs sharing grid points where the district is not the stored parent.
+PARENT_ATTRIBUTE_MISMATCH_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+s AS (SELECT * FROM within WHERE hierarchy = 'ostramar' AND layer = 'subdistricts'),
+d AS (SELECT * FROM within WHERE hierarchy = 'ostramar' AND layer = 'districts')
+SELECT s.region_id AS subdistrict_id, s.parent, d.region_id AS district_id, count(DISTINCT (s.x, s.y)) AS n_points
+FROM s JOIN d ON s.x = d.x AND s.y = d.y
+WHERE s.parent IS NULL OR s.parent <> d.region_id
+GROUP BY s.region_id, s.parent, d.region_id
+"""
+)
+
+# State-region grid points lacking a subdistrict or a district, with the rows lost at each.
+UNMATCHED_POINTS_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+sp AS (SELECT round(longitude, 4) AS x, round(latitude, 4) AS y, count(*) AS n_rows
+       FROM grid_obs WHERE region = 'Ostramar' GROUP BY 1, 2),
+f AS (
+  SELECT sp.x, sp.y, sp.n_rows,
+         EXISTS (SELECT 1 FROM within w WHERE w.x = sp.x AND w.y = sp.y AND w.hierarchy = 'ostramar' AND w.layer = 'subdistricts') AS in_subdistrict,
+         EXISTS (SELECT 1 FROM within w WHERE w.x = sp.x AND w.y = sp.y AND w.hierarchy = 'ostramar' AND w.layer = 'districts') AS in_district
+  FROM sp
+)
+SELECT x AS longitude, y AS latitude, in_subdistrict, in_district, n_rows FROM f
+WHERE NOT (in_subdistrict AND in_district)
+"""
+)
+
+# Hourly amounts from the land product's running totals since 00 UTC.
+DEACCUMULATE_RUNNING_TOTALS_SQL = """
+WITH l AS (
+  SELECT lower(trim(variable)) AS variable, round(longitude, 4) AS x, round(latitude, 4) AS y, time,
+         CASE WHEN value IS NOT NULL AND NOT isnan(value) AND abs(value) < 1e30 THEN value END AS total
+  FROM grid_obs
+  WHERE lower(trim(dataset)) = 'era5_land' AND lower(trim(variable)) IN ('ssr', 'str', 'sro', 'tp', 'e')
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(variable)), round(longitude, 4), round(latitude, 4), time
+                             ORDER BY ingested_at DESC, value DESC NULLS LAST) = 1
+)
+SELECT c.variable, c.x AS longitude, c.y AS latitude, c.time, c.total,
+       CASE WHEN hour(c.time) = 1 THEN c.total ELSE c.total - p.total END AS amount
+FROM l c LEFT JOIN l p
+  ON p.variable = c.variable AND p.x = c.x AND p.y = c.y AND p.time = c.time - INTERVAL 1 HOUR
+"""
+
+# Quarantined observation rows with the first failing check; repeats beyond the first copy.
+VALIDATE_OBSERVATIONS_SQL = """
+WITH cat AS (SELECT DISTINCT lower(trim(dataset)) AS nd, lower(trim(short_name)) AS nv FROM variable_catalog),
+r AS (
+  SELECT g.*, lower(trim(g.dataset)) AS nd, lower(trim(g.variable)) AS nv,
+         CASE lower(trim(g.dataset)) WHEN 'era5' THEN 0.25 WHEN 'era5_land' THEN 0.1 END AS step
+  FROM grid_obs g
+),
+k AS (
+  SELECT r.*,
+    CASE
+      WHEN NOT EXISTS (SELECT 1 FROM cat WHERE cat.nd = r.nd) THEN 'unknown_dataset'
+      WHEN NOT EXISTS (SELECT 1 FROM cat WHERE cat.nd = r.nd AND cat.nv = r.nv) THEN 'unknown_variable'
+      WHEN step IS NULL
+        OR NOT (abs(round(longitude, 4) - round(round(longitude, 4) / step) * step) <= 1e-9
+                AND abs(round(latitude, 4) - round(round(latitude, 4) / step) * step) <= 1e-9) THEN 'off_grid'
+      WHEN value IS NOT NULL AND NOT isnan(value) AND abs(value) >= 1e30 THEN 'fill_value'
+      WHEN isnan(value) THEN 'nan_value'
+      WHEN value IS NULL THEN 'null_value'
+    END AS first_reason
+  FROM r
+),
+q AS (
+  SELECT file_id, source_file, dataset, variable, region, longitude, latitude, time, value, ingested_at,
+         CASE WHEN first_reason IS NOT NULL THEN first_reason
+              WHEN row_number() OVER (PARTITION BY file_id, source_file, dataset, variable, region, longitude,
+                                      latitude, time, value, ingested_at) > 1 THEN 'repeat' END AS reason
+  FROM k
+)
+SELECT * FROM q WHERE reason IS NOT NULL
+"""
+
+# Archive file names split into kind, dataset, variable, year and region.
+FILE_PROVENANCE_SQL = r"""
+WITH n AS (
+  SELECT source_file FROM grid_obs UNION SELECT source_file FROM grid_slices UNION SELECT source_file FROM archive_files
+), m AS (
+  SELECT source_file,
+         regexp_extract(source_file, '^(extracted_)?(era5_land|era5)_(.+)_(\d{4})_([^_]+)\.(csv|nc)$',
+                        ['pre', 'ds', 'var', 'yr', 'reg', 'ext']) AS p
+  FROM n
+), ok AS (
+  SELECT *, p.ds <> '' AND ((p.pre = 'extracted_') = (p.ext = 'csv')) AS good FROM m
+)
+SELECT source_file,
+       CASE WHEN good THEN CASE WHEN p.ext = 'csv' THEN 'csv' ELSE 'netcdf' END END AS kind,
+       CASE WHEN good THEN p.ds END AS dataset, CASE WHEN good THEN p.var END AS variable,
+       CASE WHEN good THEN CAST(p.yr AS INTEGER) END AS year, CASE WHEN good THEN p.reg END AS region
+FROM ok
+"""
+
+# Grid-file cells decoded into observation rows.
+EXTRACT_GRID_FILES_SQL = r"""
+WITH s AS (
+  SELECT *, generate_subscripts(packed, 1) AS i FROM grid_slices
+  WHERE len(packed) = len(latitudes) * len(longitudes)
+)
+SELECT file_id, source_file, dataset, variable,
+       round(longitudes[((i - 1) % len(longitudes)) + 1], 4) AS longitude,
+       round(latitudes[((i - 1) // len(longitudes)) + 1], 4) AS latitude,
+       t AS time,
+       CASE WHEN packed[i] <> fill_value THEN packed[i] * scale_factor + add_offset END AS value,
+       CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       CAST(day(t) AS INTEGER) AS day, CAST(hour(t) AS INTEGER) AS hour
+FROM (
+  SELECT *,
+         CAST(regexp_extract(time_units, 'since (\d{4}-\d{2}-\d{2})', 1) AS TIMESTAMP)
+         + CASE WHEN time_units LIKE 'hours%' THEN time_value * INTERVAL 1 HOUR
+                WHEN time_units LIKE 'days%' THEN time_value * INTERVAL 1 DAY END AS t
+  FROM s
+)
+"""
