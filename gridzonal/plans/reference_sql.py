@@ -535,3 +535,184 @@ FROM (
   FROM s
 )
 """
+
+# Clean archive: one row per product, variable, point and time; newest delivery wins, then a
+# non-null value, the larger value, the smaller file id; NaN and fill values become null.
+ARCHIVE_MERGE_UPSERT_SQL = """
+WITH d AS (
+  SELECT lower(trim(dataset)) AS dataset, lower(trim(variable)) AS variable,
+         round(longitude, 4) AS longitude, round(latitude, 4) AS latitude, time,
+         CASE WHEN value IS NOT NULL AND NOT isnan(value) AND abs(value) < 1e30 THEN value END AS value,
+         file_id, source_file, ingested_at
+  FROM grid_obs
+)
+SELECT dataset, variable, longitude, latitude, time, value, file_id, source_file, ingested_at,
+       count(*) OVER (PARTITION BY dataset, variable, longitude, latitude, time) AS n_deliveries
+FROM d
+QUALIFY row_number() OVER (PARTITION BY dataset, variable, longitude, latitude, time
+                           ORDER BY ingested_at DESC, (value IS NOT NULL) DESC, value DESC, file_id ASC) = 1
+"""
+
+# Weekly sums per area for every dataset, variable, year and region, both hierarchy kinds.
+WEEKLY_STATISTICS_ALL_FILES_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+r AS (
+  SELECT lower(trim(dataset)) AS ds, lower(trim(variable)) AS var, region,
+         round(longitude, 4) AS x, round(latitude, 4) AS y, time, value
+  FROM grid_obs
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(dataset)), lower(trim(variable)), round(longitude, 4),
+                                          round(latitude, 4), time
+                             ORDER BY ingested_at DESC, value DESC NULLS LAST, region DESC) = 1
+),
+areas AS (
+  SELECT s.hierarchy, s.x, s.y, s.name AS area, d.name AS parent
+  FROM within s JOIN within d
+    ON s.x = d.x AND s.y = d.y AND s.hierarchy = d.hierarchy AND s.layer = 'subdistricts' AND d.layer = 'districts'
+  UNION ALL
+  SELECT hierarchy, x, y, name, parent_name FROM within WHERE layer = 'wards' AND parent_name IS NOT NULL
+),
+t AS (
+  SELECT r.*, a.area, a.parent, CAST(r.time AS DATE) AS date,
+         CASE WHEN r.value IS NOT NULL AND NOT isnan(r.value) AND abs(r.value) < 1e30 THEN r.value END AS v
+  FROM r JOIN areas a ON a.x = r.x AND a.y = r.y AND a.hierarchy = lower(r.region)
+)
+SELECT ds AS dataset, var AS variable, CAST(year(date) AS INTEGER) AS year, region, area,
+       CAST(weekofyear(date) AS INTEGER) AS week, coalesce(sum(v), 0.0) AS total, count(*) AS n_rows,
+       arg_min(parent, (date, parent)) AS parent, min(date) AS date
+FROM t GROUP BY ds, var, year(date), region, area, weekofyear(date)
+"""
+)
+
+# Decoded grid-file cells, as the grid-file jobs read them.
+DECODED_CELLS_CTE = r"""
+cells AS (
+  SELECT file_id, source_file, dataset, variable,
+         regexp_extract(source_file, '_([^_]+)\.nc$', 1) AS region,
+         round(longitudes[((i - 1) % len(longitudes)) + 1], 4) AS longitude,
+         round(latitudes[((i - 1) // len(longitudes)) + 1], 4) AS latitude,
+         t AS time,
+         CASE WHEN packed[i] <> fill_value THEN packed[i] * scale_factor + add_offset END AS value
+  FROM (
+    SELECT *, generate_subscripts(packed, 1) AS i,
+           CAST(regexp_extract(time_units, 'since (\d{4}-\d{2}-\d{2})', 1) AS TIMESTAMP)
+           + CASE WHEN time_units LIKE 'hours%' THEN time_value * INTERVAL 1 HOUR
+                  WHEN time_units LIKE 'days%' THEN time_value * INTERVAL 1 DAY END AS t
+    FROM grid_slices WHERE len(packed) = len(latitudes) * len(longitudes)
+  )
+),
+"""
+
+# Weekly ward means straight from the packed grid files.
+GRID_FILES_WEEKLY_WARD_MEANS_SQL = (
+    "WITH "
+    + DECODED_CELLS_CTE
+    + WITHIN_CTES.replace(
+        "pts AS (SELECT DISTINCT round(longitude, 4) AS x, round(latitude, 4) AS y FROM grid_obs),",
+        "pts AS (SELECT DISTINCT longitude AS x, latitude AS y FROM cells),",
+    )
+    + """
+t AS (
+  SELECT c.*, w.name AS ward, w.parent_name, CAST(c.time AS DATE) AS date
+  FROM cells c JOIN within w
+    ON w.x = c.longitude AND w.y = c.latitude AND w.layer = 'wards' AND w.hierarchy = lower(c.region)
+  WHERE w.parent_name IS NOT NULL
+)
+SELECT dataset, variable, region, ward, CAST(year(date) AS INTEGER) AS year, CAST(weekofyear(date) AS INTEGER) AS week,
+       avg(value) AS mean, count(*) AS n_cells, min(date) AS date, arg_min(parent_name, (date, parent_name)) AS parent_name
+FROM t GROUP BY dataset, variable, region, ward, year(date), weekofyear(date)
+"""
+)
+
+# Tagged city rows without the ward column.
+EXPORT_TAGGED_ROWS_SQL = (
+    "SELECT region, t2m, year, hour, parent_name, date, week FROM ("
+    + TAG_PARENT_ATTRIBUTE_AREAS_SQL
+    + ")"
+)
+
+# Boundary rows with geometry shape and defects.
+BOUNDARY_QUALITY_REPORT_SQL = (
+    "WITH "
+    + WITHIN_CTES.split("parts AS")[0]
+    + """
+rings AS (SELECT *, flatten(polys) AS rs FROM feats),
+ids AS (SELECT region_id, count(*) > 1 AS repeated_id FROM boundaries GROUP BY region_id)
+SELECT r.file_path, r.feature_index, r.region_id, b.geometry_type,
+       CAST(len(polys) AS INTEGER) AS n_parts,
+       CAST(len(rs) AS INTEGER) AS n_rings,
+       CAST(list_sum(list_transform(rs, lambda g: len(g))) AS INTEGER) AS n_vertices,
+       CAST(len(list_filter(rs, lambda g: g[1] <> g[len(g)])) AS INTEGER) AS unclosed_rings,
+       CAST(len(list_filter(polys, lambda p: list_sum(list_transform(range(1, len(p[1]) + 1),
+            lambda i: p[1][i][1] * p[1][(i % len(p[1])) + 1][2] - p[1][(i % len(p[1])) + 1][1] * p[1][i][2])) < 0))
+            AS INTEGER) AS clockwise_exteriors,
+       polys IS NULL AS no_geometry,
+       coalesce(ids.repeated_id, false) AS repeated_id
+FROM rings r JOIN boundaries b USING (file_path, feature_index) LEFT JOIN ids ON ids.region_id = r.region_id
+"""
+)
+
+# Sorted distinct months of a month specification, or NULL when malformed.
+MONTHS_EXPR = r"""
+CASE WHEN {spec} IS NULL OR trim({spec}) = '' THEN NULL
+     WHEN list_bool_and(list_transform(string_split({spec}, ','), lambda s:
+            coalesce(regexp_full_match(trim(s), '\d{{1,9}}(-\d{{1,9}})?')
+              AND try_cast(split_part(trim(s), '-', 1) AS INTEGER) >= 1
+              AND coalesce(try_cast(nullif(split_part(trim(s), '-', 2), '') AS INTEGER),
+                           try_cast(split_part(trim(s), '-', 1) AS INTEGER)) <= 12
+              AND try_cast(split_part(trim(s), '-', 1) AS INTEGER)
+                  <= coalesce(try_cast(nullif(split_part(trim(s), '-', 2), '') AS INTEGER),
+                              try_cast(split_part(trim(s), '-', 1) AS INTEGER)), false)))
+     THEN list_sort(list_distinct(flatten(list_transform(string_split({spec}, ','), lambda s:
+            range(try_cast(split_part(trim(s), '-', 1) AS INTEGER),
+                  coalesce(try_cast(nullif(split_part(trim(s), '-', 2), '') AS INTEGER),
+                           try_cast(split_part(trim(s), '-', 1) AS INTEGER)) + 1)))))
+END
+"""
+
+# Each request's month text expanded, or flagged invalid.
+EXPAND_MONTH_SPEC_SQL = (
+    "SELECT request_id, month_spec, m AS months, m IS NOT NULL AS valid FROM (SELECT request_id, month_spec, "
+    + MONTHS_EXPR.format(spec="month_spec")
+    + " AS m FROM selections)"
+)
+
+# Delivered extracted files against the time steps their requests asked for.
+FILE_COMPLETENESS_SQL = (
+    "WITH f AS (SELECT file_id, source_file, status, year, lower(trim(frequency)) AS frequency, "
+    + MONTHS_EXPR.format(spec="month_spec")
+    + """ AS months
+  FROM archive_files WHERE file_kind = 'csv' AND status <> 'failed'
+),
+fm AS (SELECT file_id, year, frequency, unnest(coalesce(months, [])) AS month FROM f),
+expected AS (
+  SELECT DISTINCT file_id, t AS time FROM (
+    SELECT file_id, frequency,
+           unnest(generate_series(make_timestamp(year, month, 1, 0, 0, 0),
+                                  make_timestamp(year, month, 1, 0, 0, 0) + INTERVAL 1 MONTH - INTERVAL 1 HOUR,
+                                  INTERVAL 1 HOUR)) AS t
+    FROM fm
+  ) WHERE frequency <> '4x' OR hour(t) IN (0, 6, 12, 18)
+),
+present AS (SELECT DISTINCT file_id, time FROM grid_obs),
+s AS (
+  SELECT coalesce(e.file_id, p.file_id) AS file_id, coalesce(e.time, p.time) AS time,
+         e.file_id IS NOT NULL AS is_expected, p.file_id IS NOT NULL AS is_present
+  FROM expected e FULL OUTER JOIN present p ON e.file_id = p.file_id AND e.time = p.time
+),
+agg AS (
+  SELECT file_id, count(*) FILTER (WHERE is_expected) AS expected_steps,
+         count(*) FILTER (WHERE is_present) AS present_steps,
+         count(*) FILTER (WHERE is_expected AND NOT is_present) AS missing_steps,
+         count(*) FILTER (WHERE is_present AND NOT is_expected) AS extra_steps,
+         min(time) FILTER (WHERE is_expected AND NOT is_present) AS first_missing
+  FROM s GROUP BY file_id
+)
+SELECT f.file_id, f.source_file, f.status,
+       coalesce(expected_steps, 0) AS expected_steps, coalesce(present_steps, 0) AS present_steps,
+       coalesce(missing_steps, 0) AS missing_steps, coalesce(extra_steps, 0) AS extra_steps,
+       coalesce(missing_steps, 0) = 0 AND coalesce(extra_steps, 0) = 0 AS complete, first_missing
+FROM f LEFT JOIN agg USING (file_id)
+"""
+)

@@ -11,29 +11,27 @@ from pyspark.sql import functions as F
 
 from gridzonal.plans import archive_jobs, archive_reports, boundary_checks, reference_sql, requests, weekly
 from gridzonal.plans.context import Archive
+from rowcompare import same_rows
 
 TABLES = ["grid_obs", "grid_slices", "boundaries", "archive_files", "selections", "variable_catalog"]
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
 def _duck(folder, sql):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, sorted((tuple(_norm(x) for x in r) for r in cur.fetchall()), key=repr)
+    return cols, [tuple(r) for r in cur.fetchall()]
 
 
 def _rows(df, cols):
-    return sorted((tuple(_norm(x) for x in r) for r in df.select(*cols).collect()), key=repr)
+    return [tuple(r) for r in df.select(*cols).collect()]
+
+
+def _check(got, expected):
+    ok, why = same_rows(got, expected)
+    assert ok, why
 
 
 @pytest.mark.parametrize(
@@ -51,7 +49,7 @@ def _rows(df, cols):
 )
 def test_job_matches_reference_sql(spark, mid_dir, job, sql):
     cols, expected = _duck(mid_dir, sql)
-    assert _rows(job(spark, mid_dir), cols) == expected
+    _check(_rows(job(spark, mid_dir), cols), expected)
 
 
 def test_weekly_sums_add_up_to_tagged_total(spark, mid_dir):
@@ -69,7 +67,7 @@ def test_weekly_result_does_not_depend_on_partitioning(spark, mid_dir):
         after = _rows(weekly.weekly_ward_stats(spark, mid_dir), ["region", "ward", "week", "t2m", "n_rows", "parent_name", "date"])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert before == after
+    _check(after, before)
 
 
 def test_quarantine_law(spark, mid_dir):
@@ -87,9 +85,9 @@ def test_incremental_refresh_equals_full_table(spark, mid_dir):
     cols = archive_jobs.WEEKLY_COLUMNS
     full = _rows(archive_jobs.weekly_statistics_all_files(spark, mid_dir), cols)
     refreshed = archive_jobs.incremental_weekly_refresh(spark, mid_dir)
-    assert _rows(refreshed, cols) == full
+    _check(_rows(refreshed, cols), full)
     again = archive_jobs.incremental_weekly_refresh(spark, mid_dir)
-    assert _rows(again, cols) == full
+    _check(_rows(again, cols), full)
 
 
 def test_archive_merge_batches_and_replay(spark, small_dir, tmp_path):
@@ -109,8 +107,7 @@ def test_archive_merge_batches_and_replay(spark, small_dir, tmp_path):
         merge_batch(spark, path, batch, i, staging)
         if i == 2:
             merge_batch(spark, path, batch, i, staging)  # replay after a stop
-    got = _rows(spark.read.parquet(path), ARCHIVE_COLUMNS)
-    assert got == expected
+    _check(_rows(spark.read.parquet(path), ARCHIVE_COLUMNS), expected)
 
 
 def test_selection_checks(spark, mid_dir):
