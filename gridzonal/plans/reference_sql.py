@@ -716,3 +716,93 @@ SELECT f.file_id, f.source_file, f.status,
 FROM f LEFT JOIN agg USING (file_id)
 """
 )
+
+# Every request checked in order (dataset, variable, year, months, region, area, aggregation),
+# with the fields it resolves; a field is null when its own check fails.
+CHECKED_REQUESTS_CTE = (
+    r"""
+names AS (
+  SELECT DISTINCT lower(trim(dataset)) AS ds, lower(trim(requested_name)) AS k, lower(trim(short_name)) AS sn
+  FROM variable_catalog
+  UNION
+  SELECT DISTINCT lower(trim(dataset)), lower(trim(short_name)), lower(trim(short_name)) FROM variable_catalog
+  UNION
+  SELECT DISTINCT lower(trim(dataset)),
+         CAST(list_position(['t2m', 'd2m', 'ssr', 'str', 'sro', 'tp', 'e', 'mn2t', 'mx2t'], lower(trim(short_name))) - 1 AS VARCHAR),
+         lower(trim(short_name))
+  FROM variable_catalog
+  WHERE list_position(['t2m', 'd2m', 'ssr', 'str', 'sro', 'tp', 'e', 'mn2t', 'mx2t'], lower(trim(short_name))) IS NOT NULL
+),
+regions AS (SELECT lower(region) AS rk, min(region) AS region FROM (SELECT DISTINCT region FROM grid_obs) GROUP BY 1),
+s0 AS (
+  SELECT sel.*,
+         CASE WHEN lower(trim(sel.dataset)) IN ('era5', 'era5_land') THEN lower(trim(sel.dataset)) END AS r_ds,
+         CASE WHEN regexp_full_match(lower(replace(trim(sel.variable), ' ', '_')), '\d{1,9}')
+              THEN CAST(CAST(lower(replace(trim(sel.variable), ' ', '_')) AS INTEGER) AS VARCHAR)
+              ELSE lower(replace(trim(sel.variable), ' ', '_')) END AS r_key,
+         CASE WHEN regexp_full_match(trim(sel.year), '\d{4}') THEN CAST(trim(sel.year) AS INTEGER) END AS r_year,
+         """
+    + MONTHS_EXPR.format(spec="sel.month_spec")
+    + r""" AS r_months
+  FROM selections sel
+),
+s1 AS (
+  SELECT s0.*, n.sn AS short_name, g.region AS r_region
+  FROM s0 LEFT JOIN names n ON n.ds = s0.r_ds AND n.k = s0.r_key
+  LEFT JOIN regions g ON g.rk = lower(trim(s0.region))
+),
+checked AS (
+  SELECT s1.*,
+    CASE
+      WHEN r_ds IS NULL THEN 'dataset'
+      WHEN short_name IS NULL THEN 'variable'
+      WHEN r_year IS NULL THEN 'year'
+      WHEN r_months IS NULL THEN 'months'
+      WHEN r_region IS NULL THEN 'region'
+      WHEN NOT coalesce((area_north IS NULL AND area_west IS NULL AND area_south IS NULL AND area_east IS NULL)
+                        OR (area_north IS NOT NULL AND area_west IS NOT NULL AND area_south IS NOT NULL
+                            AND area_east IS NOT NULL AND area_south < area_north AND area_west < area_east), false)
+        THEN 'area'
+      WHEN lower(trim(aggregate)) = 'yes'
+           AND NOT coalesce(lower(trim(agg_column)) = 'value' AND lower(trim(agg_type)) IN ('sum', 'mean'), false)
+        THEN 'aggregation'
+    END AS reason
+  FROM s1
+)
+"""
+)
+
+# Validation result per request.
+VALIDATE_SELECTIONS_SQL = (
+    "WITH "
+    + CHECKED_REQUESTS_CTE
+    + """
+SELECT request_id, reason IS NULL AS valid, reason, r_ds AS dataset, short_name, r_year AS year,
+       r_months AS months, r_region AS region
+FROM checked
+"""
+)
+
+# Rows, points and time span each valid request would read.
+SELECTION_ROW_ESTIMATE_SQL = (
+    "WITH "
+    + CHECKED_REQUESTS_CTE
+    + """,
+v AS (SELECT * FROM checked WHERE reason IS NULL),
+o AS (
+  SELECT lower(trim(dataset)) AS ds, lower(trim(variable)) AS var, region,
+         round(longitude, 4) AS x, round(latitude, 4) AS y, time
+  FROM grid_obs
+)
+SELECT v.request_id, count(o.time) AS n_rows,
+       count(DISTINCT CASE WHEN o.time IS NOT NULL THEN (o.x, o.y) END) AS n_points,
+       min(o.time) AS first_time, max(o.time) AS last_time
+FROM v LEFT JOIN o
+  ON o.ds = v.r_ds AND o.var = v.short_name AND o.region = v.r_region AND year(o.time) = v.r_year
+ AND list_contains(v.r_months, month(o.time))
+ AND (lower(trim(v.frequency)) <> '4x' OR hour(o.time) IN (0, 6, 12, 18))
+ AND (v.area_north IS NULL
+      OR (o.y BETWEEN v.area_south AND v.area_north AND o.x BETWEEN v.area_west AND v.area_east))
+GROUP BY v.request_id
+"""
+)

@@ -6,15 +6,10 @@ import math
 
 
 def _key(row):
-    out = []
-    for v in row:
-        if isinstance(v, float):
-            out.append(("f", None if math.isnan(v) else float(f"{v:.5g}")))
-        elif isinstance(v, list):
-            out.append(("l", repr(v)))
-        else:
-            out.append(("v", repr(v)))
-    return tuple(out)
+    """Non-float columns first, then floats at full precision (NaN and null last)."""
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    floats = tuple((1, 0.0) if math.isnan(v) else (0, v) for v in row if isinstance(v, float))
+    return exact, floats
 
 
 def _same(a, b):
