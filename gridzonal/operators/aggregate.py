@@ -91,3 +91,19 @@ def rollup(
     if parent is not None:
         out_cols.append(parent)
     return grouped.select(*out_cols, *extra_cols)
+
+
+def replicate(df: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame:
+    """Each row of ``df`` repeated ``copies`` times (rows with 0 copies vanish).
+
+    A row with many copies is first split into chunks of at most ``chunk`` copies, and the
+    chunks are spread over tasks before being expanded, so one group holding a large share of
+    all rows is never re-emitted by a single task.
+    """
+    n = F.col(copies)
+    chunks = df.where(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk)).cast("long")))
+    )
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk))
+    spread = chunks.repartition(F.col("_chunk"), F.xxhash64(*[F.col(c) for c in df.columns]))
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy", copies)

@@ -11,6 +11,7 @@ from gridzonal.functions.months import expand_month_spec_col
 from gridzonal.functions.names import norm_text
 from gridzonal.functions.provenance import provenance_columns
 from gridzonal.functions.values import clean_value, round_coord
+from gridzonal.operators.aggregate import replicate
 from gridzonal.operators.dedup import latest_per_point_time, with_point
 from gridzonal.operators.selection import filter_bbox, filter_quarter, filter_time_selection
 from gridzonal.plans.context import Archive
@@ -286,6 +287,7 @@ def quarantine_reasons(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     rows = (
         obs.withColumn("nd", norm_text("dataset"))
         .withColumn("nv", norm_text("variable"))
+        # Both come from the fixed variable catalogue (a few rows per product).
         .join(F.broadcast(datasets), "nd", "left")
         .join(F.broadcast(variables), ["nd", "nv"], "left")
     )
@@ -306,14 +308,18 @@ def quarantine_reasons(obs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies")
     )
     # A failing row keeps its reason for every copy; a passing row keeps one clean copy.
-    failing = counted.where(F.col("first_reason").isNotNull()).select(
-        *OBS_COLUMNS, F.col("first_reason").alias("reason"), F.explode(F.sequence(F.lit(1), F.col("copies")))
-    ).drop("col")
+    failing = replicate(
+        counted.where(F.col("first_reason").isNotNull()).select(
+            *OBS_COLUMNS, F.col("first_reason").alias("reason"), "copies"
+        ),
+        "copies",
+    )
     passing = counted.where(F.col("first_reason").isNull())
     clean = passing.select(*OBS_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    repeats = passing.where(F.col("copies") > 1).select(
-        *OBS_COLUMNS, F.lit("repeat").alias("reason"), F.explode(F.sequence(F.lit(2), F.col("copies")))
-    ).drop("col")
+    repeats = replicate(
+        passing.select(*OBS_COLUMNS, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies")),
+        "copies",
+    )
     return clean.unionByName(failing).unionByName(repeats)
 
 

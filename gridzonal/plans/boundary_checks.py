@@ -66,7 +66,7 @@ def boundary_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         *[F.when(~F.col("no_geometry"), F.col(c)).cast("int").alias(c) for c in nullable_counts],
         "no_geometry",
     )
-    return report.join(F.broadcast(ids), "region_id", "left").select(
+    return report.join(sized_broadcast(ids), "region_id", "left").select(
         "file_path",
         "feature_index",
         "region_id",

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridzonal.functions.names import norm_text
 from gridzonal.operators.aggregate import area_day_partials, point_day_partials
+from gridzonal.operators.lookup import sized_broadcast
 from gridzonal.operators.merge import merge_batch, normalised_deliveries
 from gridzonal.operators.tagging import AreaTagger, distinct_points
 from gridzonal.streaming.archive_stream import OBS_SCHEMA
@@ -31,7 +32,7 @@ def recompute_weeks(
     """Recompute the weekly statistics of ``weeks`` (column window_start) and overwrite their folders."""
     latest = spark.read.parquet(latest_path)
     rows = latest.withColumn("window_start", week_start(F.to_date("time"))).join(
-        F.broadcast(weeks), "window_start", "left_semi"
+        sized_broadcast(weeks), "window_start", "left_semi"
     )
     lookup = tagger.two_layer(distinct_points(rows), hierarchy).select("longitude", "latitude", "subdistrict", "district")
     days = area_day_partials(point_day_partials(rows), lookup, ["longitude", "latitude"], ["subdistrict", "district"])

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from gridzonal.plans import archive_jobs, archive_reports, boundary_checks, reference_sql, requests, weekly
+from gridzonal.plans import archive_jobs, archive_reports, boundary_checks, grid_jobs, reference_sql, requests, weekly
 from gridzonal.plans.context import Archive
 from rowcompare import same_rows
 
@@ -45,9 +45,36 @@ def _check(got, expected):
         (archive_reports.download_retry_list, reference_sql.DOWNLOAD_RETRY_LIST_SQL),
         (archive_reports.snap_grid_coordinates, reference_sql.SNAP_GRID_COORDINATES_SQL),
         (archive_reports.date_and_iso_week, reference_sql.DATE_AND_ISO_WEEK_SQL),
+        (archive_reports.expand_month_spec, reference_sql.EXPAND_MONTH_SPEC_SQL),
+        (archive_reports.file_completeness, reference_sql.FILE_COMPLETENESS_SQL),
+        (archive_reports.file_provenance, reference_sql.FILE_PROVENANCE_SQL),
+        (archive_reports.validate_observations, reference_sql.VALIDATE_OBSERVATIONS_SQL),
+        (archive_reports.deaccumulate_running_totals, reference_sql.DEACCUMULATE_RUNNING_TOTALS_SQL),
+        (archive_jobs.archive_merge_upsert, reference_sql.ARCHIVE_MERGE_UPSERT_SQL),
+        (archive_jobs.weekly_statistics_all_files, reference_sql.WEEKLY_STATISTICS_ALL_FILES_SQL),
+        (weekly.weekly_stats_iso_year, reference_sql.WEEKLY_STATS_ISO_YEAR_SQL),
+        (weekly.weekly_stats_by_area_id, reference_sql.WEEKLY_STATS_BY_AREA_ID_SQL),
+        (weekly.quarterly_area_statistics, reference_sql.QUARTERLY_AREA_STATISTICS_SQL),
+        (weekly.weekly_area_totals_physical, reference_sql.WEEKLY_AREA_TOTALS_PHYSICAL_SQL),
+        (weekly.weekly_ward_stats, reference_sql.WEEKLY_WARD_STATS_SQL),
+        (weekly.weekly_sum_parent_label, reference_sql.WEEKLY_SUM_PARENT_LABEL_SQL),
+        (weekly.weekly_zone_mean, reference_sql.WEEKLY_ZONE_MEAN_SQL),
+        (boundary_checks.tag_two_layer_areas, reference_sql.TAG_TWO_LAYER_AREAS_SQL),
+        (boundary_checks.tag_parent_attribute_areas, reference_sql.TAG_PARENT_ATTRIBUTE_AREAS_SQL),
+        (boundary_checks.two_layer_point_lookup, reference_sql.TWO_LAYER_POINT_LOOKUP_SQL),
+        (boundary_checks.grid_points_per_area, reference_sql.GRID_POINTS_PER_AREA_SQL),
+        (boundary_checks.namesake_areas, reference_sql.NAMESAKE_AREAS_SQL),
+        (boundary_checks.unmatched_points, reference_sql.UNMATCHED_POINTS_SQL),
+        (boundary_checks.boundary_quality_report, reference_sql.BOUNDARY_QUALITY_REPORT_SQL),
+        (grid_jobs.extract_grid_files, reference_sql.EXTRACT_GRID_FILES_SQL),
+        (grid_jobs.grid_files_weekly_ward_means, reference_sql.GRID_FILES_WEEKLY_WARD_MEANS_SQL),
+        (requests.validate_selections, reference_sql.VALIDATE_SELECTIONS_SQL),
+        (requests.selection_row_estimate, reference_sql.SELECTION_ROW_ESTIMATE_SQL),
     ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
 )
 def test_job_matches_reference_sql(spark, mid_dir, job, sql):
+    """The job returns exactly the rows its reference SQL states, on the sf0.01 tables."""
     cols, expected = _duck(mid_dir, sql)
     _check(_rows(job(spark, mid_dir), cols), expected)
 
@@ -120,3 +147,48 @@ def test_selection_checks(spark, mid_dir):
             assert r["dataset"] in ("era5", "era5_land") and r["months"] and r["region"]
     reasons = {r["reason"] for r in rows}
     assert reasons <= {None, "dataset", "variable", "year", "months", "region", "area", "aggregation"}
+
+
+def test_week_number_groups_merge_across_years(spark, tmp_path):
+    """Built rows: 1-2 January 2022 and 26-31 December 2022 share week 52 and are reported."""
+    import datetime as dt
+
+    from gridzonal.operators.aggregate import rollup
+    from gridzonal.functions.calendar import iso_week, iso_year
+
+    days = [dt.date(2022, 1, 1), dt.date(2022, 1, 2), dt.date(2022, 1, 3), dt.date(2022, 12, 26), dt.date(2022, 12, 31)]
+    rows = [("A", "P" if i else "Q", d, 1.0 * (i + 1), 1, 1) for i, d in enumerate(days)]
+    area_days = spark.createDataFrame(rows, "subdistrict string, district string, date date, s double, c long, n long")
+    weekly_rows = rollup(area_days, [F.col("subdistrict"), iso_week("date").alias("week")], "sum", "tp", parent="district")
+    got = {r["week"]: r for r in weekly_rows.collect()}
+    assert got[52]["date"] == dt.date(2022, 1, 1) and got[52]["tp"] == 1.0 + 2.0 + 4.0 + 5.0
+    assert got[52]["district"] == "Q" and got[52]["n_rows"] == 4 and got[1]["tp"] == 3.0
+    iso = area_days.groupBy(iso_year("date").alias("y"), iso_week("date").alias("w")).count().collect()
+    assert {(r["y"], r["w"]) for r in iso} == {(2021, 52), (2022, 1), (2022, 52)}
+
+
+def test_latest_delivery_wins_with_ties(spark):
+    """Built rows: later delivery wins; equal delivery times go to the larger value; NaN ranks highest."""
+    import datetime as dt
+
+    from gridzonal.operators.dedup import latest_per_point_time
+
+    t, a, b = dt.datetime(2022, 1, 1), dt.datetime(2022, 2, 1), dt.datetime(2022, 3, 1)
+    rows = [
+        (1.0, 1.0, t, 5.0, a), (1.0, 1.0, t, 7.0, b), (1.0, 1.0, t, 6.0, b),
+        (2.0, 1.0, t, None, b), (2.0, 1.0, t, 3.0, b),
+        (3.0, 1.0, t, float("nan"), a), (3.0, 1.0, t, 9.0, a),
+        (4.0, 1.0, t, 2.0, a), (4.0, 1.0, t, 2.0, a),
+    ]
+    df = spark.createDataFrame(rows, "longitude double, latitude double, time timestamp_ntz, value double, ingested_at timestamp_ntz")
+    got = {r["longitude"]: r["value"] for r in latest_per_point_time(df).collect()}
+    assert got[1.0] == 7.0 and got[2.0] == 3.0 and math.isnan(got[3.0]) and got[4.0] == 2.0
+
+
+def test_replicate_spreads_large_groups(spark):
+    from gridzonal.operators.aggregate import replicate
+
+    df = spark.createDataFrame([("a", 0), ("b", 1), ("c", 7), ("d", 25)], "k string, copies long")
+    out = replicate(df, "copies", chunk=4)
+    counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"b": 1, "c": 7, "d": 25} and out.columns == ["k"]
