@@ -66,7 +66,9 @@ class AreaTagger:
         One row per point and containing boundary row, so a feature repeated in two files
         gives two rows. ``hierarchy`` or ``layer`` None takes every one.
         """
-        xy = points.select("longitude", "latitude").distinct()
+        # Distinct points are few; caching them keeps the lookup's checks and tests from
+        # recomputing whatever plan produced them.
+        xy = points.select("longitude", "latitude").distinct().cache()
         layers = [layer] if layer is not None else self.layer_names
         hits = None
         for name in layers:
