@@ -806,3 +806,10 @@ FROM v LEFT JOIN o
 GROUP BY v.request_id
 """
 )
+
+# Monthly mean temperature per subdistrict, calendar year and month.
+MONTHLY_AREA_STATISTICS_SQL = _state_ctes("era5", "t2m", None) + """
+SELECT subdistrict, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       avg(v) AS t2m, count(*) AS n_rows, min(date) AS date, arg_min(district, (date, district)) AS district
+FROM tagged GROUP BY subdistrict, year(date), month(date)
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridzonal.functions.calendar import iso_week, iso_year
+from gridzonal.functions.months import expand_month_spec_col
 from gridzonal.functions.values import clean_value
 from gridzonal.operators.aggregate import area_day_partials, point_day_partials, rollup
 from gridzonal.operators.dedup import latest_per_point_time, with_point
@@ -279,3 +280,63 @@ def approx_weekly_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
         F.percentile_approx("v", 0.5, QUANTILE_ACCURACY).alias("p50"),
         F.percentile_approx("v", 0.9, QUANTILE_ACCURACY).alias("p90"),
     )
+
+
+def selection_weekly_statistics(
+    spark: SparkSession,
+    source_dir: str,
+    dataset: str,
+    variable: str,
+    year: int,
+    region: str,
+    how: str = "mean",
+    months: str | list[int] = "1-12",
+    frequency: str = "hourly",
+    box: tuple[float, float, float, float] | None = None,
+) -> DataFrame:
+    """Weekly statistic of one selection per area of the selected region.
+
+    The selection is what a user asks for: product, variable (short name), year, months (a list
+    or a specification such as ``1-4,6,9``), frequency (``hourly`` or ``4x``), region and an
+    optional (north, west, south, east) box. A state region is reported per subdistrict with
+    its district; a city per ward with its zone label. Columns: area, week, the variable,
+    n_rows, year, date, parent.
+    """
+    from gridzonal.catalog import FREQUENCY_HOURS
+    from gridzonal.operators.selection import filter_bbox, filter_time_selection
+    from gridzonal.operators.tagging import any_region_lookup
+
+    if isinstance(months, str):
+        row = spark.range(1).select(expand_month_spec_col(F.lit(months)).alias("m")).first()
+        if row["m"] is None:
+            raise ValueError(f"malformed month specification {months!r}")
+        months = list(row["m"])
+    a = Archive(spark, source_dir)
+    obs = select_run(a.obs, dataset, variable, region=region)
+    obs = filter_time_selection(obs, year, months=months, hours=FREQUENCY_HOURS[frequency])
+    if box is not None:
+        obs = filter_bbox(obs, *box)
+    rows = latest_per_point_time(with_point(obs))
+    points = with_point(obs).select("region", *POINT).distinct()
+    lookup = any_region_lookup(a.tagger, points).select(*POINT, "area", "parent")
+    days = area_day_partials(point_day_partials(rows), lookup, POINT, ["area", "parent"])
+    weekly = rollup(days, [F.col("area"), iso_week("date").alias("week")], how, variable.lower(), parent="parent")
+    return weekly.select("area", "week", variable.lower(), "n_rows", "year", "date", "parent")
+
+
+def monthly_area_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly mean 2 m temperature per subdistrict, calendar year and month, all years.
+
+    Same rows and tagging as the weekly report (one row per point and time, strictly contained
+    subdistrict and district pairs), grouped by calendar month, a common reporting period.
+    """
+    a = Archive(spark, source_dir)
+    days = state_area_days(a, "era5", "t2m")
+    m = rollup(
+        days,
+        [F.col("subdistrict"), F.year("date").alias("cal_year"), F.month("date").alias("month")],
+        "mean",
+        "t2m",
+        parent="district",
+    )
+    return m.select("subdistrict", F.col("cal_year").alias("year"), "month", "t2m", "n_rows", "date", "district")

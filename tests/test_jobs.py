@@ -192,3 +192,16 @@ def test_replicate_spreads_large_groups(spark):
     out = replicate(df, "copies", chunk=4)
     counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"b": 1, "c": 7, "d": 25} and out.columns == ["k"]
+
+
+def test_selection_weekly_statistics_matches_report_jobs(spark, mid_dir):
+    """A free selection reproduces the flagship report (state) and the ward sums (city)."""
+    state = weekly.selection_weekly_statistics(spark, mid_dir, "era5", "t2m", 2022, "Ostramar", "mean")
+    flagship = weekly.weekly_area_statistics(spark, mid_dir)
+    _check(
+        _rows(state, ["area", "week", "t2m", "year", "parent", "date"]),
+        _rows(flagship, ["subdistrict", "week", "t2m", "year", "district", "date"]),
+    )
+    city = weekly.selection_weekly_statistics(spark, mid_dir, "era5_land", "tp", 2023, "Keshnutu-0a", "sum", months="1-12")
+    wards = weekly.weekly_sum_parent_label(spark, mid_dir).where(F.col("region") == "Keshnutu-0a")
+    _check(_rows(city, ["week", "tp", "year", "parent", "date"]), _rows(wards, ["week", "tp", "year", "parent_name", "date"]))
