@@ -205,3 +205,40 @@ def test_selection_weekly_statistics_matches_report_jobs(spark, mid_dir):
     city = weekly.selection_weekly_statistics(spark, mid_dir, "era5_land", "tp", 2023, "Keshnutu-0a", "sum", months="1-12")
     wards = weekly.weekly_sum_parent_label(spark, mid_dir).where(F.col("region") == "Keshnutu-0a")
     _check(_rows(city, ["week", "tp", "year", "parent", "date"]), _rows(wards, ["week", "tp", "year", "parent_name", "date"]))
+
+
+def test_approx_quantiles_within_rank_bound(spark, mid_dir):
+    """Each reported quantile is a group value whose rank is within 1 % of n of ceil(q n)."""
+    sql = reference_sql._state_ctes("era5", "t2m", 2022) + """
+SELECT subdistrict, CAST(weekofyear(date) AS INTEGER) AS week, list_sort(list(v) FILTER (WHERE v IS NOT NULL)) AS vs
+FROM tagged GROUP BY subdistrict, weekofyear(date)
+"""
+    _, groups = _duck(mid_dir, sql)
+    exact = {(g[0], g[1]): g[2] for g in groups}
+    got = weekly.approx_weekly_quantiles(spark, mid_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        vs = exact[(r["subdistrict"], r["week"])]
+        assert r["n"] == len(vs)
+        for q, p in ((0.5, r["p50"]), (0.9, r["p90"])):
+            if not vs:
+                assert p is None
+                continue
+            ranks = [i + 1 for i, x in enumerate(vs) if x == p]
+            assert ranks and min(abs(k - math.ceil(q * len(vs))) for k in ranks) <= 0.01 * len(vs)
+
+
+def test_approx_distinct_within_five_percent(spark, mid_dir):
+    sql = """
+SELECT lower(trim(dataset)) AS dataset, lower(trim(variable)) AS variable, region, CAST(year(time) AS INTEGER) AS year,
+       count(*) AS n_rows, count(DISTINCT (round(longitude, 4), round(latitude, 4), time)) AS exact
+FROM grid_obs GROUP BY ALL
+"""
+    _, rows = _duck(mid_dir, sql)
+    exact = {r[:4]: r[4:] for r in rows}
+    got = archive_reports.approx_distinct_measurements(spark, mid_dir).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n_rows, n_exact = exact[(r["dataset"], r["variable"], r["region"], r["year"])]
+        assert r["n_rows"] == n_rows
+        assert r["approx_distinct"] >= 1 and abs(r["approx_distinct"] - n_exact) <= 0.05 * n_exact
