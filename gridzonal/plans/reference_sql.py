@@ -813,3 +813,25 @@ SELECT subdistrict, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INT
        avg(v) AS t2m, count(*) AS n_rows, min(date) AS date, arg_min(district, (date, district)) AS district
 FROM tagged GROUP BY subdistrict, year(date), month(date)
 """
+
+# Usable boundary features with closed rings, vertex counts and bounds.
+LOAD_BOUNDARY_LAYERS_SQL = (
+    "WITH "
+    + WITHIN_CTES.split("parts AS")[0]
+    + """
+closed AS (
+  SELECT *, list_transform(polys, lambda p: list_transform(p, lambda r:
+              CASE WHEN r[1] = r[len(r)] THEN r ELSE list_append(r, r[1]) END)) AS cp
+  FROM feats WHERE polys IS NOT NULL
+),
+ok AS (
+  SELECT *, flatten(flatten(cp)) AS pos FROM closed
+  WHERE NOT list_bool_or(list_transform(flatten(cp), lambda r: len(r) < 4))
+)
+SELECT hierarchy, layer, file_path, feature_index, region_id, name, parent, parent_name,
+       CAST(len(pos) AS INTEGER) AS n_vertices, cp AS polygons,
+       list_min(list_transform(pos, lambda v: v[1])) AS min_lon, list_min(list_transform(pos, lambda v: v[2])) AS min_lat,
+       list_max(list_transform(pos, lambda v: v[1])) AS max_lon, list_max(list_transform(pos, lambda v: v[2])) AS max_lat
+FROM ok
+"""
+)
