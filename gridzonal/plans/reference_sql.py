@@ -260,11 +260,9 @@ SELECT value AS t2m, CAST(year(time) AS INTEGER) AS year, CAST(hour(time) AS INT
 FROM tagged
 """
 
-# Weekly area-average precipitation depth per district, 2022.
-WEEKLY_AREA_TOTALS_PHYSICAL_SQL = (
-    "WITH "
-    + WITHIN_CTES
-    + """
+def _area_depth(layer: str, name: str) -> str:
+    """Weekly area-average precipitation depth per area of one state layer, 2022."""
+    select = """
 rows2022 AS (
   SELECT round(longitude, 4) AS x, round(latitude, 4) AS y, time, value, ingested_at
   FROM grid_obs
@@ -274,16 +272,23 @@ rows2022 AS (
                              ORDER BY ingested_at DESC, value DESC NULLS LAST) = 1
 ),
 hourly AS (
-  SELECT d.name AS district, r.time,
+  SELECT d.name AS area, r.time,
          avg(CASE WHEN r.value IS NOT NULL AND NOT isnan(r.value) AND abs(r.value) < 1e30 THEN r.value END) AS h
-  FROM rows2022 r JOIN within d ON d.x = r.x AND d.y = r.y AND d.hierarchy = 'ostramar' AND d.layer = 'districts'
+  FROM rows2022 r JOIN within d ON d.x = r.x AND d.y = r.y AND d.hierarchy = 'ostramar' AND d.layer = '{layer}'
   GROUP BY d.name, r.time
 )
-SELECT district, CAST(weekofyear(time) AS INTEGER) AS week, sum(h) AS tp, count(*) AS n_hours,
+SELECT area AS {name}, CAST(weekofyear(time) AS INTEGER) AS week, sum(h) AS tp, count(*) AS n_hours,
        min(CAST(time AS DATE)) AS date
-FROM hourly WHERE h IS NOT NULL GROUP BY district, weekofyear(time)
+FROM hourly WHERE h IS NOT NULL GROUP BY area, weekofyear(time)
 """
-)
+    return "WITH " + WITHIN_CTES + select.format(layer=layer, name=name)
+
+
+# Weekly area-average precipitation depth per district, 2022.
+WEEKLY_AREA_TOTALS_PHYSICAL_SQL = _area_depth("districts", "district")
+
+# Weekly area-average precipitation depth per subdistrict, 2022.
+WEEKLY_SUBDISTRICT_AREA_DEPTH_SQL = _area_depth("subdistricts", "subdistrict")
 
 # City rows of 2023 (one row per point and time, latest delivery, ties to the larger value) with
 # each ward of the row's city containing the point; wards without a zone label dropped.

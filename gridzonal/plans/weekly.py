@@ -16,14 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridzonal.catalog import FREQUENCY_HOURS
 from gridzonal.functions.calendar import iso_week, iso_year
 from gridzonal.functions.months import expand_month_spec_col
 from gridzonal.functions.values import clean_value
 from gridzonal.operators.aggregate import area_day_partials, point_day_partials, rollup
 from gridzonal.operators.dedup import latest_per_point_time, with_point
 from gridzonal.operators.lookup import sized_broadcast
-from gridzonal.operators.selection import filter_year
-from gridzonal.operators.tagging import distinct_points
+from gridzonal.operators.selection import filter_bbox, filter_time_selection, filter_year
+from gridzonal.operators.tagging import any_region_lookup, distinct_points
 from gridzonal.plans.context import Archive
 from gridzonal.sources.archive import select_run
 from gridzonal.sources.sinks import write_partitioned_report
@@ -238,29 +239,43 @@ def weekly_zone_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def weekly_area_totals_physical(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly precipitation per district as an area-average depth.
+def weekly_area_depth(a: Archive, layer: str, dataset: str = "era5", variable: str = "tp", year: int = 2022) -> DataFrame:
+    """Weekly area-average depth per area name of one state layer.
 
-    Each hour, the clean values of the district's grid points are averaged (hours without
-    any are skipped); the week's total is the sum of those hourly means, so it no longer grows
-    with the number of grid points.
+    Each hour, the clean values of the area's grid points are averaged (hours without any are
+    skipped); the week's total is the sum of those hourly means, so it does not grow with the
+    number of grid points. Columns: area, week, total, n_hours, date.
     """
-    a = Archive(spark, source_dir)
-    rows, points = state_rows(a, "era5", "tp", 2022)
-    lookup = a.tagger.matches(points, STATE_HIERARCHY, "districts").select(*POINT, F.col("name").alias("district"))
+    rows, points = state_rows(a, dataset, variable, year)
+    lookup = a.tagger.matches(points, STATE_HIERARCHY, layer).select(*POINT, F.col("name").alias("area"))
     tagged = rows.join(sized_broadcast(lookup), POINT)
     hourly = (
-        tagged.groupBy("district", "time")
+        tagged.groupBy("area", "time")
         .agg(F.avg(clean_value("value")).alias("hourly"))
         .where(F.col("hourly").isNotNull())
     )
-    return hourly.groupBy("district", iso_week(F.to_date("time")).alias("week")).agg(
-        F.sum("hourly").alias("tp"),
+    return hourly.groupBy("area", iso_week(F.to_date("time")).alias("week")).agg(
+        F.sum("hourly").alias("total"),
         F.count(F.lit(1)).alias("n_hours"),
         F.min(F.to_date("time")).alias("date"),
     )
 
 
+def weekly_area_totals_physical(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly precipitation per district of the state region in 2022 as an area-average depth."""
+    w = weekly_area_depth(Archive(spark, source_dir), "districts")
+    return w.select(F.col("area").alias("district"), "week", F.col("total").alias("tp"), "n_hours", "date")
+
+
+def weekly_subdistrict_area_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly precipitation per subdistrict of the state region in 2022 as an area-average depth.
+
+    Subdistricts are taken from their own layer (a point need not also lie in a district).
+    """
+    w = weekly_area_depth(Archive(spark, source_dir), "subdistricts")
+    return w.select(F.col("area").alias("subdistrict"), "week", F.col("total").alias("tp"), "n_hours", "date")
+
+
 # Rank accuracy of the approximate quantiles: relative rank error at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
 
@@ -302,10 +317,6 @@ def selection_weekly_statistics(
     its district; a city per ward with its zone label. Columns: area, week, the variable,
     n_rows, year, date, parent.
     """
-    from gridzonal.catalog import FREQUENCY_HOURS
-    from gridzonal.operators.selection import filter_bbox, filter_time_selection
-    from gridzonal.operators.tagging import any_region_lookup
-
     if isinstance(months, str):
         row = spark.range(1).select(expand_month_spec_col(F.lit(months)).alias("m")).first()
         if row["m"] is None:

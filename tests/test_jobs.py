@@ -70,6 +70,9 @@ def _check(got, expected):
         (grid_jobs.grid_files_weekly_ward_means, reference_sql.GRID_FILES_WEEKLY_WARD_MEANS_SQL),
         (requests.validate_selections, reference_sql.VALIDATE_SELECTIONS_SQL),
         (requests.selection_row_estimate, reference_sql.SELECTION_ROW_ESTIMATE_SQL),
+        (weekly.monthly_area_statistics, reference_sql.MONTHLY_AREA_STATISTICS_SQL),
+        (weekly.weekly_subdistrict_area_depth, reference_sql.WEEKLY_SUBDISTRICT_AREA_DEPTH_SQL),
+        (boundary_checks.load_boundary_layers, reference_sql.LOAD_BOUNDARY_LAYERS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
