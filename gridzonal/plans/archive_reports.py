@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridzonal.catalog import ACCUMULATED, FOUR_TIMES_DAILY_HOURS, GRID_SPACING
+from gridzonal.catalog import FOUR_TIMES_DAILY_HOURS, GRID_SPACING
 from gridzonal.functions.calendar import iso_week, iso_year, time_parts_columns
 from gridzonal.functions.months import expand_month_spec_col
 from gridzonal.functions.names import norm_text
 from gridzonal.functions.provenance import provenance_columns
 from gridzonal.functions.values import clean_value, round_coord
 from gridzonal.operators.aggregate import replicate
-from gridzonal.operators.dedup import latest_per_point_time, with_point
+from gridzonal.operators.accumulated import hourly_amounts
 from gridzonal.operators.selection import filter_bbox, filter_quarter, filter_time_selection
 from gridzonal.plans.context import Archive
 from gridzonal.sources.archive import OBS_COLUMNS, scan_dataset as scan_product
@@ -340,26 +340,7 @@ def validate_observations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def deaccumulate_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly amounts from the land product's running totals since 00 UTC.
-
-    The amount at 01 UTC is the total itself; at other hours it is the total minus the total one
-    hour earlier at the same point and variable (00 UTC closes the previous day). The previous
-    hour is found by an equi-join on (variable, point, time - 1 h), so gaps give null amounts.
-    """
-    obs = Archive(spark, source_dir).obs
-    rows = obs.where(
-        (norm_text("dataset") == "era5_land") & norm_text("variable").isin(*ACCUMULATED)
-    ).withColumn("variable", norm_text("variable"))
-    latest = latest_per_point_time(
-        with_point(rows), keys=("variable", "longitude", "latitude", "time")
-    ).select("variable", "longitude", "latitude", "time", clean_value("value").alias("total"))
-    prev = latest.select(
-        "variable",
-        "longitude",
-        "latitude",
-        (F.col("time") + F.expr("INTERVAL 1 HOUR")).alias("time"),
-        F.col("total").alias("prev_total"),
+    """Hourly amounts from the land product's running totals since 00 UTC, per point and variable."""
+    return hourly_amounts(Archive(spark, source_dir).obs).select(
+        "variable", "longitude", "latitude", "time", "total", "amount"
     )
-    joined = latest.join(prev, ["variable", "longitude", "latitude", "time"], "left")
-    amount = F.when(F.hour("time") == 1, F.col("total")).otherwise(F.col("total") - F.col("prev_total"))
-    return joined.select("variable", "longitude", "latitude", "time", "total", amount.alias("amount"))

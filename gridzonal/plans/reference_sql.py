@@ -840,3 +840,40 @@ SELECT hierarchy, layer, file_path, feature_index, region_id, name, parent, pare
 FROM ok
 """
 )
+
+# Weekly sums per area of the land product's hourly amounts (running totals undone).
+WEEKLY_DEACCUMULATED_TOTALS_SQL = (
+    "WITH "
+    + WITHIN_CTES
+    + """
+l AS (
+  SELECT lower(trim(variable)) AS variable, region, round(longitude, 4) AS x, round(latitude, 4) AS y, time,
+         CASE WHEN value IS NOT NULL AND NOT isnan(value) AND abs(value) < 1e30 THEN value END AS total
+  FROM grid_obs
+  WHERE lower(trim(dataset)) = 'era5_land' AND lower(trim(variable)) IN ('ssr', 'str', 'sro', 'tp', 'e')
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(variable)), round(longitude, 4), round(latitude, 4), time
+                             ORDER BY ingested_at DESC, value DESC NULLS LAST, region DESC) = 1
+),
+amounts AS (
+  SELECT c.variable, c.region, c.x, c.y, c.time,
+         CASE WHEN hour(c.time) = 1 THEN c.total ELSE c.total - p.total END AS amount
+  FROM l c LEFT JOIN l p
+    ON p.variable = c.variable AND p.x = c.x AND p.y = c.y AND p.time = c.time - INTERVAL 1 HOUR
+),
+areas AS (
+  SELECT s.hierarchy, s.x, s.y, s.name AS area, d.name AS parent
+  FROM within s JOIN within d
+    ON s.x = d.x AND s.y = d.y AND s.hierarchy = d.hierarchy AND s.layer = 'subdistricts' AND d.layer = 'districts'
+  UNION ALL
+  SELECT hierarchy, x, y, name, parent_name FROM within WHERE layer = 'wards' AND parent_name IS NOT NULL
+),
+t AS (
+  SELECT m.*, a.area, a.parent, CAST(m.time AS DATE) AS date
+  FROM amounts m JOIN areas a ON a.x = m.x AND a.y = m.y AND a.hierarchy = lower(m.region)
+)
+SELECT variable, CAST(year(date) AS INTEGER) AS year, region, area, CAST(weekofyear(date) AS INTEGER) AS week,
+       coalesce(sum(amount), 0.0) AS total, count(*) AS n_rows, arg_min(parent, (date, parent)) AS parent,
+       min(date) AS date
+FROM t GROUP BY variable, year(date), region, area, weekofyear(date)
+"""
+)

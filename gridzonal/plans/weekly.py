@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from gridzonal.catalog import FREQUENCY_HOURS
 from gridzonal.functions.calendar import iso_week, iso_year
 from gridzonal.functions.months import expand_month_spec_col
+from gridzonal.functions.names import norm_text
 from gridzonal.functions.values import clean_value
+from gridzonal.operators.accumulated import hourly_amounts
 from gridzonal.operators.aggregate import area_day_partials, point_day_partials, rollup
 from gridzonal.operators.dedup import latest_per_point_time, with_point
 from gridzonal.operators.lookup import sized_broadcast
@@ -351,3 +353,30 @@ def monthly_area_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
         parent="district",
     )
     return m.select("subdistrict", F.col("cal_year").alias("year"), "month", "t2m", "n_rows", "date", "district")
+
+
+def weekly_deaccumulated_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly sums per area of the land product's hourly amounts (running totals undone).
+
+    The land product stores accumulated variables as running totals since 00 UTC, so summing
+    stored hours overcounts. Here each point's hourly amounts are recovered first, then summed
+    per variable, calendar year, region, area and ISO week over all points and hours, with the
+    areas of the row's region (state subdistricts with a district, or city wards with a zone).
+    Columns: variable, year, region, area, week, total, n_rows, parent, date.
+    """
+    a = Archive(spark, source_dir)
+    amounts = hourly_amounts(a.obs, payload=("region",)).withColumnRenamed("amount", "value")
+    points = with_point(a.obs.where(norm_text("dataset") == "era5_land")).select("region", *POINT).distinct()
+    lookup = any_region_lookup(a.tagger, points)
+    days = point_day_partials(amounts, keys=("variable", "region", *POINT))
+    area_days = area_day_partials(days, lookup, ["region", *POINT], ["variable", "region", "area", "parent"])
+    weekly = rollup(
+        area_days,
+        [F.col("variable"), F.year("date").alias("run_year"), F.col("region"), F.col("area"), iso_week("date").alias("week")],
+        "sum",
+        "total",
+        parent="parent",
+    )
+    return weekly.select(
+        "variable", F.col("run_year").alias("year"), "region", "area", "week", "total", "n_rows", "parent", "date"
+    )

@@ -73,6 +73,7 @@ def _check(got, expected):
         (weekly.monthly_area_statistics, reference_sql.MONTHLY_AREA_STATISTICS_SQL),
         (weekly.weekly_subdistrict_area_depth, reference_sql.WEEKLY_SUBDISTRICT_AREA_DEPTH_SQL),
         (boundary_checks.load_boundary_layers, reference_sql.LOAD_BOUNDARY_LAYERS_SQL),
+        (weekly.weekly_deaccumulated_totals, reference_sql.WEEKLY_DEACCUMULATED_TOTALS_SQL),
     ],
     ids=lambda v: getattr(v, "__name__", "sql"),
 )
