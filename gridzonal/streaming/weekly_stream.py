@@ -31,8 +31,14 @@ def recompute_weeks(
 ) -> None:
     """Recompute the weekly statistics of ``weeks`` (column window_start) and overwrite their folders."""
     latest = spark.read.parquet(latest_path)
-    rows = latest.withColumn("window_start", week_start(F.to_date("time"))).join(
-        sized_broadcast(weeks), "window_start", "left_semi"
+    # The state table is partitioned by year and month: join on the months the weeks cover first,
+    # so dynamic partition pruning reads only those months.
+    days = weeks.select(F.explode(F.sequence("window_start", F.date_add("window_start", 6))).alias("d"))
+    months = days.select(F.year("d").alias("year"), F.month("d").alias("month")).distinct()
+    rows = (
+        latest.join(sized_broadcast(months), ["year", "month"], "left_semi")
+        .withColumn("window_start", week_start(F.to_date("time")))
+        .join(sized_broadcast(weeks), "window_start", "left_semi")
     )
     lookup = tagger.two_layer(distinct_points(rows), hierarchy).select("longitude", "latitude", "subdistrict", "district")
     days = area_day_partials(point_day_partials(rows), lookup, ["longitude", "latitude"], ["subdistrict", "district"])
