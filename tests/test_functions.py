@@ -84,3 +84,35 @@ def test_clean_values_and_rounding(spark):
     got = df.select(clean_value("v").alias("c"), round_coord("x").alias("r")).collect()
     assert [r["c"] for r in got] == [1.5, None, None, None]
     assert [r["r"] for r in got] == [60.1, 60.3, 5.4, 60.25]
+
+
+def _months_by_rule(spec):
+    """Plain-Python reading of the month-specification rules."""
+    import re
+
+    if spec is None or not spec.strip():
+        return None
+    months = set()
+    for item in spec.split(","):
+        m = re.fullmatch(r"(\d{1,9})(?:-(\d{1,9}))?", item.strip())
+        if not m:
+            return None
+        a = int(m.group(1))
+        b = int(m.group(2)) if m.group(2) else a
+        if a < 1 or b > 12 or a > b:
+            return None
+        months.update(range(a, b + 1))
+    return sorted(months)
+
+
+def test_month_specs_property(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["1", "2", "3", "6", "9", "10", "12", "13", "0", ",", "-", " ", "x"]
+    specs = {"".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(400)}
+    specs |= {f"{a}-{b}" for a in range(0, 14) for b in range(0, 14)}
+    df = spark.createDataFrame([(s,) for s in specs], "spec string")
+    got = {r["spec"]: r["m"] for r in df.select("spec", expand_month_spec_col("spec").alias("m")).collect()}
+    for s in specs:
+        assert got[s] == _months_by_rule(s), s
