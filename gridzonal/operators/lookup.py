@@ -20,8 +20,9 @@ from gridzonal.operators.spatial import points_within
 # Version of the saved lookup layout and containment rule; a new version starts fresh tables.
 LOOKUP_FORMAT = 1
 
-# A lookup or feature table at most this many rows is broadcast to the observation join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A lookup or feature table at most this many rows is broadcast to the observation join
+# (lookup rows are a few short columns, so this stays well under a hundred megabytes).
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def feature_key() -> F.Column:
