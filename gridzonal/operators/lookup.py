@@ -73,11 +73,12 @@ def saved_point_lookup(
     return spark.read.parquet(path)
 
 
-def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def sized_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when its counted size is within ``limit`` rows.
 
-    The table is cached so the count and the join share one computation. Above the limit it is
-    returned unmarked and the join shuffles both sides.
+    The table is cached so the count and the join share one computation. Above the limit
+    (default ``BROADCAST_ROW_LIMIT``) it is returned unmarked and the join shuffles both sides.
     """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     df = df.cache()
     return F.broadcast(df) if df.count() <= limit else df

@@ -39,3 +39,25 @@ def test_spatial_join_plans_as_equi_joins(spark, mid_dir):
     plan = _plan(points_within(distinct_points(a.obs), features))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert plan.count("Join Inner") >= 2 or plan.count("HashJoin") >= 2
+
+
+def test_lookup_above_limit_shuffles_with_same_result(spark, mid_dir, monkeypatch):
+    import gridzonal.operators.lookup as lookup
+    from rowcompare import same_rows
+
+    a = Archive(spark, mid_dir)
+    cols = ["subdistrict", "week", "t2m", "year", "district", "date"]
+    small = [tuple(r) for r in weekly.weekly_two_layer(a, "era5", "t2m", 2022, "mean").select(*cols).collect()]
+    monkeypatch.setattr(lookup, "BROADCAST_ROW_LIMIT", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = weekly.weekly_two_layer(a, "era5", "t2m", 2022, "mean")
+        plan = _plan(big)
+        rows = [tuple(r) for r in big.select(*cols).collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    ok, why = same_rows(rows, small)
+    assert ok, why
