@@ -14,6 +14,7 @@ their units side by side in NumPy.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,10 +31,16 @@ BLOCK_BYTES = 1 << 22
 # A unit without a space inside is cut after so many bytes, at the next character.
 UNIT_BYTES = 32
 SPACE, FEED = 32, 10
+TABLE_BITS = 21
 SEGMENTATION = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())])
 SEGMENTATION_DDL = "array<struct<ids: array<int>, log_prob: double, inclusion: double>>"
 
 
+def table_place(hashes: np.ndarray, table: int) -> np.ndarray:
+    """Where a hash belongs in a lookup table."""
+    return (hashes >> np.uint64(64 - TABLE_BITS * (table + 1))) & np.uint64((1 << TABLE_BITS) - 1)
+
+
 @dataclass
 class Pieces:
     """The pieces of a vocabulary as bytes, each with its id and probability.
@@ -48,17 +55,30 @@ class Pieces:
 
     @cached_property
     def lookup(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes of all pieces but single bytes', their ids, and which hash ends occur."""
-        ids = np.array([i for i, text in enumerate(self.texts) if text and i not in set(self.single)])
-        ends = np.cumsum([len(self.texts[i]) for i in ids])
-        data = np.frombuffer(b"".join(self.texts[i] for i in ids), dtype=np.uint8)
+        """Hashes and ids of all beginnings of pieces, and tables from a hash to its place there.
+
+        The id is 0 where a beginning is no piece, and where it is a single byte's piece. The first
+        table goes by a hash's first bits. A beginning that loses its place in it to another is in
+        the next table, which goes by the next bits; places without one hold 0.
+        """
+        single = set(self.single)
+        known = {text: i for i, text in enumerate(self.texts) if text and i not in single}
+        begun = sorted({text[:size] for text in known for size in range(1, len(text) + 1)})
+        ids = np.array([known.get(text, 0) for text in begun])
+        ends = np.cumsum([len(text) for text in begun])
+        data = np.frombuffer(b"".join(begun), dtype=np.uint8)
         starts = np.concatenate([[0], ends[:-1]])
         places = np.arange(len(data)) - np.repeat(starts, ends - starts)
         hashes = np.add.reduceat(LETTERS[data] * POWERS[places], starts)
-        order = np.argsort(hashes)
-        seen = np.zeros(1 << 20, dtype=bool)
-        seen[hashes >> np.uint64(44)] = True
-        return hashes[order], ids[order], seen
+        hashes, ids = np.concatenate([[np.uint64(0)], hashes]), np.concatenate([[0], ids]).astype(np.int32)
+        tables = np.zeros((64 // TABLE_BITS, 1 << TABLE_BITS), dtype=np.int32)
+        left = np.arange(1, len(ids))
+        for number, table in enumerate(tables):
+            table[table_place(hashes[left], number)] = left
+            left = left[table[table_place(hashes[left], number)] != left]
+        if len(left):
+            raise ValueError("the vocabulary is too large for the lookup tables")
+        return hashes, ids, tables
 
     @cached_property
     def longest(self) -> int:
@@ -104,9 +124,10 @@ def read_pieces(spark: SparkSession, model_path: str) -> Pieces:
 class Lattice:
     """All ways through a set of units, as edges sorted by the place that they start from.
 
-    Node n's edges are ``first[n]`` to ``first[n + 1]``; ``share`` is the part of the ways from
-    there on, by probability, that an edge has, and ``reach`` the running sum of shares. ``onward``
-    is the node that an edge leads to, -1 at the end of the unit; ``begin`` is each unit's first node.
+    Node n's edges are ``first[n]`` to ``first[n + 1]``, the longest piece first; ``share`` is the part
+    of the ways from there on, by probability, that an edge has, and ``reach`` the sum of shares up
+    to it, 1 or more for a node's last edge. ``onward`` is the node that an edge leads to, -1 at the
+    end of the unit; ``begin`` is each unit's first node.
     """
 
     begin: np.ndarray
@@ -118,13 +139,22 @@ class Lattice:
 
     def follow(self, node: np.ndarray, draw: np.ndarray) -> np.ndarray:
         """The edge that each ``draw`` between 0 and 1 picks at its node."""
-        edge = np.searchsorted(self.reach, node + draw, side="right")
-        return np.clip(edge, self.first[node], self.first[node + 1] - 1)
+        edge = self.first[node]
+        later = np.flatnonzero(draw >= self.reach[edge])
+        while len(later):
+            edge[later] += 1
+            later = later[draw[later] >= self.reach[edge[later]]]
+        return edge
+
+
+def char_size(lead: np.ndarray) -> np.ndarray:
+    """Bytes of the UTF-8 character that begins with each byte."""
+    return 1 + (lead >= 0xC0).astype(np.int8) + (lead >= 0xE0) + (lead >= 0xF0)
 
 
 def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces) -> Lattice:
     """The lattice of the units ``data[start:end]``."""
-    hashes, ids, seen = pieces.lookup
+    hashes, ids, tables = pieces.lookup
     length = end - start
     order = np.argsort(-length, kind="stable")
     start, length = start[order], length[order]
@@ -142,32 +172,40 @@ def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces:
             if not len(unit):
                 break
             total = total + LETTERS[padded[start[unit] + at + size - 1]] * POWERS[size - 1]
-            near = np.flatnonzero(seen[total >> np.uint64(44)])
-            near = near[hashes[spot := np.minimum(np.searchsorted(hashes, total[near]), len(hashes) - 1)] == total[near]]
+            spot = tables[0][table_place(total, 0)]
+            near = np.flatnonzero(spot)
+            spot = spot[near]
+            for number in range(1, len(tables)):
+                other = np.flatnonzero((hashes[spot] != total[near]) & (spot > 0))
+                spot[other] = tables[number][table_place(total[near[other]], number)]
+            same = hashes[spot] == total[near]
+            near, spot = near[same], spot[same]
+            # Only what begins a piece may grow into a longer one.
+            unit, total = unit[near], total[near]
+            whole_piece = ids[spot] > 0
+            near, spot = unit[whole_piece], spot[whole_piece]
             if len(near):
-                spot = np.searchsorted(hashes, total[near])
-                units.append(unit[near])
-                places.append(np.full(len(near), at))
-                ends.append(np.full(len(near), at + size))
+                units.append(near.astype(np.int32))
+                places.append(np.full(len(near), at, dtype=np.int32))
+                ends.append(np.full(len(near), at + size, dtype=np.int32))
                 found.append(ids[spot])
-                whole = (padded[start[unit[near]] + at + size] & 0xC0) != 0x80
-                first_char = np.where(head[unit[near]] < 0x80, 1, np.where(head[unit[near]] < 0xE0, 2, np.where(head[unit[near]] < 0xF0, 3, 4)))
-                covered[unit[near][whole & (first_char == size)]] = True
+                if size <= 4:
+                    covered[near[char_size(head[near]) == size]] = True
         # Characters without a piece of their own go byte by byte.
         lead = np.flatnonzero(~covered & ((head & 0xC0) != 0x80))
-        lead_size = np.where(head[lead] < 0x80, 1, np.where(head[lead] < 0xE0, 2, np.where(head[lead] < 0xF0, 3, 4)))
+        lead_size = char_size(head[lead])
         for k in range(4):
             rest = lead[lead_size > k]
             if len(rest):
-                units.append(rest)
-                places.append(np.full(len(rest), at + k))
-                ends.append(np.full(len(rest), at + k + 1))
-                found.append(np.array(pieces.single)[padded[start[rest] + at + k]])
+                units.append(rest.astype(np.int32))
+                places.append(np.full(len(rest), at + k, dtype=np.int32))
+                ends.append(np.full(len(rest), at + k + 1, dtype=np.int32))
+                found.append(np.array(pieces.single, dtype=np.int32)[padded[start[rest] + at + k]])
     unit, place, to, piece = (np.concatenate(x) for x in (units, places, ends, found))
 
     # From the end back: the probability of all ways from a place to the end of its unit.
     by_place = np.argsort(-place, kind="stable")
-    onwards = np.zeros((len(start), width + 1))
+    onwards = np.zeros((len(start), width + 1), order="F")
     onwards[np.arange(len(start)), length] = 1
     weight = np.zeros(len(unit))
     bounds = np.searchsorted(-place[by_place], np.arange(-width, 2))
@@ -175,11 +213,11 @@ def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces:
         edges = by_place[low:high]
         if len(edges):
             weight[edges] = pieces.probabilities[piece[edges]] * onwards[unit[edges], to[edges]]
-            np.add.at(onwards, (unit[edges], place[edges]), weight[edges])
+            onwards[:, place[edges[0]]] += np.bincount(unit[edges], weight[edges], len(start))
 
-    unit = order[unit]
+    unit = order.astype(np.int32)[unit]
     key = unit * (width + 1) + place
-    by_node = np.argsort(key, kind="stable")
+    by_node = np.argsort(key * (pieces.longest + 1) - (to - place))
     key, place, to, unit = key[by_node], place[by_node], to[by_node], unit[by_node]
     new = np.ones(len(key), dtype=bool)
     new[1:] = key[1:] != key[:-1]
@@ -187,12 +225,16 @@ def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces:
     sums = np.add.reduceat(weight[by_node], first)
     share = weight[by_node] / np.maximum(sums[node], 1e-300)
     share[np.diff(np.append(first, len(key)))[node] == 1] = 1
-    reach = node + np.minimum(np.cumsum(share) - np.concatenate([[0], np.cumsum(share)])[first][node], 1)
-    target = np.searchsorted(key[first], unit * (width + 1) + to)
+    total = np.concatenate([[0], np.cumsum(share)])
+    reach = total[1:] - total[first][node]
+    reach[np.append(first[1:], len(key)) - 1] = 2
+    nodes = np.zeros(len(order) * (width + 1), dtype=np.int32)
+    nodes[key[first]] = np.arange(len(first))
+    target = nodes[key + to - place]
     at_end = np.zeros(len(order), dtype=np.int64)
     at_end[order] = length
     onward = np.where(to == at_end[unit], -1, target)
-    begin = np.searchsorted(key[first], np.arange(len(order)) * (width + 1))
+    begin = nodes[:: width + 1]
     return Lattice(begin, np.append(first, len(key)), piece[by_node], share, reach, onward)
 
 
@@ -234,74 +276,78 @@ def walk(lattice: Lattice, unit: np.ndarray, keys: np.ndarray) -> tuple[np.ndarr
     return edges, taken
 
 
-def branch_noise(lattice: Lattice, edges: np.ndarray, before: float, most: float, keys: np.ndarray) -> np.ndarray:
-    """For each edge of a way, the noisy score of the best way that leaves it there for another edge.
+def truncated_gumbel(place: np.ndarray, most: np.ndarray, draw: np.ndarray) -> np.ndarray:
+    """Gumbel noise around ``place`` given that it is below ``most``; -inf where ``place`` is."""
+    with np.errstate(divide="ignore", over="ignore"):
+        return place - np.log(np.exp(place - most) - np.log(draw))
+
+
+@dataclass
+class Ways:
+    """One way through each text: its edges in a row, and where each text begins in them.
 
-    ``before`` is the log-probability of what comes before; no score exceeds ``most``.
+    ``reached`` is the log-probability up to and with each edge, and ``noise`` the noisy score of
+    the best way that leaves there for another edge, given that none exceeds the text's ``most``.
     """
-    share = lattice.share[edges]
-    with np.errstate(divide="ignore", over="ignore"):
-        reached = before + np.cumsum(np.log(share)) - np.log(share)
-        return truncated_gumbel(reached + np.log1p(-share), most, uniform(keys))
 
+    edges: np.ndarray
+    bounds: np.ndarray
+    reached: np.ndarray
+    noise: np.ndarray
 
-def truncated_gumbel(place: np.ndarray, most: float, draw: np.ndarray) -> np.ndarray:
-    """Gumbel noise around ``place`` given that it is below ``most``; -inf where ``place`` is."""
-    with np.errstate(divide="ignore", over="ignore"):
-        return place - np.log(np.exp(place - most) - np.log(draw))
+    @classmethod
+    def of(cls, lattice: Lattice, edges: np.ndarray, bounds: np.ndarray, most: np.ndarray, keys: np.ndarray) -> Ways:
+        share, size = lattice.share[edges], np.diff(bounds)
+        logs = np.log(share)
+        total = np.concatenate([[0], np.cumsum(logs)])
+        reached = total[1:] - np.repeat(total[bounds[:-1]], size)
+        draws = uniform(np.repeat(keys, size) + np.arange(len(edges), dtype=np.uint64) - np.repeat(bounds[:-1], size).astype(np.uint64))
+        with np.errstate(divide="ignore"):
+            places = reached - logs + np.log1p(-share)
+        return cls(edges, bounds, reached, truncated_gumbel(places, np.repeat(most, size), draws))
 
 
-def sample_text(
-    lattice: Lattice, unit: np.ndarray, ways: list[np.ndarray], bounds: list[np.ndarray], seed: int, k: int,
-) -> list[tuple[np.ndarray, float, float]]:
-    """``k`` different ways through one text: edges, log-probability and inclusion score.
+@dataclass
+class Search:
+    """The search in one text: samples so far, and the open branches, best first.
 
-    ``ways`` has ``k`` independent random ways through the text's units, and ``bounds`` where in each
-    way each unit begins. The first is the first sample. Each later sample leaves an earlier one
-    at the best open branch and then goes on by a fresh way.
+    A branch is (noisy score below zero, sample, edge's place in it, edges that are taken there).
     """
-    rng = np.random.default_rng(seed)
-    most = -float(np.log(-np.log(rng.random())))
-    found, scores, open_ = [], [], []
-
-    def add(edges: np.ndarray, at: np.ndarray, since: int, highest: float) -> None:
-        """Take a way as a sample and open the branches from its edge ``since`` on."""
-        logs = np.log(lattice.share[edges])
-        before = float(logs[:since].sum())
-        noise = branch_noise(lattice, edges[since:], before, highest, rng.integers(0, 2**63, len(edges) - since).astype(np.uint64))
-        best = np.argpartition(-noise, k)[: k + 1] if len(noise) > k + 1 else np.arange(len(noise))
-        for i in best.tolist():
+
+    rng: np.random.Generator
+    branches: list[tuple[float, int, int, tuple[int, ...]]]
+    marks: list[np.ndarray]
+
+    def open(self, ways: Ways, text: int, since: int, k: int) -> None:
+        """Open the best branches of the newest sample, from its edge ``since`` on."""
+        low, high = ways.bounds[text] + since, ways.bounds[text + 1]
+        noise = ways.noise[low:high]
+        for i in (np.argpartition(-noise, k)[: k + 1] if len(noise) > k + 1 else np.arange(len(noise))).tolist():
             if noise[i] > -np.inf:
-                heapq.heappush(open_, (-float(noise[i]), len(found), since + i, (int(edges[since + i]),)))
-        found.append((edges, at))
-        scores.append(float(logs.sum()))
-
-    add(ways[0], bounds[0], 0, most)
-    while len(found) < k and open_:
-        below, parent, place, used = heapq.heappop(open_)
-        edges, at = found[parent]
-        fresh, fresh_at = ways[len(found)], bounds[len(found)]
-        number = int(np.searchsorted(at, place, side="right")) - 1
-        # Another edge at the branch, then a random way to the end of the unit.
-        node = int(np.searchsorted(lattice.first, edges[place], side="right")) - 1
+                heapq.heappush(self.branches, (-float(noise[i]), len(self.marks) - 1, since + i, (int(ways.edges[low + i]),)))
+
+    def leave(self, lattice: Lattice, samples: list[Ways], text: int, fresh: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, int, float]:
+        """A new sample from the best branch: its edges, the branch's place and its noisy score.
+
+        It takes another edge at the branch, ends the unit at random and goes on by the way ``fresh``.
+        """
+        below, parent, place, used = heapq.heappop(self.branches)
+        ways, begin = samples[parent], samples[parent].bounds[text]
+        node = int(np.searchsorted(lattice.first, ways.edges[begin + place], side="right")) - 1
         others = [e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in used]
         shares = lattice.share[others]
-        edge = others[min(int(np.searchsorted(np.cumsum(shares), rng.random() * shares.sum(), side="right")), len(others) - 1)]
+        edge = others[min(int(np.searchsorted(np.cumsum(shares), self.rng.random() * shares.sum(), side="right")), len(others) - 1)]
         left = float(shares.sum() - lattice.share[edge])
         if len(others) > 1 and left > 0:
-            before = float(np.log(lattice.share[edges[:place]]).sum())
-            noise = float(truncated_gumbel(np.float64(before + np.log(left)), -below, rng.random()))
-            heapq.heappush(open_, (-noise, parent, place, (*used, edge)))
+            before = ways.reached[begin + place - 1] if place else 0.0
+            noise = float(truncated_gumbel(before + np.log(left), -below, self.rng.random()))
+            heapq.heappush(self.branches, (-noise, parent, place, (*used, edge)))
         middle = [edge]
         while (node := int(lattice.onward[middle[-1]])) >= 0:
-            middle.append(int(lattice.follow(np.array([node]), np.array([rng.random()]))[0]))
-        rest = fresh[fresh_at[number + 1] :]
-        way = np.concatenate([edges[:place], np.array(middle), rest])
-        ends = np.concatenate([at[: number + 1], fresh_at[number + 1 :] - fresh_at[number + 1] + place + len(middle)])
-        add(way, ends, place + 1, -below)
-    limit = -open_[0][0] if open_ else -np.inf
-    with np.errstate(over="ignore"):
-        return [(edges, score, float(-np.expm1(-np.exp(score - limit)))) for (edges, _), score in zip(found, scores, strict=True)]
+            middle.append(int(lattice.follow(np.array([node]), np.array([self.rng.random()]))[0]))
+        unit = int(np.searchsorted(self.marks[parent], place, side="right"))
+        self.marks.append(np.concatenate([self.marks[parent][:unit], mark[unit:] - mark[unit] + place + len(middle)]))
+        return np.concatenate([ways.edges[begin : begin + place], middle, fresh[mark[unit] :]]), place, -below
 
 
 def encode_block(data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, pieces: Pieces, k: int) -> pa.Array:
@@ -316,20 +362,41 @@ def encode_block(data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, pieces
     first = np.searchsorted(start, bounds)
     row = np.repeat(np.arange(count), np.diff(first))
     place = (np.arange(len(start)) - first[row]).astype(np.uint64) * np.uint64(64)
-    ways, marks = [], []
-    for sample in range(k):
-        edges, taken = walk(lattice, unit, mix(seeds[row] + np.uint64(sample)) + place)
-        ways.append(edges)
-        marks.append(np.concatenate([[0], np.cumsum(taken)]))
+    keys = [mix(seeds + np.uint64(sample)) for sample in range(k)]
+    edges, taken = walk(lattice, unit, keys[0][row] + place)
+    mark = np.concatenate([[0], np.cumsum(taken)])
+    most = -np.log(-np.log(uniform(seeds)))
+    samples = [Ways.of(lattice, edges, mark[first], most, ~keys[0])]
+    full = np.flatnonzero(np.diff(first)).tolist()
+    searches = {t: Search(np.random.default_rng(int(seeds[t])), [], [mark[first[t] : first[t + 1] + 1] - mark[first[t]]]) for t in full}
+    for text, search in searches.items():
+        search.open(samples[0], text, 0, k)
+    # Each round gives every text one more sample, as long as it has another segmentation.
+    for sample in range(1, k):
+        edges, taken = walk(lattice, unit, keys[sample][row] + place)
+        mark = np.concatenate([[0], np.cumsum(taken)])
+        parts, size, since = [np.zeros(0, dtype=np.int64)], np.zeros(count, dtype=np.int64), {}
+        for text, search in searches.items():
+            if search.branches:
+                low, high = first[text], first[text + 1]
+                fresh, own = edges[mark[low] : mark[high]], mark[low : high + 1] - mark[low]
+                way, since[text], most[text] = search.leave(lattice, samples, text, fresh, own)
+                parts.append(way)
+                size[text] = len(way)
+        samples.append(Ways.of(lattice, np.concatenate(parts), np.concatenate([[0], np.cumsum(size)]), most, ~keys[sample]))
+        for text, at in since.items():
+            searches[text].open(samples[-1], text, at + 1, k)
+
     found, ends = [], [0]
     for text in range(count):
-        low, high = first[text], first[text + 1]
-        if high > low:
-            own = [way[mark[low] : mark[high]] for way, mark in zip(ways, marks, strict=True)]
-            at = [mark[low : high + 1] - mark[low] for mark in marks]
-            found += sample_text(lattice, unit[low:high], own, at, int(seeds[text]), k)
+        if text in searches:
+            limit = -searches[text].branches[0][0] if searches[text].branches else -np.inf
+            for ways in samples[: len(searches[text].marks)]:
+                low, high = ways.bounds[text], ways.bounds[text + 1]
+                score = float(ways.reached[high - 1])
+                found.append((lattice.piece[ways.edges[low:high]], score, -math.expm1(-math.exp(min(score - limit, 700.0)))))
         ends.append(len(found))
-    return list_array_of([(lattice.piece[edges], score, inclusion) for edges, score, inclusion in found], np.array(ends))
+    return list_array_of(found, np.array(ends))
 
 
 def list_array_of(found: list[tuple[np.ndarray, float, float]], ends: np.ndarray) -> pa.Array:
