@@ -6,9 +6,9 @@ without replacement: every segmentation's log-probability gets Gumbel noise, and
 sums win. A best-first search finds them without listing the rest: the noise of the best one
 below a branch is drawn first, and branches are followed in its order.
 
-No piece holds a space after its first other character, so the lattice falls into short units
-at spaces. Equal units are solved once per block of texts, and all of a block's texts walk through
-their units side by side in NumPy.
+Where no piece holds two neighbouring bytes of a text side by side, as at most spaces, every
+segmentation has a cut. So the lattice falls into short units. Equal units are solved once per block
+of texts, and all of a block's texts walk through their units side by side in NumPy.
 """
 
 from __future__ import annotations
@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 
 from gridzonal.llm.words import LETTERS, POWERS, mix, segment_sums, span_hashes
 
-BLOCK_BYTES = 1 << 22
-# A unit without a space inside is cut after so many bytes, at the next character.
+BLOCK_BYTES = 3 << 20
+# A longer unit is cut after so many bytes, at the next character.
 UNIT_BYTES = 32
-SPACE, FEED = 32, 10
 TABLE_BITS = 21
+# Branches with a smaller log-probability are not followed: that one of them is among the best is less likely than a bit error.
+LEAST_LOG = -50.0
 SEGMENTATION = pa.struct([("ids", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("inclusion", pa.float64())])
 SEGMENTATION_DDL = "array<struct<ids: array<int>, log_prob: double, inclusion: double>>"
 
@@ -80,6 +81,16 @@ class Pieces:
             raise ValueError("the vocabulary is too large for the lookup tables")
         return hashes, ids, tables
 
+    @cached_property
+    def neighbours(self) -> np.ndarray:
+        """Which bytes, by row, have which bytes after them in a piece or a character."""
+        found = np.zeros((256, 256), dtype=bool)
+        found[:, 0x80:0xC0] = True
+        data, bounds = self.joined
+        inside = np.flatnonzero(~np.isin(np.arange(1, len(data)), bounds))
+        found[data[inside], data[inside + 1]] = True
+        return found
+
     @cached_property
     def longest(self) -> int:
         return max(map(len, self.texts))
@@ -152,97 +163,88 @@ def char_size(lead: np.ndarray) -> np.ndarray:
     return 1 + (lead >= 0xC0).astype(np.int8) + (lead >= 0xE0) + (lead >= 0xF0)
 
 
-def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces) -> Lattice:
-    """The lattice of the units ``data[start:end]``."""
+def piece_edges(data: np.ndarray, stop: np.ndarray, pieces: Pieces) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """All pieces that stand in units written in a row: where they begin, their ids and their size.
+
+    ``stop`` says for each byte where its unit ends.
+    """
     hashes, ids, tables = pieces.lookup
+    padded = np.concatenate([data, np.zeros(pieces.longest, dtype=np.uint8)])
+    heads = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+    covered, found = np.zeros(len(data), dtype=bool), []
+    at, total = heads, np.zeros(len(heads), dtype=np.uint64)
+    for size in range(1, pieces.longest + 1):
+        held = np.flatnonzero(at + size <= stop[at])
+        if not len(held):
+            break
+        at = at[held]
+        total = total[held] + LETTERS[padded[at + (size - 1)]] * POWERS[size - 1]
+        spot = tables[0][table_place(total, 0)]
+        for number in range(1, len(tables)):
+            other = np.flatnonzero((hashes[spot] != total) & (spot > 0))
+            spot[other] = tables[number][table_place(total[other], number)]
+        # Only what begins a piece may grow into a longer one.
+        begun = np.flatnonzero((hashes[spot] == total) & (spot > 0))
+        at, total, piece = at[begun], total[begun], ids[spot[begun]]
+        whole = np.flatnonzero(piece)
+        found.append((at[whole], piece[whole], size))
+        if size <= 4:
+            covered[at[whole][char_size(data[at[whole]]) == size]] = True
+    # Characters without a piece of their own go byte by byte.
+    lead = heads[~covered[heads]]
+    for k in range(4):
+        rest = lead[char_size(data[lead]) > k] + k
+        found.append((rest, np.array(pieces.single, dtype=np.int32)[data[rest]], 1))
+    return found
+
+
+def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces) -> Lattice:
+    """The lattice of the units ``data[start:end]``; a node is a byte of the units written in a row."""
     length = end - start
-    order = np.argsort(-length, kind="stable")
-    start, length = start[order], length[order]
-    width = int(length[0]) + 1
-    padded = np.concatenate([data, np.zeros(width + pieces.longest, dtype=np.uint8)])
-    units, places, ends, found = [], [], [], []
-    for at in range(width - 1):
-        active = int(np.searchsorted(-length, -at))
-        head = padded[start[:active] + at]
-        unit, total = np.flatnonzero((head & 0xC0) != 0x80), np.uint64(0)
-        covered = np.zeros(active, dtype=bool)
-        for size in range(1, min(pieces.longest, width - 1 - at) + 1):
-            held = length[unit] >= at + size
-            unit, total = unit[held], total[held] if size > 1 else total
-            if not len(unit):
-                break
-            total = total + LETTERS[padded[start[unit] + at + size - 1]] * POWERS[size - 1]
-            spot = tables[0][table_place(total, 0)]
-            near = np.flatnonzero(spot)
-            spot = spot[near]
-            for number in range(1, len(tables)):
-                other = np.flatnonzero((hashes[spot] != total[near]) & (spot > 0))
-                spot[other] = tables[number][table_place(total[near[other]], number)]
-            same = hashes[spot] == total[near]
-            near, spot = near[same], spot[same]
-            # Only what begins a piece may grow into a longer one.
-            unit, total = unit[near], total[near]
-            whole_piece = ids[spot] > 0
-            near, spot = unit[whole_piece], spot[whole_piece]
-            if len(near):
-                units.append(near.astype(np.int32))
-                places.append(np.full(len(near), at, dtype=np.int32))
-                ends.append(np.full(len(near), at + size, dtype=np.int32))
-                found.append(ids[spot])
-                if size <= 4:
-                    covered[near[char_size(head[near]) == size]] = True
-        # Characters without a piece of their own go byte by byte.
-        lead = np.flatnonzero(~covered & ((head & 0xC0) != 0x80))
-        lead_size = char_size(head[lead])
-        for k in range(4):
-            rest = lead[lead_size > k]
-            if len(rest):
-                units.append(rest.astype(np.int32))
-                places.append(np.full(len(rest), at + k, dtype=np.int32))
-                ends.append(np.full(len(rest), at + k + 1, dtype=np.int32))
-                found.append(np.array(pieces.single, dtype=np.int32)[padded[start[rest] + at + k]])
-    unit, place, to, piece = (np.concatenate(x) for x in (units, places, ends, found))
-
-    # From the end back: the probability of all ways from a place to the end of its unit.
-    by_place = np.argsort(-place, kind="stable")
-    onwards = np.zeros((len(start), width + 1), order="F")
-    onwards[np.arange(len(start)), length] = 1
-    weight = np.zeros(len(unit))
-    bounds = np.searchsorted(-place[by_place], np.arange(-width, 2))
+    begin = np.cumsum(length) - length
+    count = int(length.sum())
+    data = data[np.repeat(start - begin, length) + np.arange(count)]
+    stop = np.repeat(begin + length, length)
+    found = piece_edges(data, stop, pieces)
+
+    # Edges in the order of their nodes, the longest first.
+    edges = np.zeros(count, dtype=np.int64)
+    for at, _, _ in found:
+        edges[at] += 1
+    first = np.concatenate([[0], np.cumsum(edges)])
+    free = first[:-1].copy()
+    piece, to = np.zeros(first[-1], dtype=np.int32), np.zeros(first[-1], dtype=np.int32)
+    for at, ids, size in reversed(found):
+        place = free[at]
+        piece[place], to[place] = ids, at + size
+        free[at] += 1
+
+    # From the end back: the probability of all ways from a node to the end of its unit.
+    node = np.repeat(np.arange(count, dtype=np.int32), edges)
+    left = (stop - np.arange(count)).astype(np.int16)[node]
+    by_left = np.argsort(left, kind="stable")
+    bounds = np.searchsorted(left[by_left], np.arange(1, length.max() + 2))
+    onwards, weight = np.zeros(count), pieces.probabilities[piece]
+    ends = to == stop[node]
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
-        edges = by_place[low:high]
-        if len(edges):
-            weight[edges] = pieces.probabilities[piece[edges]] * onwards[unit[edges], to[edges]]
-            onwards[:, place[edges[0]]] += np.bincount(unit[edges], weight[edges], len(start))
-
-    unit = order.astype(np.int32)[unit]
-    key = unit * (width + 1) + place
-    by_node = np.argsort(key * (pieces.longest + 1) - (to - place))
-    key, place, to, unit = key[by_node], place[by_node], to[by_node], unit[by_node]
-    new = np.ones(len(key), dtype=bool)
-    new[1:] = key[1:] != key[:-1]
-    first, node = np.flatnonzero(new), np.cumsum(new) - 1
-    sums = np.add.reduceat(weight[by_node], first)
-    share = weight[by_node] / np.maximum(sums[node], 1e-300)
-    share[np.diff(np.append(first, len(key)))[node] == 1] = 1
+        held = by_left[low:high]
+        if len(held):
+            weight[held] *= np.where(ends[held], 1.0, onwards[np.minimum(to[held], count - 1)])
+            own = node[held]
+            heads = np.flatnonzero(np.diff(own, prepend=-1))
+            onwards[own[heads]] = np.add.reduceat(weight[held], heads)
+    share = weight / np.maximum(onwards[node], 1e-300)
+    share[edges[node] == 1] = 1
     total = np.concatenate([[0], np.cumsum(share)])
-    reach = total[1:] - total[first][node]
-    reach[np.append(first[1:], len(key)) - 1] = 2
-    nodes = np.zeros(len(order) * (width + 1), dtype=np.int32)
-    nodes[key[first]] = np.arange(len(first))
-    target = nodes[key + to - place]
-    at_end = np.zeros(len(order), dtype=np.int64)
-    at_end[order] = length
-    onward = np.where(to == at_end[unit], -1, target)
-    begin = nodes[:: width + 1]
-    return Lattice(begin, np.append(first, len(key)), piece[by_node], share, reach, onward)
-
-
-def unit_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where units begin: at a text, at a space after another character, around a line feed, and every ``UNIT_BYTES``."""
-    space, feed = data == SPACE, data == FEED
+    reach = total[1:] - total[first[:-1]][node]
+    reach[first[1:][edges > 0] - 1] = 2
+    return Lattice(begin, first, piece, share, reach, np.where(ends, -1, to))
+
+
+def unit_starts(data: np.ndarray, bounds: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """Where units begin: at a text, between bytes that are no neighbours in any piece, and every ``UNIT_BYTES``."""
     starts = np.zeros(len(data), dtype=bool)
-    starts[1:] = (space[1:] & ~space[:-1]) | feed[1:] | feed[:-1]
+    starts[1:] = ~neighbours[data[:-1], data[1:]]
     starts[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     begin = np.flatnonzero(starts)
     length = np.diff(np.append(begin, len(data)))
@@ -301,10 +303,14 @@ class Ways:
         logs = np.log(share)
         total = np.concatenate([[0], np.cumsum(logs)])
         reached = total[1:] - np.repeat(total[bounds[:-1]], size)
-        draws = uniform(np.repeat(keys, size) + np.arange(len(edges), dtype=np.uint64) - np.repeat(bounds[:-1], size).astype(np.uint64))
         with np.errstate(divide="ignore"):
             places = reached - logs + np.log1p(-share)
-        return cls(edges, bounds, reached, truncated_gumbel(places, np.repeat(most, size), draws))
+        near = np.flatnonzero(places > LEAST_LOG)
+        text = np.repeat(np.arange(len(size), dtype=np.int32), size)[near]
+        draws = uniform(keys[text] + (near - bounds[text]).astype(np.uint64))
+        noise = np.full(len(edges), -np.inf)
+        noise[near] = truncated_gumbel(places[near], most[text], draws)
+        return cls(edges, bounds, reached, noise)
 
 
 @dataclass
@@ -353,7 +359,7 @@ class Search:
 def encode_block(data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, pieces: Pieces, k: int) -> pa.Array:
     """The sampled segmentations of each text of a block."""
     count = len(bounds) - 1
-    start = unit_starts(data, bounds)
+    start = unit_starts(data, bounds, pieces.neighbours)
     if not len(start):
         return list_array_of([], np.zeros(count + 1, dtype=np.int64))
     end = np.append(start[1:], len(data))
