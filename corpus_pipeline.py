@@ -46,7 +46,7 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text in two sampled ways with the model in the folder that ``TOKENIZER_DIR`` names."""
     pieces = read_pieces(spark, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return docs.select("doc_id", "source", "lang", sample_segmentations(F.col("text"), F.col("doc_id"), pieces).alias("segmentations"))
+    return sample_segmentations(docs, pieces, keep=["doc_id", "source", "lang"])
 
 
 STAGES = [

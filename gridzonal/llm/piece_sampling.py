@@ -22,12 +22,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridzonal.llm.words import LETTERS, POWERS, mix, segment_sums, span_hashes
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 3 << 19
 # A longer unit is cut after so many bytes, at the next character.
 UNIT_BYTES = 32
 TABLE_BITS = 21
@@ -427,42 +427,55 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int,
         at = to
 
 
-def sample_segmentations(text: Column, key: Column, pieces: Pieces, *, k: int = 2, seed: int = 7) -> Column:
-    """Up to ``k`` different segmentations of each whole text, best noisy score first.
-
-    Each has ``ids``, ``log_prob`` (0 for the only possible one) and ``inclusion``, the probability
-    that the sample holds it given the noise of the best one left out. A text with fewer
-    segmentations gets all of them. Null and empty texts get none. Equal texts with equal keys
-    get equal samples on every run; a null key is a key like others.
+def decode_column(column: pa.Array, pieces: Pieces) -> pa.Array:
+    """The text of each list of ids, without the space before its first word."""
+    data, bounds = pieces.joined
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    rows = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())])
+    length = bounds[flat + 1] - bounds[flat]
+    first = np.cumsum(length) - length
+    held = data[np.repeat(bounds[flat] - first, length) + np.arange(length.sum())]
+    sizes = segment_sums(length, rows)
+    kept = np.ones(len(held), dtype=bool)
+    kept[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    ends = np.concatenate([[0], np.cumsum(np.maximum(sizes - 1, 0))])
+    texts = pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(held[kept])])
+    return pc.if_else(column.is_valid(), texts, None)
+
+
+def sample_segmentations(
+    docs: DataFrame, pieces: Pieces, keep: list[str], key: str = "doc_id", text: str = "text", *, k: int = 2, seed: int = 7,
+) -> DataFrame:
+    """The columns ``keep`` of every row, ``segmentations`` and ``restored``.
+
+    ``segmentations`` has up to ``k`` different ones of each whole text, each with ``ids``,
+    ``log_prob`` (0 for the only possible one) and ``inclusion``, the probability that the sample
+    holds it given the noise of the best one left out. A text with fewer segmentations gets all of
+    them; null and empty texts get none. ``restored`` says whether the first one, decoded, gives
+    the text again. Equal texts with equal keys get equal samples on every run; a null key is a
+    key like others.
     """
 
-    def encode(texts: pa.Array, hashes: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.large_string()).fill_null("")
-        seeds = hashes.to_numpy(zero_copy_only=False).view(np.uint64)
-        parts = [encode_block(data, bounds, seeds[at:to], pieces, k) for data, bounds, at, to in text_blocks(texts)]
-        return pa.concat_arrays(parts) if parts else pa.nulls(0, pa.list_(SEGMENTATION))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *_, texts, hashes = batch.columns
+            texts, seeds = texts.cast(pa.large_string()).fill_null(""), hashes.to_numpy(zero_copy_only=False).view(np.uint64)
+            for data, bounds, at, to in text_blocks(texts):
+                found = encode_block(data, bounds, seeds[at:to], pieces, k)
+                full = pc.list_value_length(found).to_numpy() > 0
+                decoded = decode_column(found.flatten().field("ids").take(pa.array(found.offsets.to_numpy()[:-1][full])), pieces)
+                restored = np.ones(to - at, dtype=bool)
+                restored[full] = pc.equal(decoded, pc.utf8_slice_codeunits(texts[at:to].filter(pa.array(full)), 1)).to_numpy(zero_copy_only=False)
+                columns = [*batch.slice(at, to - at).columns[:-2], found, pa.array(restored)]
+                yield pa.RecordBatch.from_arrays(columns, [*keep, "segmentations", "restored"])
 
     # Words at the start of a text are encoded as those inside it, after a space.
-    return F.arrow_udf(encode, SEGMENTATION_DDL)(F.when(text != "", F.concat(F.lit(" "), text)), F.xxhash64(F.lit(seed), key))
+    spaced = F.when(F.col(text) != "", F.concat(F.lit(" "), F.col(text)))
+    kept = docs.select(*keep)
+    kind = kept.schema.add("segmentations", SEGMENTATION_DDL).add("restored", "boolean")
+    return docs.select(*keep, spaced.alias("spaced text"), F.xxhash64(F.lit(seed), F.col(key)).alias("seed of row")).mapInArrow(encode, kind)
 
 
 def decode_ids(ids: Column, pieces: Pieces) -> Column:
     """The text that was encoded as ``ids``; empty for no ids, null for null."""
-
-    def decode(column: pa.Array) -> pa.Array:
-        data, bounds = pieces.joined
-        flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        rows = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())])
-        length = bounds[flat + 1] - bounds[flat]
-        first = np.cumsum(length) - length
-        held = data[np.repeat(bounds[flat] - first, length) + np.arange(length.sum())]
-        sizes = segment_sums(length, rows)
-        # The space before the first word is not part of the text.
-        starts = np.cumsum(sizes) - sizes
-        kept = np.ones(len(held), dtype=bool)
-        kept[starts[sizes > 0]] = False
-        ends = np.concatenate([[0], np.cumsum(np.maximum(sizes - 1, 0))])
-        texts = pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(held[kept])])
-        return pc.if_else(column.is_valid(), texts, None).cast(pa.string())
-
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(lambda column: decode_column(column, pieces).cast(pa.string()), "string")(ids)

@@ -16,7 +16,7 @@ from gridzonal.llm.language_id import identify_language, language_samples
 from gridzonal.llm.line_frequency import quality_report
 from gridzonal.llm.mixture import draw_mixture
 from gridzonal.llm.near_duplicates import near_duplicate_classes
-from gridzonal.llm.piece_sampling import decode_ids, read_pieces, sample_segmentations
+from gridzonal.llm.piece_sampling import read_pieces, sample_segmentations
 from gridzonal.llm.rule_ensemble import fit_rule_ensemble, statistics
 from gridzonal.llm.shard_table import place_rows
 from gridzonal.llm.tables import corpus_table, saved
@@ -68,9 +68,7 @@ def document_segmentations(spark: SparkSession, source_dir: str, tokenizer_dir:
     """Two different sampled encodings of every document, and whether the first decodes to its text."""
     pieces = read_pieces(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     docs = corpus_table(spark, source_dir, "documents")
-    encoded = docs.select("doc_id", "text", sample_segmentations(F.col("text"), F.col("doc_id"), pieces).alias("segmentations"))
-    decoded = F.coalesce(decode_ids(F.get("segmentations", F.lit(0))["ids"], pieces), F.lit(""))
-    return encoded.select("doc_id", "segmentations", (decoded == F.coalesce("text", F.lit(""))).alias("restored"))
+    return sample_segmentations(docs, pieces, keep=["doc_id"])
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
