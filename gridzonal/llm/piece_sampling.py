@@ -24,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridzonal.llm.words import LETTERS, POWERS, mix, segment_sums, span_hashes
 
@@ -471,8 +472,8 @@ def sample_segmentations(
 
     # Words at the start of a text are encoded as those inside it, after a space.
     spaced = F.when(F.col(text) != "", F.concat(F.lit(" "), F.col(text)))
-    kept = docs.select(*keep)
-    kind = kept.schema.add("segmentations", SEGMENTATION_DDL).add("restored", "boolean")
+    added = StructType.fromDDL(f"segmentations {SEGMENTATION_DDL}, restored boolean")
+    kind = StructType([*docs.select(*keep).schema.fields, *added.fields])
     return docs.select(*keep, spaced.alias("spaced text"), F.xxhash64(F.lit(seed), F.col(key)).alias("seed of row")).mapInArrow(encode, kind)
 
 
