@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridzonal.llm.tables import saved, unused
+from gridzonal.llm.tables import broadcast_if_small, saved, unused
 from gridzonal.llm.words import FOLDED, LETTERS, POWERS, PERIOD, Words, blocks, list_array, mix, segment_sums
 
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
@@ -121,7 +121,7 @@ def quality_report(
     min_words: int = 20, max_repeat_share: float = 0.3,
     min_documents: int = 10, max_host_share: float = 0.1, max_removed_share: float = 0.7,
 ) -> DataFrame:
-    """One row per document: ``key``, ``host``, ``digest``, the counts of its text and the verdict.
+    """One row per document: ``key``, ``host``, the counts of its text and the verdict.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_share`` of them in
     repeated windows. ``removed_lines`` lists the numbers (from 0) of the lines that at least
@@ -130,51 +130,65 @@ def quality_report(
     no more than ``1 - max_removed_share`` of the words are left. ``kept``: none of both.
 
     Null and empty texts have no words and fail. A null host is a host like others. Repeated
-    rows get a row each. ``digest`` is the text's ``xxhash64``.
+    rows get a row each.
     """
     plain = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.col(text).alias("text"))
-    rows = saved(
-        plain.select("key", "host", F.xxhash64("text").alias("digest"), text_profile("text").alias("p"))
-        .select(F.monotonically_increasing_id().alias("row"), "key", "host", "digest", "p.*")
-    )
-    lines = rows.select("row", "host", "sketch", F.explode("lines").alias("line")).select("row", "host", "sketch", "line.*")
-    per_host = rows.where("n_words > 0").groupBy("host", "sketch").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("host_documents"))
-    per_line = lines.groupBy("host", "hash", "sketch").agg(F.lit(1)).groupBy("host", "hash").agg(F.count("*").alias("documents"))
-    per_line = per_line.where(F.col("documents") >= min_documents).alias("l")
-    common = saved(
-        per_line.join(per_host.alias("h"), F.expr("l.host <=> h.host"))
-        .where(F.col("documents") > max_host_share * F.col("host_documents")).select("l.host", "hash")
-    )
-    removed = (
-        lines.alias("l").join(common.alias("c"), F.expr("l.hash = c.hash AND l.host <=> c.host"))
-        .groupBy("row").agg(F.sum("words").alias("removed_words"), F.array_sort(F.collect_list("number")).alias("removed_lines"))
-    )
-    left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
+    rows = saved(plain.select("key", "host", text_profile("text").alias("p")).select("key", "host", "p.*"))
+    common = common_lines(rows, min_documents, max_host_share)
+    found = rows.alias("r").join(common.alias("c"), F.expr("r.host <=> c.at_host"), "left")
+    removed = removed_lines(F.col("lines"), F.col("common"))
+    words = F.aggregate(removed, F.lit(0).cast("long"), lambda total, line: total + line["words"])
+    left = F.col("n_words") - F.col("removed_words")
     return (
-        rows.drop("lines", "sketch").join(removed, "row", "left").drop("row")
+        found.withColumn("removed_words", words)
+        .withColumn("removed_lines", F.transform(removed, lambda line: line["number"]))
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
-        .withColumn("depleted", F.col("removed_words").isNotNull() & ((left < min_words) | (left <= (1 - max_removed_share) * F.col("n_words"))))
+        .withColumn("depleted", (F.col("removed_words") > 0) & ((left < min_words) | (left <= (1 - max_removed_share) * F.col("n_words"))))
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
-        .withColumnsRenamed({"key": key, "host": host})
+        .drop("lines", "sketch", "at_host", "common").withColumnsRenamed({"key": key, "host": host})
     )
 
 
+def common_lines(rows: DataFrame, min_documents: int, max_host_share: float) -> DataFrame:
+    """``at_host`` and ``common``: the hashes of the lines that too many documents of a host share.
+
+    A host has few of them: no more than its documents have lines on average, divided by
+    ``max_host_share``.
+    """
+    lines = rows.select("host", "sketch", F.explode("lines.hash").alias("hash"))
+    per_host = rows.where("n_words > 0").groupBy("host", "sketch").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("host_documents"))
+    per_line = lines.groupBy("host", "hash", "sketch").agg(F.lit(1)).groupBy("host", "hash").agg(F.count("*").alias("documents"))
+    per_line = per_line.where(F.col("documents") >= min_documents).alias("l")
+    above = per_line.join(per_host.alias("h"), F.expr("l.host <=> h.host")).where(F.col("documents") > max_host_share * F.col("host_documents"))
+    return saved(above.groupBy(F.col("l.host").alias("at_host")).agg(F.collect_list("hash").alias("common")))
+
+
+def removed_lines(lines: Column, common: Column) -> Column:
+    """Those of a document's lines that are common at its host."""
+    shared = F.array_intersect(F.transform(lines, lambda line: line["hash"]), F.coalesce(common, F.array().cast("array<long>")))
+    return F.filter(lines, lambda line: F.array_contains(shared, line["hash"]))
+
+
 def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", **limits: float) -> DataFrame:
     """``docs`` without the documents that the rules reject and without boilerplate lines.
 
-    All columns stay; only ``text`` changes, by the lines removed from it.
+    All columns stay; only ``text`` changes, by the lines removed from it. A document's verdict
+    follows from its host and text, so verdicts are looked up by both and texts are not shuffled
+    unless very many documents are rejected or changed.
     """
-    report = quality_report(docs, key, text, host, **limits).where("NOT kept OR removed_lines IS NOT NULL")
     digest, at_host, kept, numbers = unused(docs, "digest", "at_host", "kept", "removed_lines")
+    keyed = docs.select(F.struct(F.xxhash64(text), F.length(text)).alias("digest"), F.col(host).alias("host"), F.col(text).alias("text"))
+    report = quality_report(keyed, "digest", "text", "host", **limits).where("NOT kept OR removed_words > 0")
     verdicts = saved(
-        report.groupBy(F.col("digest").alias(digest), F.col(host).alias(at_host))
+        report.groupBy(F.col("digest").alias(digest), F.col("host").alias(at_host))
         .agg(F.first("kept").alias(kept), F.first("removed_lines").alias(numbers))
     )
     lines = F.split(F.col(text), "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(F.col(numbers), i)), "\n")
+    same = F.struct(F.xxhash64(text), F.length(text)).eqNullSafe(F.col(digest)) & docs[host].eqNullSafe(F.col(at_host))
     return (
-        docs.join(verdicts, (F.xxhash64(text) == F.col(digest)) & docs[host].eqNullSafe(F.col(at_host)), "left")
+        docs.join(broadcast_if_small(verdicts), same, "left")
         .where(F.coalesce(F.col(kept), F.lit(True)))
-        .withColumn(text, F.when(F.col(numbers).isNotNull(), left).otherwise(F.col(text)))
+        .withColumn(text, F.when(F.size(numbers) > 0, left).otherwise(F.col(text)))
         .select(*docs.columns)
     )

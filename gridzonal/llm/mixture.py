@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gridzonal.llm.tables import saved, unused
+from gridzonal.llm.tables import broadcast_if_small, saved, unused
 
 BLOCKS = 1024
 MAX_EPOCHS = 3
@@ -58,29 +58,24 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def draw_mixture(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", *,
-    shards: int = 64, seed: int = 7, blocks: int = BLOCKS, max_epochs: int = MAX_EPOCHS,
-) -> DataFrame:
-    """One row per document: ``key``, ``size`` in words, ``source_size``, ``target`` and ``shards``.
+def block_of(key: str, seed: int) -> Column:
+    """The block of its source that a document falls into."""
+    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(BLOCKS)).cast("int")
 
-    Sources weigh 1, 2, 3 and so on in turn by the order of their names, null last, and share the
-    total size. ``shards`` lists the output shard of each time that the document is taken: at most
-    ``max_epochs`` times, or never. All documents of a block are taken together; blocks that would
-    overshoot are passed over for smaller ones, so a source ends near its target.
 
-    The draw depends on keys and texts only, so reruns agree. Repeated rows are drawn together.
-    Texts without words have the size 0 and go with their block. The number of sources is taken
-    as small: their block counts, and nothing else, pass through the driver.
+def deal_blocks(sized: DataFrame, shards: int, seed: int, max_epochs: int) -> DataFrame:
+    """``at_source``, ``at_block``, ``source_size``, ``target`` and ``shards``: each block's draws.
+
+    ``sized`` has the ``source``, ``block`` and ``size`` of every document. The result has ``BLOCKS``
+    rows a source at most. The number of sources is taken as small: their block counts, and
+    nothing else, pass through the driver.
     """
-    plain = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"))
-    sized = saved(plain.withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(blocks)).cast("int")))
     per_block = saved(sized.groupBy("source", "block").agg(F.sum("size").alias("block_size")))
     sums = per_block.groupBy("source").agg(F.sum("block_size").alias("size")).collect()
     sums.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     wanted = targets([r["size"] for r in sums], [i % 3 + 1.0 for i in range(len(sums))], max_epochs)
 
-    spark = docs.sparkSession
+    spark = sized.sparkSession
     rows = [(r["source"], r["size"], float(t)) for r, t in zip(sums, wanted, strict=True)]
     goals = spark.createDataFrame(rows, "source string, source_size long, target double")
     goals = goals.alias("g")
@@ -111,25 +106,48 @@ def draw_mixture(
     turns = F.when(F.col("times") > 0, F.sequence(F.lit(0), F.col("times") - 1)).otherwise(F.array().cast("array<int>"))
     # A draw belongs to the first shard whose quota reaches it.
     shard = F.transform(turns, lambda turn: F.size(F.filter("ends", lambda end: end <= F.col("before") + turn)))
-    dealt = saved(
+    return saved(
         taken.alias("t").join(F.broadcast(ends), F.expr("t.source <=> e.source"))
-        .select("t.source", "block", "source_size", "target", shard.alias("shards"))
-    ).alias("d")
-    placed = sized.alias("s").join(dealt, F.expr("s.block = d.block AND s.source <=> d.source"))
+        .select(F.col("t.source").alias("at_source"), F.col("block").alias("at_block"), "source_size", "target", shard.alias("shards"))
+    )
+
+
+def draw_mixture(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", *,
+    shards: int = 64, seed: int = 7, max_epochs: int = MAX_EPOCHS,
+) -> DataFrame:
+    """One row per document: ``key``, ``size`` in words, ``source_size``, ``target`` and ``shards``.
+
+    Sources weigh 1, 2, 3 and so on in turn by the order of their names, null last, and share the
+    total size. ``shards`` lists the output shard of each time that the document is taken: at most
+    ``max_epochs`` times, or never. All documents of a block are taken together; blocks that would
+    overshoot are passed over for smaller ones, so a source ends near its target.
+
+    The draw depends on keys and texts only, so reruns agree. Repeated rows are drawn together.
+    Texts without words have the size 0 and go with their block.
+    """
+    plain = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(text).alias("size"))
+    sized = saved(plain.withColumn("block", block_of("key", seed)))
+    dealt = broadcast_if_small(deal_blocks(sized, shards, seed, max_epochs))
+    placed = sized.join(dealt, F.expr("block = at_block AND source <=> at_source"))
     return placed.select(F.col("key").alias(key), "size", "source_size", "target", "shards")
 
 
-def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **options: int) -> DataFrame:
-    """``docs`` as the mix takes them, a row for each time, dealt to shards and shuffled in each.
+def mix_documents(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", *,
+    shards: int = 64, seed: int = 7, max_epochs: int = MAX_EPOCHS,
+) -> DataFrame:
+    """``docs`` as ``draw_mixture`` takes them, a row for each time, dealt to shards and shuffled in each.
 
     Shards are ranges of partitions: neighbouring rows of the result come from one shard, in an
     order that does not depend on their source. Repeated rows are each taken as often as one is.
     """
-    mixed, shard, order = unused(docs, "mixed_key", "shard", "order")
-    drawn = draw_mixture(docs, key, text, source, **options).groupBy(key).agg(F.min("shards").alias("shards"))
-    drawn = drawn.select(F.col(key).alias(mixed), F.posexplode("shards").alias(order, shard))
-    return (
-        docs.join(drawn, docs[key].eqNullSafe(drawn[mixed]))
-        .repartitionByRange(F.col(shard), F.xxhash64(mixed, order)).sortWithinPartitions(shard, F.xxhash64(mixed, order))
-        .select(*docs.columns)
+    shard, order, at_source, at_block = unused(docs, "shard", "order", "at_source", "at_block")
+    sized = saved(docs.select(F.col(source).alias("source"), block_of(key, seed).alias("block"), word_count(text).alias("size")))
+    dealt = deal_blocks(sized, shards, seed, max_epochs).select(
+        F.col("at_source").alias(at_source), F.col("at_block").alias(at_block), F.posexplode("shards").alias(order, shard)
     )
+    own = docs[source].eqNullSafe(F.col(at_source)) & (block_of(key, seed) == F.col(at_block))
+    place = F.xxhash64(F.lit(seed), F.col(key), F.col(order))
+    drawn = docs.join(broadcast_if_small(dealt), own).withColumn(at_block, place)
+    return drawn.repartitionByRange(shard, at_block).sortWithinPartitions(shard, at_block).select(*docs.columns)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridzonal.llm.tables import saved
+from gridzonal.llm.tables import broadcast_if_small, saved
 from gridzonal.llm.words import blocks, list_array, mix, segment_sums
 
 # A block of a bucket has about this many members and n-grams at most.
@@ -257,7 +257,9 @@ def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text",
     classes = near_duplicate_classes(docs, key, text, **options).select(F.col(key).alias("key"), "class_id")
     per_key = classes.where("key IS NOT NULL").groupBy("key").agg(F.count("*").alias("rows"), F.min("class_id").alias("class_id"))
     per_key = saved(per_key)
-    gone = per_key.where("class_id != key OR rows > 1")
-    repeated = per_key.where("class_id = key AND rows > 1")
-    single = docs.join(gone, docs[key] == gone["key"], "left_anti")
+    gone = saved(per_key.where("class_id != key OR rows > 1").select("key"))
+    repeated = saved(per_key.where("class_id = key AND rows > 1").select("key"))
+    single = docs.join(broadcast_if_small(gone), docs[key] == gone["key"], "left_anti")
+    if repeated.isEmpty():
+        return single
     return single.unionByName(docs.join(repeated, docs[key] == repeated["key"], "left_semi").dropDuplicates([key]))

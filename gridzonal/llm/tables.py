@@ -5,9 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridzonal.settings import table_path, work_root
 
+# Rows of a few numbers each: at most some 30 MB in each executor.
+BROADCAST_ROWS = 500_000
+
 
 def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a corpus folder."""
@@ -26,6 +30,11 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A saved table, marked for broadcast if it has no more than ``rows`` rows; else Spark shuffles."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def unused(df: DataFrame, *names: str) -> list[str]:
     """For each name, that name or a longer one that no column of ``df`` has."""
     taken = {c.lower() for c in df.columns}
