@@ -82,7 +82,7 @@ def rollup(
         F.min("date").alias("first_date"),
     ]
     if parent is not None:
-        aggs.append(F.min(F.struct(F.col("date"), F.col(parent))).getField(parent).alias(parent))
+        aggs.append(F.min(F.struct(F.col("date"), F.col(parent).isNull().alias("unnamed"), F.col(parent))).getField(parent).alias(parent))
     grouped = area_days.groupBy(*by).agg(*aggs, *extra)
     n_by = len(by)
     key_cols = grouped.columns[:n_by]

@@ -70,7 +70,8 @@ def saved_point_lookup(
         pairs = points_within(todo, features, key)
         rows = todo.join(pairs, ["longitude", "latitude"], "left")
         rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    # Two jobs may have tested and added a point at the same time.
+    return spark.read.parquet(path).distinct()
 
 
 def sized_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:

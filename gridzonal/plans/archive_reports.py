@@ -16,7 +16,7 @@ from gridzonal.operators.accumulated import hourly_amounts
 from gridzonal.operators.selection import filter_bbox, filter_quarter, filter_time_selection
 from gridzonal.plans.context import Archive
 from gridzonal.sources.archive import OBS_COLUMNS, scan_dataset as scan_product
-from gridzonal.sources.sinks import write_runs
+from gridzonal.sources.sinks import write_result
 
 
 def scan_dataset(spark: SparkSession, source_dir: str, dataset: str = "era5_land") -> DataFrame:
@@ -326,17 +326,17 @@ def quarantine_reasons(obs: DataFrame, catalog: DataFrame) -> DataFrame:
 def validate_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split archive rows into clean rows and a quarantine; returns the quarantine with reasons.
 
-    Clean rows are written with normalised product and variable names, partitioned by them;
-    quarantined rows are written with their reason.
+    Both are written in one pass, in folders of their own: clean rows with normalised product and
+    variable names, quarantined rows as they came, with their reason.
     """
     a = Archive(spark, source_dir)
     checked = quarantine_reasons(a.obs, a.table("variable_catalog"))
-    out = a.work("validated")
-    clean = checked.where(F.col("reason").isNull()).drop("reason")
-    clean = clean.withColumn("dataset", norm_text("dataset")).withColumn("variable", norm_text("variable"))
-    write_runs(clean, f"{out}/clean", ["dataset", "variable"])
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select(*OBS_COLUMNS, "reason")
+    clean = F.col("reason").isNull()
+    checked = checked.withColumn("clean", clean)
+    for name in ("dataset", "variable"):
+        checked = checked.withColumn(name, F.when(F.col("clean"), norm_text(name)).otherwise(F.col(name)))
+    written = write_result(checked, a.work("validated"), ["clean", "dataset", "variable"])
+    return written.where("NOT clean").select(*OBS_COLUMNS, "reason")
 
 
 def deaccumulate_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from gridzonal.operators.geometry import (
 from gridzonal.operators.lookup import sized_broadcast
 from gridzonal.operators.tagging import distinct_points
 from gridzonal.plans.context import Archive
+from gridzonal.sources.sinks import write_result
 from gridzonal.plans.weekly import POINT, STATE_HIERARCHY, STATE_REGION
 from gridzonal.sources.archive import select_run
 
@@ -301,45 +302,21 @@ def tag_parent_attribute_areas(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
-EXPORT_SCHEMA = "t2m double, hour int, parent_name string, date date, week int, year int"
-
-
 def export_tagged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tagged city rows written unaggregated as delimited text with a header, ward column removed.
 
     One folder per dataset, variable, year and region; rows inside a folder are ordered by
-    year, then date. Only the folders written are replaced. Returns the rows as written.
+    year, then date. Each call writes a new export. Returns the rows as written.
     """
     a = Archive(spark, source_dir)
     tagged = tag_parent_attribute_areas(spark, source_dir).drop("ward")
     run = tagged.select(
-        F.lit("era5_land").alias("dataset"),
-        F.lit("t2m").alias("variable"),
-        F.col("year").alias("part_year"),
-        "region",
-        "t2m",
-        "hour",
-        "parent_name",
-        "date",
-        "week",
-        "year",
-    )
-    out = a.work("exports", "tagged_rows")
-    ordered = run.repartition("dataset", "variable", "part_year", "region").sortWithinPartitions(
-        "dataset", "variable", "part_year", "region", "year", "date"
-    )
-    (
-        ordered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .partitionBy("dataset", "variable", "part_year", "region")
-        .csv(out)
+        F.lit("era5_land").alias("dataset"), F.lit("t2m").alias("variable"), "region", "t2m", "year", "hour", "parent_name", "date", "week"
     )
-    back = spark.read.option("header", True).schema(
-        EXPORT_SCHEMA + ", dataset string, variable string, part_year int, region string"
-    ).csv(out)
-    return back.where((F.col("dataset") == "era5_land") & (F.col("variable") == "t2m")).select(
-        "region", "t2m", "year", "hour", "parent_name", "date", "week"
+    # A run is spread over several files, each ordered and all rows of one before those of the next.
+    ordered = run.repartitionByRange("region", "year", "date", F.xxhash64(*run.columns)).sortWithinPartitions("region", "year", "date")
+    written = write_result(
+        ordered, a.work("exports", "tagged_rows"), ["dataset", "variable", "year", "region"], "csv",
+        header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
+    return written.select("region", "t2m", "year", "hour", "parent_name", "date", "week")

@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from gridzonal.functions.calendar import time_parts_columns
 from gridzonal.functions.values import round_coord
 
-_UNITS = r"^\s*(hours|days|minutes|seconds)\s+since\s+(\d{4}-\d{2}-\d{2})(?:[ T](\d{1,2}:\d{2}:\d{2}))?"
+_UNITS = r"^\s*(hours|days|minutes|seconds)\s+since\s+(\d{4}-\d{2}-\d{2})(?:[ T](\d{1,2}:\d{2})(?::(\d{2})(?:\.\d+)?)?)?\s*(?:Z|UTC)?\s*$"
 
 
 def axis_time(value: Column, units: Column) -> Column:
     """Instant of a time-axis value: the base instant in ``units`` plus the value in its unit."""
     unit = F.regexp_extract(units, _UNITS, 1)
-    base = F.to_timestamp_ntz(
-        F.concat_ws(" ", F.regexp_extract(units, _UNITS, 2), F.coalesce(F.nullif(F.regexp_extract(units, _UNITS, 3), F.lit("")), F.lit("00:00:00"))),
-        F.lit("yyyy-MM-dd H:mm:ss"),
-    )
+    day, minute, second = (F.nullif(F.regexp_extract(units, _UNITS, group), F.lit("")) for group in (2, 3, 4))
+    clock = F.concat(F.coalesce(minute, F.lit("00:00")), F.lit(":"), F.coalesce(second, F.lit("00")))
+    base = F.to_timestamp_ntz(F.concat(day, F.lit(" "), clock), F.lit("yyyy-MM-dd H:mm:ss"))
     return (
         F.when(unit == "hours", F.timestamp_add("HOUR", value, base))
         .when(unit == "days", F.timestamp_add("DAY", value, base))
@@ -35,10 +34,8 @@ def axis_time(value: Column, units: Column) -> Column:
 
 def well_formed(slices: DataFrame) -> Column:
     """A slice whose packed array holds exactly one value per cell and whose time units are understood."""
-    return (
-        (F.size("packed") == F.size("latitudes") * F.size("longitudes"))
-        & F.col("time_units").rlike(_UNITS)
-    )
+    whole = F.col("packed").isNotNull() & (F.size("packed") == F.size("latitudes") * F.size("longitudes"))
+    return F.coalesce(whole & F.col("time_units").rlike(_UNITS), F.lit(False))
 
 
 def decode_slices(slices: DataFrame) -> DataFrame:
@@ -83,5 +80,5 @@ def decode_slices(slices: DataFrame) -> DataFrame:
 
 def malformed_slices(slices: DataFrame) -> DataFrame:
     """Slices that cannot be decoded, with the reason."""
-    reason = F.when(~F.col("time_units").rlike(_UNITS), F.lit("time_units")).otherwise(F.lit("packed_length"))
+    reason = F.when(~F.coalesce(F.col("time_units").rlike(_UNITS), F.lit(False)), F.lit("time_units")).otherwise(F.lit("packed_length"))
     return slices.where(~well_formed(slices)).select("file_id", "source_file", "time_value", reason.alias("reason"))
