@@ -136,7 +136,7 @@ def any_region_lookup(tagger: AreaTagger, points: DataFrame) -> DataFrame:
     district layers) gives each (subdistrict, district) pair containing the point, with the
     district name as parent; a city hierarchy gives each ward containing the point whose zone
     label is not null, with that label as parent. The hierarchy is the lower-cased region.
-    Columns: region, longitude, latitude, area, parent.
+    Columns: region, longitude, latitude, area, parent, in_city.
     """
     xy = points.select("longitude", "latitude").distinct()
     sub = tagger.matches(xy, None, "subdistricts").select(
@@ -151,10 +151,10 @@ def any_region_lookup(tagger: AreaTagger, points: DataFrame) -> DataFrame:
         .where(F.col("parent_name").isNotNull())
         .select("longitude", "latitude", "hierarchy", F.col("name").alias("area"), F.col("parent_name").alias("parent"))
     )
-    areas = state.unionByName(wards)
+    areas = state.withColumn("in_city", F.lit(False)).unionByName(wards.withColumn("in_city", F.lit(True)))
     region_points = points.select("region", "longitude", "latitude").distinct().withColumn(
         "hierarchy", F.lower("region")
     )
     return region_points.join(areas, ["longitude", "latitude", "hierarchy"]).select(
-        "region", "longitude", "latitude", "area", "parent"
+        "region", "longitude", "latitude", "area", "parent", "in_city"
     )
