@@ -34,12 +34,18 @@ class Archive:
 
     @cached_property
     def tagger(self) -> AreaTagger:
-        """Area tagger of this folder, shared by the jobs of one Spark application."""
+        """Area tagger of this folder, shared by the jobs of one Spark application until the boundaries change."""
+        files = self.boundaries.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        version = sorted(tuple(row) for row in files.distinct().collect())
         key = (self.spark.sparkContext.applicationId, self.source_dir)
-        if key not in _TAGGERS:
-            _TAGGERS[key] = AreaTagger(self.spark, self.boundaries, self.work())
-        return _TAGGERS[key]
+        known, tagger = _TAGGERS.get(key, (None, None))
+        if known != version:
+            if tagger:
+                tagger.features.unpersist()
+            tagger = AreaTagger(self.spark, self.boundaries, self.work())
+            _TAGGERS[key] = version, tagger
+        return tagger
 
 
-# Taggers by (Spark application, archive folder): boundary features are parsed once per application.
-_TAGGERS: dict[tuple[str, str], AreaTagger] = {}
+# Taggers by (Spark application, archive folder), each with the boundary files that it was made from.
+_TAGGERS: dict[tuple[str, str], tuple[list[tuple], AreaTagger]] = {}

@@ -112,6 +112,16 @@ def test_anomalies_compare_with_the_other_years(spark, archive):
     ]
 
 
+def test_changed_boundaries_are_seen(spark, archive):
+    folder = archive([obs("t2m", 1.0)])
+    areas = {r.area for r in area_tables.weekly_area_weighted_means(spark, folder).collect()}
+    renamed = [("geo/ostramar/districts/d.geojson", 0, "d", "North", None, None, "Polygon", box(0, 2)),
+               ("geo/ostramar/subdistricts/s.geojson", 0, "s1", "Coast", "d", None, "Polygon", box(0, 2))]
+    spark.createDataFrame(renamed, BOUNDARIES).write.mode("overwrite").parquet(f"{folder}/boundaries.parquet")
+    assert areas == {"West"}
+    assert {r.area for r in area_tables.weekly_area_weighted_means(spark, folder).collect()} == {"Coast"}
+
+
 def test_area_tables_of_an_empty_archive_are_empty(spark, archive):
     folder = archive([])
     for job in (
