@@ -22,6 +22,8 @@ from gridzonal.llm.words import FOLDED, LETTERS, POWERS, PERIOD, Words, blocks,
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 REPEAT_WORDS = 8
 SHINGLE_WORDS = 5
+# Tasks that share the carriers of one line when common lines are joined by a shuffle.
+SALTS = 8
 
 PROFILE = pa.struct([
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
@@ -118,55 +120,58 @@ def text_profile(text: str) -> Column:
 
 def quality_report(
     docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", *,
-    min_words: int = 20, max_repeat_share: float = 0.3,
-    min_documents: int = 10, max_host_share: float = 0.1, max_removed_share: float = 0.7,
+    min_words: int = 20, max_repeat_share: float = 0.3, min_documents: int = 10, max_removed_share: float = 0.7,
 ) -> DataFrame:
     """One row per document: ``key``, ``host``, the counts of its text and the verdict.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_share`` of them in
     repeated windows. ``removed_lines`` lists the numbers (from 0) of the lines that at least
-    ``min_documents`` different documents and more than ``max_host_share`` of the different
-    documents of the host carry. ``depleted``: without them, fewer than ``min_words`` words or
-    no more than ``1 - max_removed_share`` of the words are left. ``kept``: none of both.
+    ``min_documents`` different documents of the host carry, however large the host is.
+    ``depleted``: without them, fewer than ``min_words`` words or no more than
+    ``1 - max_removed_share`` of the words are left. ``kept``: none of both.
 
     Null and empty texts have no words and fail. A null host is a host like others. Repeated
     rows get a row each.
     """
     plain = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.col(text).alias("text"))
-    rows = saved(plain.select("key", "host", text_profile("text").alias("p")).select("key", "host", "p.*"))
-    common = common_lines(rows, min_documents, max_host_share)
-    found = rows.alias("r").join(common.alias("c"), F.expr("r.host <=> c.at_host"), "left")
-    removed = removed_lines(F.col("lines"), F.col("common"))
-    words = F.aggregate(removed, F.lit(0).cast("long"), lambda total, line: total + line["words"])
+    profiles = plain.select("key", "host", text_profile("text").alias("p")).select("key", "host", "p.*")
+    rows = saved(profiles.withColumn("row", F.monotonically_increasing_id()))
+    lines = rows.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
+    removed = saved(
+        of_lines(lines, common_lines(rows, min_documents)).groupBy("row")
+        .agg(F.sum("words").alias("removed_words"), F.sort_array(F.collect_list("number")).alias("removed_lines"))
+    )
     left = F.col("n_words") - F.col("removed_words")
     return (
-        found.withColumn("removed_words", words)
-        .withColumn("removed_lines", F.transform(removed, lambda line: line["number"]))
+        rows.drop("lines", "sketch").join(broadcast_if_small(removed), "row", "left")
+        .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
+        .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
         .withColumn("depleted", (F.col("removed_words") > 0) & ((left < min_words) | (left <= (1 - max_removed_share) * F.col("n_words"))))
         .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
-        .drop("lines", "sketch", "at_host", "common").withColumnsRenamed({"key": key, "host": host})
+        .drop("row").withColumnsRenamed({"key": key, "host": host})
     )
 
 
-def common_lines(rows: DataFrame, min_documents: int, max_host_share: float) -> DataFrame:
-    """``at_host`` and ``common``: the hashes of the lines that too many documents of a host share.
-
-    A host has few of them: no more than its documents have lines on average, divided by
-    ``max_host_share``.
-    """
+def common_lines(rows: DataFrame, min_documents: int) -> DataFrame:
+    """``host`` and ``hash`` of the lines that at least ``min_documents`` different documents of a host carry."""
     lines = rows.select("host", "sketch", F.explode("lines.hash").alias("hash"))
-    per_host = rows.where("n_words > 0").groupBy("host", "sketch").agg(F.lit(1)).groupBy("host").agg(F.count("*").alias("host_documents"))
     per_line = lines.groupBy("host", "hash", "sketch").agg(F.lit(1)).groupBy("host", "hash").agg(F.count("*").alias("documents"))
-    per_line = per_line.where(F.col("documents") >= min_documents).alias("l")
-    above = per_line.join(per_host.alias("h"), F.expr("l.host <=> h.host")).where(F.col("documents") > max_host_share * F.col("host_documents"))
-    return saved(above.groupBy(F.col("l.host").alias("at_host")).agg(F.collect_list("hash").alias("common")))
+    return saved(per_line.where(F.col("documents") >= min_documents).select("host", "hash"))
 
 
-def removed_lines(lines: Column, common: Column) -> Column:
-    """Those of a document's lines that are common at its host."""
-    shared = F.array_intersect(F.transform(lines, lambda line: line["hash"]), F.coalesce(common, F.array().cast("array<long>")))
-    return F.filter(lines, lambda line: F.array_contains(shared, line["hash"]))
+def of_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose ``host`` and ``hash`` the saved table ``listed`` holds.
+
+    If it is too large for broadcast, the carriers of each line are dealt over ``SALTS`` tasks.
+    """
+    same = F.expr("l.host <=> c.host AND l.hash = c.hash")
+    small = broadcast_if_small(listed)
+    if small is not listed:
+        return lines.alias("l").join(small.alias("c"), same, "left_semi")
+    dealt = listed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).alias("c")
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int")).alias("l")
+    return salted.join(dealt, same & F.expr("l.salt = c.salt"), "left_semi").drop("salt")
 
 
 def apply_quality_rules(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", **limits: float) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gridzonal.llm import mixture, near_duplicates, shard_table
+from gridzonal.llm import line_frequency, mixture, near_duplicates, shard_table
 from gridzonal.llm.language_id import identify_language, language_samples
 from gridzonal.llm.line_frequency import apply_quality_rules, quality_report
 from gridzonal.llm.rule_ensemble import fit_rule_ensemble, statistics
@@ -95,6 +95,16 @@ def test_copies_are_no_boilerplate(spark):
     assert apply_quality_rules(spark.createDataFrame(rows, DOCS)).count() == 50
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_line_is_common_however_large_its_host_is(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(line_frequency, "broadcast_if_small", lambda table: table)
+    footer = "Read more about this and other topics"
+    rows = [(i, f"{text(i, 30)}\n{footer}" if i < 12 else text(i, 30), "a" if i % 2 or i < 12 else None, "k") for i in range(400)]
+    report = {r.doc_id: r for r in quality_report(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(report) == 400 and all(r.kept and r.removed_lines == ([1] if i < 12 else []) for i, r in report.items())
+
+
 def test_rule_ensemble_tells_held_out_labels(spark):
     # Made-up junk: every word of a bad text carries a symbol.
     rows = [(i, text(i, 40) if i % 3 else " ".join(w + "$$$" for w in text(i, 40).split()), "a", "k") for i in range(300)] + ODD
