@@ -4,9 +4,9 @@ Lines are compared by a hash of their words, with letter case, digits and white
 A line that too many different documents of one host carry is boilerplate and is removed; a
 document that has little else is rejected, as is one that fails the rules on its own text.
 
-Copies of a document must not make its own lines look like boilerplate. So documents are told
-apart by the least hash of their five-word shingles: copies have the same one, and so have most
-near copies.
+Copies of a document must not make its own lines look like boilerplate, so near copies count as
+one document. They are found by MinHash bands of their whole texts. Documents that share three
+quarters of their text, such as a long footer, mostly stay different; with nine tenths, they are near copies.
 """
 
 from __future__ import annotations
@@ -16,18 +16,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridzonal.llm.tables import broadcast_if_small, saved, unused
+from gridzonal.llm.near_duplicates import choose_bands, components, signatures
+from gridzonal.llm.tables import BROADCAST_ROWS, broadcast_if_small, saved, unused
 from gridzonal.llm.words import FOLDED, LETTERS, POWERS, PERIOD, Words, blocks, list_array, mix, segment_sums
 
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 REPEAT_WORDS = 8
 SHINGLE_WORDS = 5
+BANDS, BAND_ROWS = choose_bands(0.8, 0.999)
+# Near copies agree in so many bands: 89 % of the pairs with a similarity of 0.8 do, 5 % of those with 0.6.
+SAME_BANDS = 4
 # Tasks that share the carriers of one line when common lines are joined by a shuffle.
 SALTS = 8
 
 PROFILE = pa.struct([
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
-    ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()), ("sketch", pa.int64()),
+    ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()),
     ("lines", pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("number", pa.int32())]))),
 ])
 
@@ -85,16 +89,10 @@ def profile_block(words: Words) -> pa.StructArray:
         ["hash", "words", "number"],
     )
 
-    grams, whole = words.grams(hashes, SHINGLE_WORDS)
-    whole[words.first[:-1][words.counts > 0]] = True
-    sketch = np.zeros(count, dtype=np.uint64)
-    if len(row):
-        full = np.flatnonzero(words.counts)
-        sketch[full] = np.minimum.reduceat(np.where(whole, grams, np.uint64(2**64 - 1)), words.first[:-1][full])
     bounds = pa.array(np.searchsorted(line_row, np.arange(count + 1)), pa.int32())
     return pa.StructArray.from_arrays(
         [pa.array(words.counts, pa.int64()), pa.array(word_chars), pa.array(segment_sums(SYMBOLS[data], words.bounds)),
-         pa.array(n_dup), pa.array(n_repeat), pa.array(sketch.view(np.int64)), pa.ListArray.from_arrays(bounds, lines)],
+         pa.array(n_dup), pa.array(n_repeat), pa.ListArray.from_arrays(bounds, lines)],
         fields=list(PROFILE),
     )
 
@@ -112,7 +110,7 @@ def text_profile(text: str) -> Column:
     words in eight-word windows that the text holds twice or more.
     """
     kind = (
-        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, sketch long, "
+        "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "lines array<struct<hash: long, words: int, number: int>>"
     )
     return F.arrow_udf(profile_column, kind)(text)
@@ -134,7 +132,9 @@ def quality_report(
     rows get a row each.
     """
     plain = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.col(text).alias("text"))
-    profiles = plain.select("key", "host", text_profile("text").alias("p")).select("key", "host", "p.*")
+    signed = signatures(SHINGLE_WORDS, BANDS, BAND_ROWS)("text")
+    profiles = plain.select("key", "host", text_profile("text").alias("p"), signed.alias("s"))
+    profiles = profiles.select("key", "host", "p.*", F.col("s.key_1").alias("words_hash"), "s.bands")
     rows = saved(profiles.withColumn("row", F.monotonically_increasing_id()))
     lines = rows.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
     removed = saved(
@@ -143,7 +143,7 @@ def quality_report(
     )
     left = F.col("n_words") - F.col("removed_words")
     return (
-        rows.drop("lines", "sketch").join(broadcast_if_small(removed), "row", "left")
+        rows.drop("lines", "words_hash", "bands").join(broadcast_if_small(removed), "row", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
@@ -154,12 +154,40 @@ def quality_report(
 
 
 def common_lines(rows: DataFrame, min_documents: int) -> DataFrame:
-    """``host`` and ``hash`` of the lines that at least ``min_documents`` different documents of a host carry."""
-    lines = rows.select("host", "sketch", F.explode("lines.hash").alias("hash"))
-    per_line = lines.groupBy("host", "hash", "sketch").agg(F.lit(1)).groupBy("host", "hash").agg(F.count("*").alias("documents"))
+    """``host`` and ``hash`` of the lines that at least ``min_documents`` different documents of a host carry.
+
+    Texts with other words are at least as many as different documents, so only the carriers of
+    lines that enough such texts hold are searched for near copies.
+    """
+    lines = rows.select("row", "host", "words_hash", F.explode("lines.hash").alias("hash"))
+    per_text = lines.groupBy("host", "hash", "words_hash").agg(F.lit(1))
+    likely = saved(per_text.groupBy("host", "hash").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents).drop("texts"))
+    carried = saved(of_lines(lines, likely).groupBy("host", "hash", "words_hash").agg(F.lit(1)).select("host", "hash", "words_hash"))
+    texts = rows.select("words_hash", "bands").dropDuplicates(["words_hash"])
+    copies = near_copies(saved(texts.join(carried.select("words_hash").distinct(), "words_hash", "left_semi")))
+    document = F.coalesce("root", "words_hash").alias("document")
+    found = carried.join(broadcast_if_small(copies), F.col("words_hash") == F.col("node"), "left").select("host", "hash", document)
+    per_line = found.distinct().groupBy("host", "hash").agg(F.count("*").alias("documents"))
     return saved(per_line.where(F.col("documents") >= min_documents).select("host", "hash"))
 
 
+def near_copies(texts: DataFrame) -> DataFrame:
+    """``node`` and ``root``: texts that are near copies of others, and one text for all of their group.
+
+    In each band, texts are compared with one of those that agree in it, not with each other, so
+    the work grows with the number of texts, however many of them are alike.
+    """
+    banded = texts.select("words_hash", F.posexplode("bands").alias("band", "band_hash"))
+    least = banded.groupBy("band", "band_hash").agg(F.min("words_hash").alias("least"), F.count("*").alias("texts"))
+    least = saved(least.where("texts > 1").drop("texts"))
+    pairs = saved(banded.join(broadcast_if_small(least), ["band", "band_hash"]).where("words_hash != least").select("words_hash", "least").distinct())
+    others = saved(texts.join(pairs.select("least").distinct(), F.col("words_hash") == F.col("least"), "left_semi"))
+    others = others.select(F.col("words_hash").alias("least"), F.col("bands").alias("other"))
+    both = pairs.join(texts, "words_hash").join(broadcast_if_small(others, BROADCAST_ROWS // 5), "least")
+    agreeing = F.size(F.filter(F.zip_with("bands", "other", lambda a, b: a == b), lambda same: same))
+    return saved(components(both.where(agreeing >= SAME_BANDS).select(F.col("words_hash").alias("u"), F.col("least").alias("v"))))
+
+
 def of_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows of ``lines`` whose ``host`` and ``hash`` the saved table ``listed`` holds.
 

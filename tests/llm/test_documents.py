@@ -98,13 +98,27 @@ def test_copies_are_no_boilerplate(spark):
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_a_line_is_common_however_large_its_host_is(spark, monkeypatch, broadcast):
     if not broadcast:
-        monkeypatch.setattr(line_frequency, "broadcast_if_small", lambda table: table)
+        monkeypatch.setattr(line_frequency, "broadcast_if_small", lambda table, *_: table)
     footer = "Read more about this and other topics"
     rows = [(i, f"{text(i, 30)}\n{footer}" if i < 12 else text(i, 30), "a" if i % 2 or i < 12 else None, "k") for i in range(400)]
     report = {r.doc_id: r for r in quality_report(spark.createDataFrame(rows, DOCS)).collect()}
     assert len(report) == 400 and all(r.kept and r.removed_lines == ([1] if i < 12 else []) for i, r in report.items())
 
 
+def test_pages_that_are_mostly_footer_are_depleted_and_near_copies_are_not(spark):
+    footer = "\n".join(text(900 + i, 10) for i in range(10))
+    article = "\n".join(text(950 + i, 15) for i in range(10))
+    pages = [(i, f"{text(i, 30)}\n{footer}", "a", "k") for i in range(20)]
+    copies = []
+    for i in range(300):
+        words = article.split(" ")
+        words[i % len(words)] = f"new{i}"
+        copies.append((1000 + i, " ".join(words), "a", "k"))
+    report = {r.doc_id: r for r in quality_report(spark.createDataFrame(pages + copies, DOCS)).collect()}
+    assert all(report[i].depleted and report[i].removed_lines == list(range(1, 11)) for i in range(20))
+    assert all(report[1000 + i].kept and not report[1000 + i].removed_lines for i in range(300))
+
+
 def test_rule_ensemble_tells_held_out_labels(spark):
     # Made-up junk: every word of a bad text carries a symbol.
     rows = [(i, text(i, 40) if i % 3 else " ".join(w + "$$$" for w in text(i, 40).split()), "a", "k") for i in range(300)] + ODD
