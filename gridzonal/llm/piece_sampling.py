@@ -26,10 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridzonal.llm.words import LETTERS, POWERS, mix, segment_sums, span_hashes
+from gridzonal.llm.words import LETTERS, PERIOD, POWERS, mix, segment_sums, span_hashes
 
 BLOCK_BYTES = 3 << 19
-# A longer unit is cut after so many bytes, at the next character.
+# A longer unit is also cut where no piece of the vocabulary stands across a place; what is left is solved whole.
 UNIT_BYTES = 32
 TABLE_BITS = 21
 # Branches with a smaller log-probability are not followed: that one of them is among the best is less likely than a bit error.
@@ -220,21 +220,26 @@ def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces:
         piece[place], to[place] = ids, at + size
         free[at] += 1
 
-    # From the end back: the probability of all ways from a node to the end of its unit.
+    # From the end back: the probability of all ways from a node to the end of its unit. Those of a
+    # long unit are too small for a float, so their logarithms are summed.
     node = np.repeat(np.arange(count, dtype=np.int32), edges)
-    left = (stop - np.arange(count)).astype(np.int16)[node]
+    left = (stop - np.arange(count)).astype(np.int16 if length.max() < 1 << 15 else np.int64)[node]
     by_left = np.argsort(left, kind="stable")
     bounds = np.searchsorted(left[by_left], np.arange(1, length.max() + 2))
     onwards, weight = np.zeros(count), pieces.probabilities[piece]
+    logs = length.max() > UNIT_BYTES
+    if logs:
+        weight = np.log(weight)
+    join, total_of, none = (np.add, np.logaddexp, 0.0) if logs else (np.multiply, np.add, 1.0)
     ends = to == stop[node]
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
         held = by_left[low:high]
         if len(held):
-            weight[held] *= np.where(ends[held], 1.0, onwards[np.minimum(to[held], count - 1)])
+            weight[held] = join(weight[held], np.where(ends[held], none, onwards[np.minimum(to[held], count - 1)]))
             own = node[held]
             heads = np.flatnonzero(np.diff(own, prepend=-1))
-            onwards[own[heads]] = np.add.reduceat(weight[held], heads)
-    share = weight / np.maximum(onwards[node], 1e-300)
+            onwards[own[heads]] = total_of.reduceat(weight[held], heads)
+    share = np.minimum(np.exp(weight - onwards[node]), 1) if logs else weight / np.maximum(onwards[node], 1e-300)
     share[edges[node] == 1] = 1
     total = np.concatenate([[0], np.cumsum(share)])
     reach = total[1:] - total[first[:-1]][node]
@@ -242,18 +247,24 @@ def build_lattice(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces:
     return Lattice(begin, first, piece, share, reach, np.where(ends, -1, to))
 
 
-def unit_starts(data: np.ndarray, bounds: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-    """Where units begin: at a text, between bytes that are no neighbours in any piece, and every ``UNIT_BYTES``."""
+def unit_starts(data: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Where units begin: at a text, and only where no piece stands across the place."""
     starts = np.zeros(len(data), dtype=bool)
-    starts[1:] = ~neighbours[data[:-1], data[1:]]
+    starts[1:] = ~pieces.neighbours[data[:-1], data[1:]]
     starts[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     begin = np.flatnonzero(starts)
     length = np.diff(np.append(begin, len(data)))
-    for at, size in zip(begin[length > UNIT_BYTES].tolist(), length[length > UNIT_BYTES].tolist(), strict=True):
-        cuts = np.arange(at + UNIT_BYTES, at + size, UNIT_BYTES)
-        for _ in range(3):
-            cuts = cuts + ((data[np.minimum(cuts, at + size - 1)] & 0xC0) == 0x80)
-        starts[cuts[cuts < at + size]] = True
+    begin, length = begin[length > UNIT_BYTES], length[length > UNIT_BYTES]
+    if len(begin):
+        first = np.cumsum(length) - length
+        places = np.repeat(begin - first, length) + np.arange(length.sum())
+        held = data[places]
+        across = np.zeros(len(held) + 1, dtype=np.int64)
+        for at, _, size in piece_edges(held, np.repeat(first + length, length), pieces):
+            if size > 1:
+                across[at + 1] += 1
+                across[at + size] -= 1
+        starts[places[(np.cumsum(across[:-1]) == 0) & ((held & 0xC0) != 0x80)]] = True
     return np.flatnonzero(starts)
 
 
@@ -360,15 +371,18 @@ class Search:
 def encode_block(data: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, pieces: Pieces, k: int) -> pa.Array:
     """The sampled segmentations of each text of a block."""
     count = len(bounds) - 1
-    start = unit_starts(data, bounds, pieces.neighbours)
+    start = unit_starts(data, bounds, pieces)
     if not len(start):
         return list_array_of([], np.zeros(count + 1, dtype=np.int64))
     end = np.append(start[1:], len(data))
-    _, example, unit = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+    hashes = span_hashes(data, start, end)
+    # Hashes repeat their weights after PERIOD bytes, so units longer than that are not shared.
+    hashes = np.where(end - start > PERIOD, mix(hashes + start.astype(np.uint64)), hashes)
+    _, example, unit = np.unique(hashes, return_index=True, return_inverse=True)
     lattice = build_lattice(data, start[example], end[example], pieces)
     first = np.searchsorted(start, bounds)
     row = np.repeat(np.arange(count), np.diff(first))
-    place = (np.arange(len(start)) - first[row]).astype(np.uint64) * np.uint64(64)
+    place = (start - bounds[row]).astype(np.uint64)
     keys = [mix(seeds + np.uint64(sample)) for sample in range(k)]
     edges, taken = walk(lattice, unit, keys[0][row] + place)
     mark = np.concatenate([[0], np.cumsum(taken)])

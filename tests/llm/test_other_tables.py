@@ -116,3 +116,21 @@ def test_samples_follow_the_distribution_without_replacement(pieces):
     for (a, b), seen in pairs.items():
         expected = count * chances[a] * chances[b] / (1 - chances[a])
         assert abs(seen - expected) < 5 * math.sqrt(expected) + 5
+
+
+@pytest.mark.parametrize("text", [b" " + b"ab" * 25, b" " + b"aab" * 3000, b" " + b"ab" * 20 + b"ccc" + b"ba" * 20])
+def test_long_runs_are_sampled_from_all_their_segmentations(text):
+    texts = [bytes([byte]) for byte in range(256)] + [b"a", b"b", b"ab", b"ba", b"aba", b" a", b"cc"]
+    chances = np.array([1e-6] * 256 + [0.2, 0.1, 0.2, 0.2, 0.1, 0.1, 0.1])
+    pieces = piece_sampling.Pieces(texts, list(range(256)), chances)
+    known = {piece: math.log(chances[i]) for i, piece in enumerate(texts)}
+    total = [0.0]
+    for end in range(1, len(text) + 1):
+        ways = [total[end - size] + known[text[end - size : end]] for size in range(1, min(3, end) + 1) if text[end - size : end] in known]
+        total.append(float(np.logaddexp.reduce(ways)))
+    data, bounds = np.frombuffer(text * 2, dtype=np.uint8), np.arange(3) * len(text)
+    for row in piece_sampling.encode_block(data, bounds, np.arange(2, dtype=np.uint64), pieces, 2).to_pylist():
+        assert len({tuple(s["ids"]) for s in row}) == 2
+        for s in row:
+            assert b"".join(texts[i] for i in s["ids"]) == text
+            assert s["log_prob"] == pytest.approx(sum(known[texts[i]] for i in s["ids"]) - total[-1], abs=1e-6)
