@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables of a corpus folder.
 
-Each query takes the session and the folder that holds ``documents``, ``labels``, ``embeddings`` and
-``pages`` as Parquet tables.
+Each query takes the session and the folder that holds ``documents``, ``labels``, ``embeddings``, ``pages``
+and ``benchmark`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridzonal.llm.byte_pairs import encode_texts, encoding_digests, read_ranks
 from gridzonal.llm.host_trust import judge_urls
 from gridzonal.llm.language_id import identify_language, language_samples
+from gridzonal.llm.lexical_search import rank_texts
 from gridzonal.llm.line_frequency import quality_report
 from gridzonal.llm.mixture import draw_mixture
 from gridzonal.llm.near_duplicates import near_duplicate_classes
@@ -28,6 +30,7 @@ URL_RULES = (
     ("block", "net", "/es/"), ("block", "net", "/fr/"),
 )
 PIECE_MODEL = "piece_bpe_32k.model"
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def fold(key: str, folds: int) -> Column:
@@ -96,3 +99,14 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether to crawl each page, by url rules and by trust between hosts."""
     return judge_urls(corpus_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def document_token_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes that they decode to."""
+    vocabulary = read_ranks(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
+    return encoding_digests(encode_texts(corpus_table(spark, source_dir, "documents"), vocabulary), vocabulary)
+
+
+def benchmark_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty documents that fit each benchmark item best by their words."""
+    return rank_texts(corpus_table(spark, source_dir, "documents"), corpus_table(spark, source_dir, "benchmark"))

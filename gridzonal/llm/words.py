@@ -79,9 +79,9 @@ class Words:
     end: np.ndarray
 
     @classmethod
-    def of(cls, data: np.ndarray, bounds: np.ndarray) -> Words:
+    def of(cls, data: np.ndarray, bounds: np.ndarray, gaps: np.ndarray = SPACES) -> Words:
         full = np.zeros(len(data) + 2, dtype=bool)
-        np.logical_not(SPACES[data], out=full[1:-1])
+        np.logical_not(gaps[data], out=full[1:-1])
         starts = full[1:-1] & ~full[:-2]
         ends = full[1:-1] & ~full[2:]
         inner = bounds[1:-1]
@@ -123,8 +123,8 @@ class Words:
         return grams[whole], self.row[whole]
 
 
-def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Words]:
-    """The words of a text column, block by block in order; null texts have none.
+def blocks(column: pa.Array, size: int = BLOCK_BYTES, gaps: np.ndarray = SPACES) -> Iterator[Words]:
+    """The words of a text column, block by block in order; null texts have none. ``gaps`` marks the bytes between words.
 
     A block ends with the text that fills it, so memory grows with the longest text only.
     """
@@ -135,7 +135,7 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Words]:
     at = 0
     while at < len(column):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
-        yield Words.of(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
+        yield Words.of(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], gaps)
         at = to
 
 
