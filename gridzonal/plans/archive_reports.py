@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridzonal.catalog import FOUR_TIMES_DAILY_HOURS, GRID_SPACING
+from gridzonal.catalog import ACCUMULATED, FOUR_TIMES_DAILY_HOURS, GRID_SPACING
 from gridzonal.functions.calendar import iso_week, iso_year, time_parts_columns
 from gridzonal.functions.months import expand_month_spec_col
 from gridzonal.functions.names import norm_text
 from gridzonal.functions.provenance import provenance_columns
 from gridzonal.functions.values import clean_value, round_coord
 from gridzonal.operators.aggregate import replicate
-from gridzonal.operators.accumulated import hourly_amounts
+from gridzonal.operators.accumulated import from_running_totals, hourly_amounts
+from gridzonal.operators.merge import normalised_deliveries, reduce_deliveries
 from gridzonal.operators.selection import filter_bbox, filter_quarter, filter_time_selection
 from gridzonal.plans.context import Archive
 from gridzonal.sources.archive import OBS_COLUMNS, scan_dataset as scan_product
-from gridzonal.sources.sinks import write_result
+from gridzonal.sources.sinks import clustered, write_result
 
 
 def scan_dataset(spark: SparkSession, source_dir: str, dataset: str = "era5_land") -> DataFrame:
@@ -335,7 +336,8 @@ def validate_observations(spark: SparkSession, source_dir: str) -> DataFrame:
     checked = checked.withColumn("clean", clean)
     for name in ("dataset", "variable"):
         checked = checked.withColumn(name, F.when(F.col("clean"), norm_text(name)).otherwise(F.col(name)))
-    written = write_result(checked, a.work("validated"), ["clean", "dataset", "variable"])
+    folders = ["clean", "dataset", "variable"]
+    written = write_result(clustered(checked, folders), a.work("validated"), folders)
     return written.where("NOT clean").select(*OBS_COLUMNS, "reason")
 
 
@@ -344,3 +346,28 @@ def deaccumulate_running_totals(spark: SparkSession, source_dir: str) -> DataFra
     return hourly_amounts(Archive(spark, source_dir).obs).select(
         "variable", "longitude", "latitude", "time", "total", "amount"
     )
+
+
+def product_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the land product departs from the coarse product at each coarse grid point and variable.
+
+    Land values are averaged over the points nearest to a coarse point, after running totals are
+    turned into hourly amounts. ``n_times`` counts the times that both products have a value for.
+    """
+    keys = ["variable", "longitude", "latitude", "time"]
+    archive = reduce_deliveries(normalised_deliveries(Archive(spark, source_dir).obs))
+    fine = archive.where(F.col("dataset") == "era5_land").select(*keys, F.col("value").alias("total"))
+    accumulated = F.col("variable").isin(*ACCUMULATED)
+    amounts = from_running_totals(fine.where(accumulated)).select(*keys, F.col("amount").alias("value"))
+    fine = fine.where(~accumulated).withColumnRenamed("total", "value").unionByName(amounts)
+
+    def nearest(name: str) -> Column:
+        step = GRID_SPACING["era5"]
+        return (F.floor(F.col(name) / step + 0.5) * step).alias(name)
+
+    land = fine.groupBy("variable", nearest("longitude"), nearest("latitude"), "time").agg(F.avg("value").alias("land"))
+    both = archive.where((F.col("dataset") == "era5") & F.col("value").isNotNull()).join(land.where("land IS NOT NULL"), keys)
+    difference = F.col("land") - F.col("value")
+    return both.groupBy(*keys[:3]).agg(
+        F.count("*").alias("n_times"), F.avg(difference).alias("mean_difference"), F.sqrt(F.avg(difference * difference)).alias("rms_difference")
+    )

@@ -13,13 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gridzonal.catalog import GRID_SPACING
 from gridzonal.functions.calendar import iso_week, iso_year
 from gridzonal.functions.names import norm_text
 from gridzonal.functions.values import clean_value, round_coord
+from gridzonal.operators.aggregate import rollup
 from gridzonal.operators.dedup import latest_per_point_time
 from gridzonal.operators.lookup import sized_broadcast
+from gridzonal.operators.overlap import cell_overlaps
 from gridzonal.operators.tagging import any_region_lookup
 from gridzonal.plans.context import Archive
+from gridzonal.plans.weekly import STATE_REGION
 
 PLACE = ["region", "longitude", "latitude"]
 MEANS = ("t2m", "d2m")
@@ -140,3 +144,70 @@ def weekly_temperature_anomalies(spark: SparkSession, source_dir: str) -> DataFr
         means.withColumn("n_years", others).withColumn("all_years", F.sum("t2m").over(same_week)).withColumn("normal", normal)
         .select("dataset", "region", "area", "iso_year", "week", "t2m", "normal", "n_years", (F.col("t2m") - F.col("normal")).alias("anomaly"))
     )
+
+
+def weekly_ward_means_by_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly mean temperature of every city ward, also of those too small to hold a grid point.
+
+    Each value counts by the area that its 0.1 degree cell shares with the ward. Weeks are numbered
+    within the calendar year; ``date`` is the earliest with a row, and the mean is null without usable values.
+    """
+    a = Archive(spark, source_dir)
+    rows = observations(a, ("grid_obs",), "era5_land", ("t2m",)).where(F.col("region") != STATE_REGION)
+    days = clean_rows(rows).groupBy(*PLACE, F.to_date("time").alias("date")).agg(
+        F.sum("value").alias("s"), F.count("value").alias("c"), F.count("*").alias("n")
+    )
+    wards = a.tagger.features.where("name IS NOT NULL AND parent_name IS NOT NULL")
+    places = rows.select(*PLACE).distinct().cache()
+    cities = places.select(F.lower("region").alias("hierarchy")).distinct()
+    wards = wards.join(sized_broadcast(cities), "hierarchy", "left_semi")
+    shares = cell_overlaps(places.select("longitude", "latitude").distinct(), wards, GRID_SPACING["era5_land"])
+    named = shares.join(wards.select("fkey", "hierarchy", F.col("name").alias("ward")), "fkey")
+    lookup = places.withColumn("hierarchy", F.lower("region")).join(named, ["hierarchy", "longitude", "latitude"])
+    lookup = lookup.groupBy(*PLACE, "ward").agg(F.sum("weight").alias("weight"))
+    ward_days = days.join(sized_broadcast(lookup), PLACE).groupBy("region", "ward", "date").agg(
+        F.sum(F.col("weight") * F.col("s")).alias("s"), F.sum(F.when(F.col("c") > 0, F.col("weight") * F.col("c"))).alias("c"), F.sum("n").alias("n")
+    )
+    by = [F.col("region"), F.col("ward"), F.year("date").alias("own_year"), iso_week("date").alias("week")]
+    return rollup(ward_days, by, "mean", "t2m").select("region", "ward", "year", "week", "t2m", "date")
+
+
+def vapour_pressure(kelvin: Column) -> Column:
+    """Saturation vapour pressure over water by the Magnus formula, up to a constant factor."""
+    return F.exp(17.625 * (kelvin - 273.15) / (kelvin - 30.11))
+
+
+def weekly_relative_humidity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly mean relative humidity per area in percent, from each point's hourly temperature and dew point.
+
+    Neither product offers it. Only hours with both values count; ``n_values`` is their number over the area's points.
+    """
+    a = Archive(spark, source_dir)
+    rows = observations(a, ("grid_obs",), variables=MEANS)
+    hours = clean_rows(rows).groupBy("dataset", *PLACE, "time").agg(*[F.max(of_variable(v, "value")).alias(v) for v in MEANS])
+    humidity = 100 * vapour_pressure(F.col("d2m")) / vapour_pressure(F.col("t2m"))
+    weeks = hours.where("t2m IS NOT NULL AND d2m IS NOT NULL").groupBy(
+        "dataset", *PLACE, iso_year("time").alias("iso_year"), iso_week("time").alias("week")
+    ).agg(F.sum(humidity).alias("total"), F.count("*").alias("count"))
+    n_values = F.sum(F.col("count") * F.col("times"))
+    return weeks.join(area_points(a, rows), PLACE).groupBy("dataset", "region", "area", "iso_year", "week").agg(
+        (F.sum(F.col("total") * F.col("times")) / n_values).alias("humidity"), n_values.alias("n_values")
+    )
+
+
+def heat_spells_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each area's runs of consecutive days among the hottest tenth that the area has seen.
+
+    A day is hot if fewer than a tenth of the area's days were hotter. Days without a highest
+    temperature end a spell; the end of a month or year does not.
+    """
+    days = daily_extremes_per_area(spark, source_dir).where("tmax IS NOT NULL")
+    area = Window.partitionBy("region", "area")
+    hotter = F.rank().over(area.orderBy(F.desc("tmax"))) - 1
+    hot = days.select("region", "area", "date", "tmax", (10 * hotter < F.count("*").over(area)).alias("hot")).where("hot")
+    # Consecutive dates are as far from their place in the list as the first of them.
+    start = F.date_sub("date", F.row_number().over(area.orderBy("date")))
+    return hot.withColumn("spell", start).groupBy("region", "area", "spell").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("n_days"), F.max("tmax").alias("peak"),
+        F.min_by("date", F.struct(-F.col("tmax"), "date")).alias("peak_date"),
+    ).drop("spell")

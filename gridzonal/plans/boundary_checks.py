@@ -127,7 +127,7 @@ def load_boundary_layers(spark: SparkSession, source_dir: str) -> DataFrame:
         "hierarchy", "layer", "file_path", "feature_index", "region_id", "reason"
     )
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/polygons").select(*cols)
+    return spark.read.schema(good.schema).parquet(f"{out}/polygons").select(*cols)
 
 
 def namesake_areas(spark: SparkSession, source_dir: str) -> DataFrame:

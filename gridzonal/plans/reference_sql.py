@@ -290,7 +290,7 @@ WEEKLY_AREA_TOTALS_PHYSICAL_SQL = _area_depth("districts", "district")
 # Weekly area-average precipitation depth per subdistrict, 2022.
 WEEKLY_SUBDISTRICT_AREA_DEPTH_SQL = _area_depth("subdistricts", "subdistrict")
 
-# City rows of 2023 (one row per point and time, latest delivery, ties to the larger value) with
+# City rows of 2023 (one row per point and time, or per region, point and time; latest delivery, ties to the larger value) with
 # each ward of the row's city containing the point; wards without a zone label dropped.
 CITY_TAGGED_CTES = """
 city_rows AS (
@@ -298,7 +298,7 @@ city_rows AS (
   FROM grid_obs
   WHERE region <> 'Ostramar' AND lower(trim(dataset)) = 'era5_land' AND lower(trim(variable)) = '{variable}'
     AND time >= TIMESTAMP '2023-01-01' AND time < TIMESTAMP '2024-01-01'
-  QUALIFY row_number() OVER (PARTITION BY round(longitude, 4), round(latitude, 4), time
+  QUALIFY row_number() OVER (PARTITION BY {region}round(longitude, 4), round(latitude, 4), time
                              ORDER BY ingested_at DESC, value DESC NULLS LAST, region DESC) = 1
 ),
 city_tagged AS (
@@ -311,8 +311,8 @@ city_tagged AS (
 """
 
 
-def _city(variable: str, select: str) -> str:
-    return "WITH " + WITHIN_CTES + CITY_TAGGED_CTES.format(variable=variable) + select
+def _city(variable: str, select: str, per_region: bool = False) -> str:
+    return "WITH " + WITHIN_CTES + CITY_TAGGED_CTES.format(variable=variable, region="region, " if per_region else "") + select
 
 
 # Weekly mean temperature per city ward with zone label, row count and earliest date.
@@ -320,7 +320,7 @@ WEEKLY_WARD_STATS_SQL = _city("t2m", """
 SELECT region, ward, CAST(weekofyear(date) AS INTEGER) AS week, avg(v) AS t2m, count(*) AS n_rows,
        arg_min(parent_name, (date, parent_name)) AS parent_name, min(date) AS date
 FROM city_tagged GROUP BY region, ward, weekofyear(date)
-""")
+""", per_region=True)
 
 # Weekly precipitation sum per city ward, reported with the zone label only.
 WEEKLY_SUM_PARENT_LABEL_SQL = _city("tp", """

@@ -29,7 +29,7 @@ from gridzonal.operators.selection import filter_bbox, filter_time_selection, fi
 from gridzonal.operators.tagging import any_region_lookup, distinct_points
 from gridzonal.plans.context import Archive
 from gridzonal.sources.archive import select_run
-from gridzonal.sources.sinks import write_partitioned_report
+from gridzonal.sources.sinks import publish_runs
 
 STATE_REGION = "Ostramar"
 STATE_HIERARCHY = "ostramar"
@@ -78,15 +78,17 @@ def weekly_two_layer(a: Archive, dataset: str, variable: str, year: int, how: st
 def weekly_area_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship report: weekly mean 2 m temperature per subdistrict of the state region in 2022.
 
-    The result is written as a report with one folder per dataset, variable, year and region
-    (only those folders are replaced) and returned ordered by subdistrict, then week.
+    The report is kept in folders by dataset, variable, year and region, each run in the place of its
+    earlier one, and ordered by subdistrict, then week, as it is returned.
     """
     a = Archive(spark, source_dir)
-    weekly = weekly_two_layer(a, "era5", "t2m", 2022, "mean")
-    out = a.work("reports", "weekly_area_statistics")
-    run = {"dataset": "era5", "variable": "t2m", "part_year": 2022, "region": STATE_REGION}
-    written = write_partitioned_report(weekly, out, run)
-    return written.orderBy("subdistrict", "week")
+    weekly = weekly_two_layer(a, "era5", "t2m", 2022, "mean").withColumns(
+        {"dataset": F.lit("era5"), "variable": F.lit("t2m"), "region": F.lit(STATE_REGION)}
+    )
+    run = spark.createDataFrame([("era5", "t2m", 2022, STATE_REGION)], "dataset string, variable string, year int, region string")
+    report = publish_runs(weekly, a.work("reports", "weekly_area_statistics"), run.columns, ["subdistrict", "week"], run)
+    own = report.join(F.broadcast(run), run.columns, "left_semi")
+    return own.select("subdistrict", "week", "t2m", "year", "district", "date").orderBy("subdistrict", "week")
 
 
 def weekly_sum_two_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,15 +177,19 @@ def week_number_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def city_area_days(
-    a: Archive, dataset: str, variable: str, year: int, state_region: str = STATE_REGION
+    a: Archive, dataset: str, variable: str, year: int, state_region: str = STATE_REGION, per_region: bool = False
 ) -> DataFrame:
     """Area-day partials of city runs per region, ward, zone label and date.
 
     Rows of every region except the state region; one row per point and time (the winner's
-    region decides the city); wards whose zone label is null are dropped.
+    region decides the city), or with ``per_region`` one per region, point and time, so that cities
+    that share grid points each keep theirs. Wards whose zone label is null are dropped.
     """
     obs = filter_year(select_run(a.obs, dataset, variable, exclude_region=state_region), year)
-    rows = latest_per_point_time(with_point(obs), payload=["region"])
+    if per_region:
+        rows = latest_per_point_time(with_point(obs), keys=("region", *POINT, "time"))
+    else:
+        rows = latest_per_point_time(with_point(obs), payload=["region"])
     points = with_point(obs).select("region", *POINT).distinct()
     lookup = a.tagger.wards(points).where(F.col("parent_name").isNotNull())
     lookup = lookup.select("region", *POINT, "ward", "parent_name")
@@ -191,8 +197,8 @@ def city_area_days(
     return area_day_partials(days, lookup, ["region", *POINT], ["region", "ward", "parent_name"])
 
 
-def _ward_weekly(a: Archive, variable: str, how: str) -> DataFrame:
-    days = city_area_days(a, "era5_land", variable, 2023)
+def _ward_weekly(a: Archive, variable: str, how: str, per_region: bool = False) -> DataFrame:
+    days = city_area_days(a, "era5_land", variable, 2023, per_region=per_region)
     return rollup(
         days,
         [F.col("region"), F.col("ward"), iso_week("date").alias("week")],
@@ -203,8 +209,11 @@ def _ward_weekly(a: Archive, variable: str, how: str) -> DataFrame:
 
 
 def weekly_ward_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Weekly mean temperature per city ward in 2023, with zone label, row count and earliest date."""
-    w = _ward_weekly(Archive(spark, source_dir), "t2m", "mean")
+    """Weekly mean temperature per city ward in 2023, with zone label, row count and earliest date.
+
+    Cities may share grid points; each counts its own rows there.
+    """
+    w = _ward_weekly(Archive(spark, source_dir), "t2m", "mean", per_region=True)
     return w.select("region", "ward", "week", "t2m", "n_rows", "parent_name", "date")
 
 

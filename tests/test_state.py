@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridzonal.operators.aggregate import rollup
 from gridzonal.plans import archive_jobs
 from gridzonal.sources.grid_files import axis_time, decode_slices, malformed_slices
-from gridzonal.sources.sinks import write_partitioned_report
 
 OBS = "dataset string, variable string, longitude double, latitude double, time timestamp_ntz, value double, file_id long, source_file string, ingested_at timestamp_ntz"
 NOON = dt.datetime(2024, 1, 1, 12)
@@ -45,13 +44,6 @@ def test_merge_survives_a_stop_and_takes_late_rows(spark, tmp_path, monkeypatch)
     assert merge(rows) == {70.0: (9.0, 2), 71.0: (4.0, 1)}
 
 
-def test_reports_hold_only_their_own_run(spark, tmp_path):
-    full, run = spark.createDataFrame([(1, "a")], "week int, area string"), {"dataset": "era5", "year": 2023}
-    assert write_partitioned_report(full, str(tmp_path), run).count() == 1
-    empty = write_partitioned_report(full.where("week > 5"), str(tmp_path), run)
-    assert empty.count() == 0 and empty.schema == full.schema
-
-
 def test_axis_units_with_and_without_seconds(spark):
     units = ["hours since 1900-01-01 06:00", "hours since 1900-01-01 06:00:00.0", "days since 1900-01-01", "hours since 1900-01-01 6 o'clock"]
     times = spark.createDataFrame([(u,) for u in units], "u string").select(axis_time(F.lit(1), F.col("u"))).collect()
