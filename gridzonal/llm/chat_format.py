@@ -1,7 +1,7 @@
 """Chat formatting: conversations rendered by a template, with the spans to learn from marked.
 
 Templates use a small, closed language: ``{{ value }}``, ``{% for message in messages %}``,
-``{% if %}``, ``{% elif %}``, ``{% else %}`` and ``{% generation %}``, each with its end tag. Values
+``{% if %}``, ``{% elif %}``, ``{% else %}`` and ``{% generation %}``, each with its end tag; messages are gone through once. Values
 are strings, numbers, fields of a message, ``loop.first``, ``loop.last`` and ``loop.index``, joined by
 ``~``, compared by ``==``, ``!=`` and ``in``, combined by ``and``, ``or`` and ``not``, and passed through
 filters by ``|``. A template can't call anything or reach any attribute of a Python object.
@@ -189,7 +189,7 @@ def parse(template: str) -> list[tuple]:
     """The tree of a template: text, value, for, if and generation nodes."""
     parts = re.split(r"(\{%.*?%\}|\{\{.*?\}\})", template, flags=re.S)
     root: list[tuple] = []
-    held, open_ = root, []
+    held, open_, looped = root, [], False
     for part in filter(None, parts):
         if part.startswith("{{"):
             tree = Values(part[2:-2]).whole()
@@ -199,6 +199,9 @@ def parse(template: str) -> list[tuple]:
         else:
             word, _, rest = part[2:-2].strip().partition(" ")
             if word == "for" and (m := re.fullmatch(r"\s*([a-z]\w*)\s+in\s+messages\s*", rest)):
+                if looped:
+                    raise ValueError("messages come as a stream, so a template can go through them only once")
+                looped = True
                 open_.append((word, held))
                 held.append(("for", m[1], body := []))
             elif word == "if":

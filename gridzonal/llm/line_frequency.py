@@ -4,9 +4,10 @@ Lines are compared by a hash of their words, with letter case, digits and white
 A line that too many different documents of one host carry is boilerplate and is removed; a
 document that has little else is rejected, as is one that fails the rules on its own text.
 
-Copies of a document must not make its own lines look like boilerplate, so near copies count as
-one document. They are found by MinHash bands of their whole texts. Documents that share three
-quarters of their text, such as a long footer, mostly stay different; with nine tenths, they are near copies.
+Copies of a document must not make its own lines look like boilerplate. So documents are told apart
+by what they hold besides the lines in question: by their own lines, which few others carry and which
+are no edited version of a line that many carry. Copies of one article have none and count as one
+document, however many they are; pages under one long footer each have some.
 """
 
 from __future__ import annotations
@@ -16,23 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridzonal.llm.near_duplicates import choose_bands, components, signatures
-from gridzonal.llm.tables import BROADCAST_ROWS, broadcast_if_small, saved, unused
+from gridzonal.llm.tables import broadcast_if_small, saved, unused
 from gridzonal.llm.words import FOLDED, LETTERS, POWERS, PERIOD, Words, blocks, list_array, mix, segment_sums
 
 SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 REPEAT_WORDS = 8
-SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = choose_bands(0.8, 0.999)
-# Near copies agree in so many bands: 89 % of the pairs with a similarity of 0.8 do, 5 % of those with 0.6.
-SAME_BANDS = 4
+# MinHash values kept of each line's word pairs. An edited line agrees with the line it was made from in one
+# or more of them: one of 15 words replaced leaves a similarity of 0.75, and misses have a chance of 0.25^8.
+LINE_HASHES = 8
+FLIPS, FACTORS = (mix(np.arange(LINE_HASHES, dtype=np.uint64) + np.uint64(at)).astype(np.uint32) | np.uint32(1) for at in (0, LINE_HASHES))
 # Tasks that share the carriers of one line when common lines are joined by a shuffle.
 SALTS = 8
 
 PROFILE = pa.struct([
     ("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_symbols", pa.int64()),
     ("n_dup_lines", pa.int64()), ("n_repeat_words", pa.int64()),
-    ("lines", pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("number", pa.int32())]))),
+    ("lines", pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("number", pa.int32()), ("sketch", pa.list_(pa.int32()))]))),
 ])
 
 
@@ -46,6 +46,22 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return any_of, later
 
 
+def line_sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """MinHash values of the word pairs of each line, or of its only word; lines begin at ``first``."""
+    pairs = mix(hashes * np.uint64(3) + np.append(hashes[1:], np.uint64(0))[: len(hashes)])
+    last = np.append(first[1:], len(hashes)) - 1 if len(first) else first
+    alone = last == first
+    pairs[last[alone]] = hashes[last[alone]]
+    pairs = (pairs >> np.uint64(32)).astype(np.uint32)
+    found = np.zeros((len(first), LINE_HASHES), dtype=np.uint32)
+    for i in range(LINE_HASHES if len(first) else 0):
+        mixed = (pairs ^ FLIPS[i]) * FACTORS[i]
+        mixed[last[~alone]] = 0xFFFFFFFF
+        found[:, i] = np.minimum.reduceat(mixed, first)
+    bounds = pa.array(np.arange(len(first) + 1) * LINE_HASHES, pa.int32())
+    return pa.ListArray.from_arrays(bounds, found.view(np.int32).ravel())
+
+
 def profile_block(words: Words) -> pa.StructArray:
     """The profile of each text of a block; see ``text_profile``."""
     data, row, count = words.data, words.row, len(words.counts)
@@ -82,11 +98,13 @@ def profile_block(words: Words) -> pa.StructArray:
     n_dup = np.bincount(line_row, repeated(mix(written) ^ of_row[line_row])[1], count).astype(np.int64)
     size = np.diff(np.append(first, len(row)))
     places = np.arange(len(row)) - np.repeat(first, size)
-    folded = words.hashes(FOLDED) * POWERS[places & (PERIOD - 1)]
+    folded = words.hashes(FOLDED)
+    sketches = line_sketches(folded, first)
+    folded = folded * POWERS[places & (PERIOD - 1)]
     folded = mix(segment_sums(folded, np.append(first, len(row))) + size.astype(np.uint64))
     lines = pa.StructArray.from_arrays(
-        [pa.array(folded.view(np.int64)), pa.array(size, pa.int32()), pa.array(line[first] - feeds[words.bounds[line_row]], pa.int32())],
-        ["hash", "words", "number"],
+        [pa.array(folded.view(np.int64)), pa.array(size, pa.int32()), pa.array(line[first] - feeds[words.bounds[line_row]], pa.int32()), sketches],
+        ["hash", "words", "number", "sketch"],
     )
 
     bounds = pa.array(np.searchsorted(line_row, np.arange(count + 1)), pa.int32())
@@ -103,7 +121,7 @@ def profile_column(column: pa.Array) -> pa.Array:
 
 
 def text_profile(text: str) -> Column:
-    """Counts of a whole text, and the hash, size and number of each line with a word.
+    """Counts of a whole text, and the hash, size, number and sketch of each line with a word.
 
     ``word_chars`` counts the characters in words, ``n_symbols`` the characters ``#*$%&|<>``,
     ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
@@ -111,7 +129,7 @@ def text_profile(text: str) -> Column:
     """
     kind = (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-        "lines array<struct<hash: long, words: int, number: int>>"
+        "lines array<struct<hash: long, words: int, number: int, sketch: array<int>>>"
     )
     return F.arrow_udf(profile_column, kind)(text)
 
@@ -124,26 +142,26 @@ def quality_report(
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_share`` of them in
     repeated windows. ``removed_lines`` lists the numbers (from 0) of the lines that at least
-    ``min_documents`` different documents of the host carry, however large the host is.
-    ``depleted``: without them, fewer than ``min_words`` words or no more than
+    ``min_documents`` different documents of the host carry, however large the host is; see
+    ``common_lines``. ``depleted``: without them, fewer than ``min_words`` words or no more than
     ``1 - max_removed_share`` of the words are left. ``kept``: none of both.
 
     Null and empty texts have no words and fail. A null host is a host like others. Repeated
     rows get a row each.
     """
     plain = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), F.col(text).alias("text"))
-    signed = signatures(SHINGLE_WORDS, BANDS, BAND_ROWS)("text")
-    profiles = plain.select("key", "host", text_profile("text").alias("p"), signed.alias("s"))
-    profiles = profiles.select("key", "host", "p.*", F.col("s.key_1").alias("words_hash"), "s.bands")
-    rows = saved(profiles.withColumn("row", F.monotonically_increasing_id()))
-    lines = rows.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*")
+    profiles = plain.select("key", "host", F.xxhash64("text").alias("text_hash"), text_profile("text").alias("p"))
+    rows = saved(profiles.select("key", "host", "text_hash", "p.*").withColumn("row", F.monotonically_increasing_id()))
+    # Hosts are compared by a hash, which null has too.
+    lines = rows.select("row", F.xxhash64("host").alias("host"), "text_hash", F.explode("lines").alias("line"))
+    lines = lines.select("row", "host", "text_hash", "line.*")
     removed = saved(
-        of_lines(lines, common_lines(rows, min_documents)).groupBy("row")
+        of_lines(lines, common_lines(lines, min_documents)).groupBy("row")
         .agg(F.sum("words").alias("removed_words"), F.sort_array(F.collect_list("number")).alias("removed_lines"))
     )
     left = F.col("n_words") - F.col("removed_words")
     return (
-        rows.drop("lines", "words_hash", "bands").join(broadcast_if_small(removed), "row", "left")
+        rows.drop("lines", "text_hash").join(broadcast_if_small(removed), "row", "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0).cast("long")))
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
         .withColumn("base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat_share * F.col("n_words")))
@@ -153,39 +171,34 @@ def quality_report(
     )
 
 
-def common_lines(rows: DataFrame, min_documents: int) -> DataFrame:
+def common_lines(lines: DataFrame, min_documents: int, min_share: float = 0.05) -> DataFrame:
     """``host`` and ``hash`` of the lines that at least ``min_documents`` different documents of a host carry.
 
-    Texts with other words are at least as many as different documents, so only the carriers of
-    lines that enough such texts hold are searched for near copies.
-    """
-    lines = rows.select("row", "host", "words_hash", F.explode("lines.hash").alias("hash"))
-    per_text = lines.groupBy("host", "hash", "words_hash").agg(F.lit(1))
-    likely = saved(per_text.groupBy("host", "hash").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_documents).drop("texts"))
-    carried = saved(of_lines(lines, likely).groupBy("host", "hash", "words_hash").agg(F.lit(1)).select("host", "hash", "words_hash"))
-    texts = rows.select("words_hash", "bands").dropDuplicates(["words_hash"])
-    copies = near_copies(saved(texts.join(carried.select("words_hash").distinct(), "words_hash", "left_semi")))
-    document = F.coalesce("root", "words_hash").alias("document")
-    found = carried.join(broadcast_if_small(copies), F.col("words_hash") == F.col("node"), "left").select("host", "hash", document)
-    per_line = found.distinct().groupBy("host", "hash").agg(F.count("*").alias("documents"))
-    return saved(per_line.where(F.col("documents") >= min_documents).select("host", "hash"))
-
-
-def near_copies(texts: DataFrame) -> DataFrame:
-    """``node`` and ``root``: texts that are near copies of others, and one text for all of their group.
-
-    In each band, texts are compared with one of those that agree in it, not with each other, so
-    the work grows with the number of texts, however many of them are alike.
+    Lines that so many different texts carry are likely ones. A carrier's own lines are those that are
+    neither likely nor share a MinHash value with a likely line of the host. Carriers with the same first
+    own line, or with none, count as one document. Different documents must also make up ``min_share`` of the
+    different texts, so that the few copies whose edits go unnoticed don't add up in a very large group.
     """
-    banded = texts.select("words_hash", F.posexplode("bands").alias("band", "band_hash"))
-    least = banded.groupBy("band", "band_hash").agg(F.min("words_hash").alias("least"), F.count("*").alias("texts"))
-    least = saved(least.where("texts > 1").drop("texts"))
-    pairs = saved(banded.join(broadcast_if_small(least), ["band", "band_hash"]).where("words_hash != least").select("words_hash", "least").distinct())
-    others = saved(texts.join(pairs.select("least").distinct(), F.col("words_hash") == F.col("least"), "left_semi"))
-    others = others.select(F.col("words_hash").alias("least"), F.col("bands").alias("other"))
-    both = pairs.join(texts, "words_hash").join(broadcast_if_small(others, BROADCAST_ROWS // 5), "least")
-    agreeing = F.size(F.filter(F.zip_with("bands", "other", lambda a, b: a == b), lambda same: same))
-    return saved(components(both.where(agreeing >= SAME_BANDS).select(F.col("words_hash").alias("u"), F.col("least").alias("v"))))
+    texts = lines.groupBy("host", "hash", "text_hash").agg(F.lit(1)).groupBy("host", "hash").agg(F.count("*").alias("texts"))
+    likely = saved(texts.where(F.col("texts") >= min_documents))
+    listed = likely.select("host", "hash")
+    found = of_lines(lines, listed).groupBy("host", "hash", "text_hash").agg(F.min("sketch").alias("sketch"), F.min("row").alias("row"))
+    carried = saved(found)
+    known = carried.groupBy("host", "hash").agg(F.min("sketch").alias("sketch")).select("host", value_hashes())
+    carriers = saved(carried.groupBy("row").agg(F.lit(1)).select("row"))
+    rare = lines.join(broadcast_if_small(carriers), "row", "left_semi").join(broadcast_if_small(listed), ["host", "hash"], "left_anti")
+    rare = saved(rare.select("row", "host", F.col("hash").alias("line"), "sketch"))
+    edited = of_lines(rare.select("row", "host", "line", value_hashes()), saved(known.distinct())).select("row", "line").distinct()
+    own = saved(rare.join(edited, ["row", "line"], "left_anti").groupBy("row").agg(F.min("line").alias("own")))
+    told = carried.join(broadcast_if_small(own), "row", "left").groupBy("host", "hash", "own").agg(F.lit(1))
+    counted = told.groupBy("host", "hash").agg(F.count("*").alias("documents")).join(likely, ["host", "hash"])
+    enough = F.greatest(F.lit(min_documents), min_share * F.col("texts"))
+    return saved(counted.where(F.col("documents") >= enough).select("host", "hash"))
+
+
+def value_hashes() -> Column:
+    """A row for each MinHash value of a line's sketch, with its place in the sketch, as ``hash``."""
+    return F.explode(F.transform("sketch", lambda value, i: F.xxhash64(value, i))).alias("hash")
 
 
 def of_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
@@ -193,7 +206,7 @@ def of_lines(lines: DataFrame, listed: DataFrame) -> DataFrame:
 
     If it is too large for broadcast, the carriers of each line are dealt over ``SALTS`` tasks.
     """
-    same = F.expr("l.host <=> c.host AND l.hash = c.hash")
+    same = F.expr("l.host = c.host AND l.hash = c.hash")
     small = broadcast_if_small(listed)
     if small is not listed:
         return lines.alias("l").join(small.alias("c"), same, "left_semi")

@@ -4,8 +4,9 @@ The documents of a source fall into blocks by a hash. A source's target decides
 block is taken: all of them a number of times, and some once more. A splitting tree then halves
 the set of output shards again and again, each time drawing from a multivariate hypergeometric
 distribution how many of each source's block draws go to either half. So every shard gets an
-exact quota of each source, as if all draws had been shuffled together, though only block counts
-were. Each source's draws are dealt in permuted order, and each shard orders its documents itself.
+exact quota of each source, as if all block draws had been shuffled together, though only their counts
+were. Each source's draws are dealt in permuted order, so the draws of one block fall apart, and each
+shard orders its documents itself.
 """
 
 from __future__ import annotations
@@ -89,26 +90,33 @@ def deal_blocks(sized: DataFrame, shards: int, seed: int, max_epochs: int) -> Da
         return F.when(block["block_size"] < 2 * left, more).otherwise(held)
 
     nothing = F.struct(F.lit(0).cast("long").alias("size"), F.array().cast("array<int>").alias("again"))
-    running = Window.partitionBy("source").orderBy("number")
     taken = saved(
         per_block.groupBy("source").agg(permuted.alias("blocks")).alias("b").join(F.broadcast(goals), F.expr("b.source <=> g.source"))
         .select("b.source", "blocks", "source_size", "target", whole.alias("whole"))
         .withColumn("again", F.aggregate("blocks", nothing, take)["again"])
-        .select("source", "source_size", "target", "whole", "again", F.posexplode("blocks").alias("number", "held"))
+        .select("source", "source_size", "target", "whole", "again", F.explode("blocks").alias("held"))
         .select("*", "held.block", (F.col("whole") + F.array_contains("again", F.col("held.block")).cast("int")).cast("int").alias("times"))
-        .withColumn("before", F.sum("times").over(running) - F.col("times")).drop("again", "held", "number", "whole")
+        .drop("again", "held", "whole")
     )
 
     draws = {r["source"]: r["draws"] for r in taken.groupBy("source").agg(F.sum("times").alias("draws")).collect()}
     quotas = split_draws([draws[r["source"]] for r in sums], shards, seed)
     ends = [(r["source"], column.tolist()) for r, column in zip(sums, np.cumsum(quotas, axis=0).T, strict=True)]
     ends = spark.createDataFrame(ends, "source string, ends array<long>").alias("e")
-    turns = F.when(F.col("times") > 0, F.sequence(F.lit(0), F.col("times") - 1)).otherwise(F.array().cast("array<int>"))
+    turns = F.when(F.col("times") > 0, F.sequence(F.lit(1), F.col("times")))
+    permuted = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 1), "block", "turn"), "block", "turn")
+    draws = taken.select("*", F.explode(turns).alias("turn")).withColumn("place", F.row_number().over(permuted) - 1).alias("t")
     # A draw belongs to the first shard whose quota reaches it.
-    shard = F.transform(turns, lambda turn: F.size(F.filter("ends", lambda end: end <= F.col("before") + turn)))
+    shard = F.size(F.filter("ends", lambda end: end <= F.col("place")))
+    placed = draws.join(F.broadcast(ends), F.expr("t.source <=> e.source")).groupBy("t.source", "block").agg(
+        F.array_sort(F.collect_list(F.struct("turn", shard.alias("shard")))).alias("drawn")
+    )
     return saved(
-        taken.alias("t").join(F.broadcast(ends), F.expr("t.source <=> e.source"))
-        .select(F.col("t.source").alias("at_source"), F.col("block").alias("at_block"), "source_size", "target", shard.alias("shards"))
+        taken.alias("t").join(placed.alias("p"), F.expr("t.source <=> p.source AND t.block = p.block"), "left")
+        .select(
+            F.col("t.source").alias("at_source"), F.col("t.block").alias("at_block"), "source_size", "target",
+            F.coalesce("drawn.shard", F.array().cast("array<int>")).alias("shards"),
+        )
     )
 
 

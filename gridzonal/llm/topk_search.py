@@ -28,7 +28,8 @@ def scaled_integers(vector: Column, scale: float = 1024.0) -> Column:
     """Each component as the integer below ``scale`` times it, kept in a double; null unless all are finite."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     doubled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(finite, F.transform(doubled, lambda x: x - F.pmod(x, F.lit(1.0))))
+    # Beyond 2^52 every double is whole.
+    return F.when(finite, F.transform(doubled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)))
 
 
 def matrices(part: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -76,11 +77,11 @@ def top_candidates(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataF
     Both inputs have ``id`` and ``vector``, an array of whole numbers held as doubles. Scores are
     exact up to 2^53. A query is no candidate of its own, and vectors of another length are none
     either; a query with fewer than ``k`` candidates gets them all. Equal scores rank by id. Rows
-    with a null id or vector take no part. Of repeated query ids one row asks, that with the
+    with a null id, or a null or empty vector take no part. Of repeated query ids one row asks, that with the
     least vector; repeated candidates are all listed.
     """
-    vectors = saved(vectors.select(F.col("id").cast("long"), "vector").where("id IS NOT NULL AND vector IS NOT NULL"))
-    queries = queries.select(F.col("id").cast("long"), "vector").where("id IS NOT NULL AND vector IS NOT NULL")
+    vectors = saved(vectors.select(F.col("id").cast("long"), "vector").where("id IS NOT NULL AND size(vector) > 0"))
+    queries = queries.select(F.col("id").cast("long"), "vector").where("id IS NOT NULL AND size(vector) > 0")
     queries = saved(queries.groupBy("id").agg(F.min("vector").alias("vector")))
     shards, parts = (max(1, math.ceil(df.count() / size)) for df, size in ((vectors, TILE_VECTORS), (queries, TILE_QUERIES)))
 

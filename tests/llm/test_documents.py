@@ -105,17 +105,18 @@ def test_a_line_is_common_however_large_its_host_is(spark, monkeypatch, broadcas
     assert len(report) == 400 and all(r.kept and r.removed_lines == ([1] if i < 12 else []) for i, r in report.items())
 
 
-def test_pages_that_are_mostly_footer_are_depleted_and_near_copies_are_not(spark):
-    footer = "\n".join(text(900 + i, 10) for i in range(10))
+@pytest.mark.parametrize(("own", "shared"), [(30, 100), (20, 180), (8, 100), (25, 300)])
+def test_pages_that_are_mostly_footer_are_depleted_and_near_copies_are_not(spark, own, shared):
+    footer = "\n".join(text(900 + i, shared // 10) for i in range(10))
     article = "\n".join(text(950 + i, 15) for i in range(10))
-    pages = [(i, f"{text(i, 30)}\n{footer}", "a", "k") for i in range(20)]
+    pages = [(i, f"{text(i, own)}\n{footer}", "a", "k") for i in range(60)]
     copies = []
     for i in range(300):
         words = article.split(" ")
         words[i % len(words)] = f"new{i}"
         copies.append((1000 + i, " ".join(words), "a", "k"))
     report = {r.doc_id: r for r in quality_report(spark.createDataFrame(pages + copies, DOCS)).collect()}
-    assert all(report[i].depleted and report[i].removed_lines == list(range(1, 11)) for i in range(20))
+    assert all(report[i].depleted and report[i].removed_lines == list(range(1, 11)) for i in range(60))
     assert all(report[1000 + i].kept and not report[1000 + i].removed_lines for i in range(300))
 
 
@@ -193,6 +194,9 @@ def test_mixture_meets_targets_and_repeats(spark):
         target[sources[r.doc_id]] = r.target
     assert all(taken[s] == pytest.approx(target[s], rel=0.01) for s in "abc"), (taken, target)
     assert sorted(map(str, drawn)) == sorted(map(str, mixture.draw_mixture(docs.repartition(5), shards=6).collect()))
+    # Two draws of a document fall into one of six shards about as often as chance has it.
+    pairs = [r.shards for r in drawn if len(r.shards) == 2]
+    assert 0.08 * len(pairs) < sum(a == b for a, b in pairs) < 0.25 * len(pairs)
     mixed = mixture.mix_documents(docs, shards=6)
     assert mixed.columns == docs.columns and mixed.count() == sum(len(r.shards) for r in drawn)
     assert mixture.draw_mixture(docs.where("false")).count() == 0

@@ -34,7 +34,7 @@ def test_template_language():
     loop = loop.replace("{{ '' if_ }}", "{% if not loop.last %}, {% endif %}")
     assert render(loop, ("a", ""), ("xb", ""), ("c", "")) == "A, B, 3"
     assert chat_format.parse("{{ 'a' ~ 1 | upper }}{{ ('x' | upper) ~ 'y' }}") == [("text", "a1"), ("text", "Xy")]
-    for bad in ("{% for x in secrets %}{% endfor %}", "{{ a.__class__() }}", "{% if 1 %}", "{{ 'a' | run }}", "{% endif %}", "{{ 1 2 }}", "{{ }}"):
+    for bad in ("{% for x in secrets %}{% endfor %}", "{{ a.__class__() }}", "{% if 1 %}", "{{ 'a' | run }}", "{% endif %}", "{{ 1 2 }}", "{{ }}", "{% for a in messages %}{% endfor %}" * 2):
         with pytest.raises(ValueError):
             chat_format.compile_template(bad)
 
@@ -72,6 +72,10 @@ def test_search_matches_brute_force_with_ties(spark, monkeypatch):
         expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     assert found == expected
     assert topk_search.top_candidates(vectors.where("false"), vectors.where("false")).count() == 0
+    edge = spark.createDataFrame([(1, [-1e-20, 2.0**60]), (2, []), (3, []), (4, [1.0, 0.0])], "id long, embedding array<double>")
+    edge = edge.select("id", topk_search.scaled_integers(F.col("embedding")).alias("vector"))
+    assert edge.first().vector == [-1.0, 2.0**70]
+    assert sorted(map(tuple, topk_search.top_candidates(edge, edge).collect())) == [(1, 1, 4, -1024), (4, 1, 1, -1024)]
 
 
 def test_urls_by_rules_and_by_links(spark):
