@@ -93,17 +93,18 @@ def rollup(
     return grouped.select(*out_cols, *extra_cols)
 
 
-def replicate(df: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame:
+def replicate(df: DataFrame, copies: str, number: str | None = None, chunk: int = 100_000) -> DataFrame:
     """Each row of ``df`` repeated ``copies`` times (rows with 0 copies vanish).
 
-    A row with many copies is first split into chunks of at most ``chunk`` copies, and the
-    chunks are spread over tasks before being expanded, so one group holding a large share of
-    all rows is never re-emitted by a single task.
+    ``number`` names a column that counts the copies of a row from 1. Rows of more than ``chunk``
+    copies are first split into chunks, which are spread over tasks before being expanded, so one
+    group holding a large share of all rows is never re-emitted by a single task.
     """
-    n = F.col(copies)
-    chunks = df.where(n > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk)).cast("long")))
-    )
-    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * F.lit(chunk))
-    spread = chunks.repartition(F.col("_chunk"), F.xxhash64(*[F.col(c) for c in df.columns]))
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop("_chunk", "_copy", copies)
+    n, one = F.col(copies), F.lit(1).cast("long")
+    few = df.where(n.between(1, chunk)).withColumn("_copy", F.explode(F.sequence(one, n)))
+    chunks = df.where(n > chunk).withColumn("_first", F.explode(F.sequence(one, n, F.lit(chunk).cast("long"))))
+    spread = chunks.repartition(F.col("_first"), F.xxhash64(*[F.col(c) for c in df.columns]))
+    last = F.least(F.col("_first") + F.lit(chunk - 1), n)
+    many = spread.withColumn("_copy", F.explode(F.sequence(F.col("_first"), last))).drop("_first")
+    out = few.unionByName(many).drop(copies)
+    return out.withColumnRenamed("_copy", number) if number else out.drop("_copy")

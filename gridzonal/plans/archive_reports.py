@@ -309,19 +309,9 @@ def quarantine_reasons(obs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies")
     )
     # A failing row keeps its reason for every copy; a passing row keeps one clean copy.
-    failing = replicate(
-        counted.where(F.col("first_reason").isNotNull()).select(
-            *OBS_COLUMNS, F.col("first_reason").alias("reason"), "copies"
-        ),
-        "copies",
-    )
-    passing = counted.where(F.col("first_reason").isNull())
-    clean = passing.select(*OBS_COLUMNS, F.lit(None).cast("string").alias("reason"))
-    repeats = replicate(
-        passing.select(*OBS_COLUMNS, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("copies")),
-        "copies",
-    )
-    return clean.unionByName(failing).unionByName(repeats)
+    repeated = F.col("first_reason").isNull() & (F.col("copy") > 1)
+    reason = F.when(repeated, F.lit("repeat")).otherwise(F.col("first_reason"))
+    return replicate(counted, "copies", number="copy").select(*OBS_COLUMNS, reason.alias("reason"))
 
 
 def validate_observations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,3 +36,9 @@ def work_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
 def table_path(source_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
+def stored_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its own terms."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
