@@ -8,6 +8,10 @@
    memory grows with the bucket. Pairs never leave the group: it returns how many links each
    member has and one link per member that keeps its linked members connected.
 4. Links join classes into groups of near duplicates.
+
+Where only the groups are asked for, the blocks of a large bucket are first compared with one block
+of representatives. Most members of a bucket are copies of one text and join its group there; only
+those that don't are then compared with all others, so the work grows with the bucket, not its square.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tup
     """
     best = None
     for rows in range(1, most_hashes + 1):
-        bands = math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows))
+        bands = math.ceil(math.log1p(-recall) / math.log1p(-(threshold**rows)))
         if bands * rows <= most_hashes:
             best = bands, rows
     if best is None:
@@ -186,11 +190,43 @@ def components(edges: DataFrame) -> DataFrame:
         edges = saved(smaller.where("u != v").distinct())
 
 
+def block_pairs(members: DataFrame) -> DataFrame:
+    """Each bucket member once for each pair of blocks that it is compared in.
+
+    Blocks below ``open`` are compared with all blocks of their bucket, the others with those only.
+    """
+    others = F.when(F.col("block") < F.col("open"), F.col("blocks")).otherwise(F.col("open"))
+    paired = members.select("band", "hash", "member", "block", F.explode(F.sequence(F.lit(0), others - 1)).alias("other"))
+    return paired.select("band", "hash", "member", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+
+
+def members_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The large buckets whose members are not all in one group yet, in new blocks.
+
+    Members outside a bucket's largest group go to the open blocks: links between the members of
+    one group can't change the groups any more.
+    """
+    bucket = ["band", "hash", "blocks"]
+    grouped = members.where("blocks > 1").join(roots, F.col("member") == F.col("node"), "left")
+    grouped = grouped.select(*bucket, "member", F.coalesce("root", "member").alias("root"))
+    sizes = grouped.groupBy(*bucket, "root").agg(F.count("*").alias("size"))
+    sizes = sizes.groupBy(*bucket).agg(F.sum("size").alias("all"), F.max(F.struct("size", "root")).alias("largest"))
+    split = sizes.where("largest.size < all").select(
+        *bucket, F.col("largest.root").alias("largest"),
+        F.ceil(F.col("blocks") * (F.col("all") - F.col("largest.size")) / F.col("all")).cast("int").alias("open"),
+    )
+    mark = F.xxhash64("member", F.lit(3))
+    block = F.when(F.col("root") != F.col("largest"), F.pmod(mark, F.col("open"))).otherwise(F.col("open") + F.pmod(mark, F.col("blocks")))
+    return grouped.join(split, bucket).select(
+        "band", "hash", "member", block.cast("int").alias("block"), (F.col("open") + F.col("blocks")).alias("blocks"), "open"
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, key: str = "doc_id", text: str = "text", *,
-    words_per_gram: int = 5, threshold: float = 0.8, recall: float = 0.999,
+    words_per_gram: int = 5, threshold: float = 0.8, recall: float = 0.999, count_links: bool = True,
 ) -> DataFrame:
-    """One row per document: ``key``, ``class_id``, ``n_links`` and ``n_words_class``.
+    """One row per document: ``key``, ``class_id`` and, unless ``count_links`` is off, ``n_links``.
 
     ``class_id`` is the smallest key among the documents that a document is linked to, directly
     or through others; ``n_links`` counts the other documents whose similarity to it is
@@ -221,22 +257,27 @@ def near_duplicate_classes(
     buckets = buckets.agg(F.min(F.struct("band", "hash")).alias("b")).select(
         "b.*", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("total") / BLOCK_GRAMS)).cast("int").alias("blocks")
     )
-    placed = saved(
+    members = saved(
         banded.join(saved(buckets), ["band", "hash"])
         .withColumn("block", F.pmod(F.xxhash64("member", F.lit(2)), F.col("blocks")).cast("int"))
-        .select("band", "hash", "member", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("band", "hash", "member", "block", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
+        .select("band", "hash", "member", "block", "blocks", (F.col("blocks") if count_links else F.lit(1)).alias("open"))
     )
 
-    met = placed.select("member").distinct().join(classes.select("member", "copies", "bands"), "member")
+    met = members.select("member").distinct().join(classes.select("member", "copies", "bands"), "member")
     texts = plain.join(met, plain["key"] == met["member"], "left_semi").dropDuplicates(["key"])
-    sets = met.join(texts.select(F.col("key").alias("member"), gram_sets(words_per_gram)("text").alias("grams")), "member")
-    links = saved(
-        placed.join(saved(sets), "member").groupBy("band", "hash", "left", "right")
-        .applyInArrow(verify_links(threshold), "member long, links long, root long")
-    )
+    sets = saved(met.join(texts.select(F.col("key").alias("member"), gram_sets(words_per_gram)("text").alias("grams")), "member"))
+
+    def links_within(members: DataFrame) -> DataFrame:
+        groups = block_pairs(members).join(sets, "member").groupBy("band", "hash", "left", "right")
+        return saved(groups.applyInArrow(verify_links(threshold), "member long, links long, root long"))
 
+    links = links_within(members)
     roots = components(links.select(F.col("member").alias("u"), F.col("root").alias("v")))
+    if not count_links:
+        apart = saved(members_apart(members, roots))
+        if not apart.isEmpty():
+            edges = links_within(apart).select(F.col("member").alias("u"), F.col("root").alias("v"))
+            roots = components(edges.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
     counts = links.groupBy("member").agg(F.sum("links").alias("links"))
     grouped = saved(
         classes.join(counts, "member", "left").join(roots, classes["member"] == roots["node"], "left").select(
@@ -246,7 +287,8 @@ def near_duplicate_classes(
     )
     known = full.select("key", "key_1", "key_2").join(grouped, ["key_1", "key_2"]).select("key", "class_id", "n_links")
     alone = signed.where("n_grams = 0 OR key IS NULL").select("key", F.col("key").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return known.unionByName(alone).withColumnRenamed("key", key)
+    found = known.unionByName(alone).withColumnRenamed("key", key)
+    return found if count_links else found.drop("n_links")
 
 
 def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text", **options: float) -> DataFrame:
@@ -254,7 +296,7 @@ def keep_one_per_class(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Of repeated rows with one key, one stays. Rows with a null key stay as they are.
     """
-    classes = near_duplicate_classes(docs, key, text, **options).select(F.col(key).alias("key"), "class_id")
+    classes = near_duplicate_classes(docs, key, text, count_links=False, **options).select(F.col(key).alias("key"), "class_id")
     per_key = classes.where("key IS NOT NULL").groupBy("key").agg(F.count("*").alias("rows"), F.min("class_id").alias("class_id"))
     per_key = saved(per_key)
     gone = saved(per_key.where("class_id != key OR rows > 1").select("key"))

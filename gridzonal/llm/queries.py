@@ -57,7 +57,7 @@ def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, labels = (corpus_table(spark, source_dir, name) for name in ("documents", "labels"))
     scored = saved(docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), statistics("text").alias("stats")))
     known = labels.select("doc_id", F.col("quality").alias("label"))
-    model = fit_rule_ensemble(scored.where("NOT held_out").join(known, "doc_id").select("stats", "label"))
+    model = fit_rule_ensemble(saved(scored.where("NOT held_out").join(known, "doc_id").select("stats", "label")))
     scored = scored.select("doc_id", "held_out", model.score("stats").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridzonal.settings import table_path, work_root
+from gridzonal.settings import stored_path, table_path, work_root
 
 # Rows of a few numbers each: at most some 30 MB in each executor.
 BROADCAST_ROWS = 500_000
+# Folders that ``saved`` has written since the ``saved_alone`` under way began.
+FOLDERS: ContextVar[list[str] | None] = ContextVar("folders", default=None)
 
 
 def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -26,10 +30,26 @@ def saved(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_root(spark)}/gridzonal/llm/{uuid.uuid4().hex}"
+    if (folders := FOLDERS.get()) is not None:
+        folders.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved_alone(make: Callable[[], DataFrame]) -> DataFrame:
+    """The saved result of ``make``, whose own intermediate tables are removed once it is written."""
+    before = FOLDERS.set([])
+    try:
+        result = saved(make())
+        steps = FOLDERS.get()[:-1]
+    finally:
+        FOLDERS.reset(before)
+    for path in steps:
+        store, folder = stored_path(result.sparkSession, path)
+        store.delete(folder, True)
+    return result
+
+
 def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """A saved table, marked for broadcast if it has no more than ``rows`` rows; else Spark shuffles."""
     return F.broadcast(table) if table.count() <= rows else table

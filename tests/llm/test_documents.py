@@ -56,6 +56,23 @@ def test_near_duplicates_match_brute_force_whatever_the_block_size(spark, monkey
     assert found[200].class_id == 100 and found[101].class_id == 101 and found[9000].class_id == 9000
 
 
+def test_groups_are_the_same_when_large_buckets_meet_representatives_only(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 4)
+    # Copies of one text, and a chain whose ends have little in common, under bands that put all in few buckets.
+    base, chain = text(1, 120), text(2, 150).split()
+    rows = [(i, edited(base, i, 0.01), "a", "k") for i in range(40)]
+    rows += [(100 + i, " ".join(chain[3 * i : 3 * i + 60]), "a", "k") for i in range(30)]
+    rows += [(200 + i, text(200 + i, 60), "a", "k") for i in range(10)] + ODD
+    docs = spark.createDataFrame(rows, DOCS)
+    options = {"threshold": 0.6, "recall": 0.9999}
+    found = near_duplicates.near_duplicate_classes(docs, count_links=False, **options)
+    assert found.columns == ["doc_id", "class_id"]
+    found = dict(found.collect())
+    assert found == {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, **options).collect()}
+    assert all(found[a] == found[b] for a, b in links(rows, 0.6))
+    assert found[129] == 100 and len(set(found.values())) > 12
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [(1, text(1, 50), "a", "k"), (2, text(1, 50), "a", "k"), (3, text(3, 50), "a", "k"), (3, text(3, 50), "a", "k"), *ODD]
     kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, DOCS)).collect()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
@@ -39,3 +40,19 @@ def test_stages_keep_clean_documents_and_one_of_each_copy(spark, tmp_path, monke
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_only_the_result_stays_stored(spark, tmp_path):
+    def make():
+        inner = tables.saved_alone(lambda: tables.saved(tables.saved(spark.range(9)).where("id > 2")))
+        return tables.saved(inner).where("id > 5")
+
+    def folders():
+        return set(os.listdir(f"{tables.work_root(spark)}/gridzonal/llm"))
+
+    tables.saved(spark.range(1))
+    before = folders()
+    result = tables.saved_alone(make)
+    # The inner result belongs to its caller.
+    assert len(folders() - before) == 2 and before <= folders()
+    assert sorted(r.id for r in result.collect()) == [6, 7, 8]
