@@ -8,6 +8,7 @@ stage return the columns of ``documents``.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from gridzonal.llm.mixture import mix_documents
 from gridzonal.llm.near_duplicates import keep_one_per_class
 from gridzonal.llm.piece_sampling import read_pieces, sample_segmentations
 from gridzonal.llm.queries import PIECE_MODEL
-from gridzonal.llm.tables import corpus_table, saved, unused
+from gridzonal.llm.tables import corpus_table, saved_alone, unused
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +63,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the folder's ``documents``, each result saved before the next stage reads it."""
     docs = corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+        docs = saved_alone(partial(stage, spark, docs, sf_dir))
     return docs
