@@ -67,11 +67,17 @@ def start_weekly_stats(
     hierarchy: str = "ostramar",
     dataset: str = "era5",
     variable: str = "t2m",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream keeping weekly subdistrict means of one run in ``out``, partitioned by week."""
-    stream = spark.readStream.schema(OBS_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_path)
+    """Start the stream keeping weekly subdistrict means of one run in ``out``, partitioned by week.
+
+    A micro-batch takes every file that has arrived, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(OBS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(source_path)
     stream = stream.where(
         (F.col("region") == region)
         & (norm_text("dataset") == dataset)
