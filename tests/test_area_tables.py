@@ -160,3 +160,4 @@ def test_requests_read_their_rows_and_equal_ones_agree(spark, archive):
         (5, 2.0, 2024, 1, "West", "North", day, 1), (5, 8.0, 2024, 0, "East", "North", day, 1),
         (5, 16.0, 2024, 0, "West", "North", day, 1), (6, 32.0, 2024, 0, None, "Zone", day, 1),
     ]
+    assert all(name.endswith(".csv.gz") for name in tagged.inputFiles())
