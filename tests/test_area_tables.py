@@ -161,3 +161,25 @@ def test_requests_read_their_rows_and_equal_ones_agree(spark, archive):
         (5, 16.0, 2024, 0, "West", "North", day, 1), (6, 32.0, 2024, 0, None, "Zone", day, 1),
     ]
     assert all(name.endswith(".csv.gz") for name in tagged.inputFiles())
+
+
+def test_requests_share_weekly_sums(spark):
+    # 31 January and 1 February 2024 lie in the same week, but only one request asks for both months.
+    run, times = ("era5", "t2m", "Ostramar", 2024), [dt.datetime(2024, 1, 31, 1), dt.datetime(2024, 2, 1, 6)]
+    latest = spark.createDataFrame(
+        [(*run, x, 1.0, time, value) for x, time, value in [(0.5, times[0], 1.0), (0.5, times[1], 2.0), (1.5, times[1], 4.0)]],
+        "dataset string, variable string, region string, year int, longitude double, latitude double, time timestamp_ntz, value double",
+    )
+    asked = [(1, [1, 2], None, None), (2, [2], None, None), (3, [1, 2], [0, 6, 12, 18], None), (4, [1, 2], None, 1.0)]
+    filters = spark.createDataFrame(
+        [(number, "sum", *run, months, hours, west and 9.0, west, west and 0.0, west and 9.0) for number, months, hours, west in asked],
+        "filter_id long, agg_type string, dataset string, variable string, region string, year int, months array<int>, hours array<int>, "
+        "area_north double, area_west double, area_south double, area_east double",
+    )
+    lookup = spark.createDataFrame(
+        [("Ostramar", x, 1.0, "West", "North") for x in (0.5, 1.5)], "region string, longitude double, latitude double, area string, parent string"
+    )
+    found = requests.weekly_per_filter(latest, filters, lookup).select("filter_id", "s", "n_rows", "first_date")
+    assert rows(found, "filter_id") == [
+        (1, 7.0, 3, times[0].date()), (2, 6.0, 2, times[1].date()), (3, 6.0, 2, times[1].date()), (4, 4.0, 1, times[1].date()),
+    ]
