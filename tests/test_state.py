@@ -66,3 +66,12 @@ def test_a_named_parent_beats_a_missing_one(spark):
     day = dt.date(2024, 1, 2)
     days = spark.createDataFrame([("a", day, 1.0, 1, 1, None), ("a", day, 2.0, 1, 1, "north")], "area string, date date, s double, c long, n long, parent string")
     assert rollup(days, [F.col("area")], "sum", "total", parent="parent").first().parent == "north"
+
+
+def test_first_merge_writes_its_rows_once(spark, small_dir, tmp_path):
+    from gridzonal.operators.merge import merge_batch, normalised_deliveries
+
+    batch = normalised_deliveries(spark.read.parquet(f"{small_dir}/grid_obs.parquet").limit(100))
+    for number in (1, 2):
+        merge_batch(spark, str(tmp_path / "archive"), batch, number, str(tmp_path / "staging"))
+        assert (tmp_path / "staging").exists() == (number == 2)
