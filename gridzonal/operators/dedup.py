@@ -32,6 +32,7 @@ def latest_per_point_time(
     ``ingested_at`` and the payload columns of the winning row.
     """
     winner = F.max(F.struct(F.col("ingested_at"), F.col("value"), *[F.col(c) for c in payload]))
-    return df.groupBy(*keys).agg(winner.alias("_w")).select(
+    # Rows are sorted by the last key first: times tell most rows apart at once, names hardly any.
+    return df.groupBy(*reversed(keys)).agg(winner.alias("_w")).select(
         *keys, "_w.value", "_w.ingested_at", *[f"_w.{c}" for c in payload]
     )

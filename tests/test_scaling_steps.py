@@ -23,3 +23,8 @@ def test_rounded_coordinates_equal_round(spark):
     values = [60.400002, 60.12345, -60.12345, 0.00005, -0.00001, 5.0, 99.99995, 1e-9, None, math.nan, math.inf, *[i / 7 for i in range(-300, 300)]]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     assert [str(r[0]) for r in df.select(round_coord("x")).collect()] == [str(r[0]) for r in df.select(F.round("x", 4)).collect()]
+
+
+def test_deliveries_are_sorted_by_time_first(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/grid_obs.parquet")
+    assert "SortAggregate(key=[time#" in plan(latest_per_point_time(rows, ["variable", "longitude", "latitude", "time"])).replace("keys", "key")
