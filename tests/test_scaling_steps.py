@@ -28,3 +28,10 @@ def test_rounded_coordinates_equal_round(spark):
 def test_deliveries_are_sorted_by_time_first(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/grid_obs.parquet")
     assert "SortAggregate(key=[time#" in plan(latest_per_point_time(rows, ["variable", "longitude", "latitude", "time"])).replace("keys", "key")
+
+
+def test_values_are_reduced_without_file_names(spark, small_dir):
+    rows = normalised_deliveries(spark.read.parquet(f"{small_dir}/grid_obs.parquet"))
+    lean, full = reduce_deliveries(rows, files=False), reduce_deliveries(rows)
+    assert "source_file" not in plan(lean)
+    assert lean.exceptAll(full.select(*lean.columns)).count() == 0 and lean.count() == full.count()
