@@ -35,3 +35,13 @@ def test_values_are_reduced_without_file_names(spark, small_dir):
     lean, full = reduce_deliveries(rows, files=False), reduce_deliveries(rows)
     assert "source_file" not in plan(lean)
     assert lean.exceptAll(full.select(*lean.columns)).count() == 0 and lean.count() == full.count()
+
+
+def test_many_copies_of_a_row_are_split(spark, archive, monkeypatch):
+    monkeypatch.setattr(archive_reports, "COPIES_TOGETHER", 4)
+    a = Archive(spark, archive([obs("t2m", 5.0, DAY, 70.5)] * 10 + [obs("t2m", math.nan, DAY, 70.5)] * 6))
+    catalog = spark.createDataFrame([("era5", "t2m")], "dataset string, short_name string")
+    counted = archive_reports.counted_reasons(a.obs, catalog)
+    found = sorted((str(r.reason), r.copies) for r in counted.collect())
+    assert found == [("None", 1), ("nan_value", 2), ("nan_value", 4), ("repeat", 1), ("repeat", 4), ("repeat", 4)]
+    assert archive_reports.quarantine_reasons(a.obs, catalog).count() == 16
