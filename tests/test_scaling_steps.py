@@ -37,6 +37,11 @@ def test_values_are_reduced_without_file_names(spark, small_dir):
     assert lean.exceptAll(full.select(*lean.columns)).count() == 0 and lean.count() == full.count()
 
 
+def test_regions_are_found_before_spellings_are_compared(spark, small_dir):
+    regions = requests.archive_regions(Archive(spark, small_dir))
+    assert "InMemoryTableScan" in plan(regions.groupBy(F.lower("region")).agg(F.min("region")))
+
+
 def test_many_copies_of_a_row_are_split(spark, archive, monkeypatch):
     monkeypatch.setattr(archive_reports, "COPIES_TOGETHER", 4)
     a = Archive(spark, archive([obs("t2m", 5.0, DAY, 70.5)] * 10 + [obs("t2m", math.nan, DAY, 70.5)] * 6))
