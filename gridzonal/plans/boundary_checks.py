@@ -302,6 +302,14 @@ def tag_parent_attribute_areas(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def in_export_order(run: DataFrame) -> DataFrame:
+    """Rows by date within each region and year, a run spread over several files that follow each other.
+
+    A task's rows are sorted as the folders are written, by year and then region, so they aren't sorted again there.
+    """
+    return run.repartitionByRange("region", "year", "date", F.xxhash64(*run.columns)).sortWithinPartitions("year", "region", "date")
+
+
 def export_tagged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tagged city rows written unaggregated as delimited text with a header, ward column removed.
 
@@ -313,10 +321,8 @@ def export_tagged_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     run = tagged.select(
         F.lit("era5_land").alias("dataset"), F.lit("t2m").alias("variable"), "region", "t2m", "year", "hour", "parent_name", "date", "week"
     )
-    # A run is spread over several files, each ordered and all rows of one before those of the next.
-    ordered = run.repartitionByRange("region", "year", "date", F.xxhash64(*run.columns)).sortWithinPartitions("region", "year", "date")
     written = write_result(
-        ordered, a.work("exports", "tagged_rows"), ["dataset", "variable", "year", "region"], "csv",
+        in_export_order(run), a.work("exports", "tagged_rows"), ["dataset", "variable", "year", "region"], "csv",
         header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
     return written.select("region", "t2m", "year", "hour", "parent_name", "date", "week")

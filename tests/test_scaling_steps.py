@@ -42,6 +42,11 @@ def test_regions_are_found_before_spellings_are_compared(spark, small_dir):
     assert "InMemoryTableScan" in plan(regions.groupBy(F.lower("region")).agg(F.min("region")))
 
 
+def test_export_is_sorted_as_its_folders_are_written(spark):
+    run = spark.createDataFrame([("a", 2022, DAY)], "region string, year int, date timestamp_ntz")
+    assert "Sort [year#" in plan(boundary_checks.in_export_order(run))
+
+
 def test_many_copies_of_a_row_are_split(spark, archive, monkeypatch):
     monkeypatch.setattr(archive_reports, "COPIES_TOGETHER", 4)
     a = Archive(spark, archive([obs("t2m", 5.0, DAY, 70.5)] * 10 + [obs("t2m", math.nan, DAY, 70.5)] * 6))
