@@ -9,12 +9,18 @@ slices and never needs a per-file task.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridzonal.functions.calendar import time_parts_columns
 from gridzonal.functions.values import round_coord
 
+# Cells that one task decodes on average.
+CELLS_PER_TASK = 500_000
+
 _UNITS = r"^\s*(hours|days|minutes|seconds)\s+since\s+(\d{4}-\d{2}-\d{2})(?:[ T](\d{1,2}:\d{2})(?::(\d{2})(?:\.\d+)?)?)?\s*(?:Z|UTC)?\s*$"
 
 
@@ -44,7 +50,8 @@ def decode_slices(slices: DataFrame) -> DataFrame:
     value = packed x scale_factor + add_offset, null where packed equals fill_value (missing
     cells stay as rows); coordinates are rounded to 4 decimals, undoing 32-bit widening.
     """
-    good = slices.where(well_formed(slices))
+    # A slice's time is worked out once, before its cells are unfolded.
+    good = slices.where(well_formed(slices)).withColumn("time", axis_time(F.col("time_value"), F.col("time_units")))
     cells = good.select(
         "file_id",
         "source_file",
@@ -55,7 +62,7 @@ def decode_slices(slices: DataFrame) -> DataFrame:
         "scale_factor",
         "add_offset",
         "fill_value",
-        axis_time(F.col("time_value"), F.col("time_units")).alias("time"),
+        "time",
         F.posexplode("packed").alias("pos", "packed_value"),
     )
     n_lon = F.size("longitudes")
@@ -78,6 +85,15 @@ def decode_slices(slices: DataFrame) -> DataFrame:
     )
 
 
+def spread_slices(slices: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``slices`` in the order of ``by``, over as many tasks as their cells ask for.
+
+    Packed slices are small beside the rows that they unfold to, so a file's size says little about the work.
+    """
+    cells = slices.agg(F.sum(F.size("packed").cast("long"))).first()[0] or 0
+    return slices.repartitionByRange(max(1, math.ceil(cells / CELLS_PER_TASK)), *by)
+
+
 def malformed_slices(slices: DataFrame) -> DataFrame:
     """Slices that cannot be decoded, with the reason."""
     reason = F.when(~F.coalesce(F.col("time_units").rlike(_UNITS), F.lit(False)), F.lit("time_units")).otherwise(F.lit("packed_length"))

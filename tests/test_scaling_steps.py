@@ -47,6 +47,12 @@ def test_export_is_sorted_as_its_folders_are_written(spark):
     assert "Sort [year#" in plan(boundary_checks.in_export_order(run))
 
 
+def test_slices_are_spread_by_their_cells(spark, monkeypatch):
+    monkeypatch.setattr(grid_files, "CELLS_PER_TASK", 2)
+    slices = spark.createDataFrame([(i, [1, 2]) for i in range(3)], "file_id long, packed array<smallint>")
+    assert grid_files.spread_slices(slices, ["file_id"]).rdd.getNumPartitions() == 3
+
+
 def test_many_copies_of_a_row_are_split(spark, archive, monkeypatch):
     monkeypatch.setattr(archive_reports, "COPIES_TOGETHER", 4)
     a = Archive(spark, archive([obs("t2m", 5.0, DAY, 70.5)] * 10 + [obs("t2m", math.nan, DAY, 70.5)] * 6))
