@@ -85,12 +85,15 @@ def start_weekly_stats(
     )
 
     def update(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.cache()
-        weeks = batch.select(week_start(F.to_date("time")).alias("window_start")).distinct().cache()
-        if weeks.isEmpty():
-            return
-        merge_batch(spark, state_path, normalised_deliveries(batch, clean=False), epoch_id, staging, "latest")
-        recompute_weeks(spark, state_path, weeks, tagger, hierarchy, out)
+        # One delivered file may hold all rows of the run, so they are dealt out before any further work. By point
+        # and time, as the merge needs them: it then shuffles none of them again to find the latest delivery.
+        rows = normalised_deliveries(batch, clean=False).repartition("longitude", "latitude", "time").cache()
+        weeks = rows.select(week_start(F.to_date("time")).alias("window_start")).distinct().cache()
+        if not weeks.isEmpty():
+            merge_batch(spark, state_path, rows, epoch_id, staging, "latest")
+            recompute_weeks(spark, state_path, weeks, tagger, hierarchy, out)
+        weeks.unpersist()
+        rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

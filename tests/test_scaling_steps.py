@@ -12,6 +12,7 @@ from gridzonal.operators.merge import normalised_deliveries, reduce_deliveries
 from gridzonal.plans import archive_reports, boundary_checks, requests
 from gridzonal.plans.context import Archive
 from gridzonal.sources import grid_files
+from gridzonal.streaming import weekly_stream
 from test_area_tables import DAY, archive, obs  # archive is a fixture
 
 
@@ -53,6 +54,18 @@ def test_slices_are_spread_by_their_cells(spark, monkeypatch):
     assert grid_files.spread_slices(slices, ["file_id"]).rdd.getNumPartitions() == 3
 
 
+def test_rows_of_one_delivered_file_are_dealt_out(spark, small_dir, tmp_path, monkeypatch):
+    merged = []
+    monkeypatch.setattr(weekly_stream, "merge_batch", lambda _spark, _path, rows, *_: merged.append((plan(rows), rows.count())))
+    monkeypatch.setattr(weekly_stream, "recompute_weeks", lambda *_: None)
+    run = Archive(spark, small_dir).obs.where("region = 'Ostramar' and lower(trim(dataset)) = 'era5' and lower(trim(variable)) = 't2m'")
+    run.coalesce(1).write.parquet(str(tmp_path / "arrived"))
+    paths = [str(tmp_path / name) for name in ("weekly", "latest", "checkpoint", "staging")]
+    weekly_stream.start_weekly_stats(spark, str(tmp_path / "arrived"), None, *paths).awaitTermination()
+    [(dealt, rows)] = merged
+    assert "Exchange hashpartitioning(longitude" in dealt and rows == run.count() > 0
+
+
 def test_many_copies_of_a_row_are_split(spark, archive, monkeypatch):
     monkeypatch.setattr(archive_reports, "COPIES_TOGETHER", 4)
     a = Archive(spark, archive([obs("t2m", 5.0, DAY, 70.5)] * 10 + [obs("t2m", math.nan, DAY, 70.5)] * 6))
