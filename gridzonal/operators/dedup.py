weekly_statistics_all_files: rows are dealt out by point and day before they are sorted

Symptom: The weekly sums of all files spill to disk. Each scan task sorts every row it has read, and a second stage sorts nearly all of them again.
Evidence: On 19.4 million rows in 7 files (99 MB), with 6 tasks sharing a 4.8 GB heap, the job spilled 157 MB. One task held up to 470 MB. Sorting before the shuffle removed only a tenth of the rows.
Fix: Rows go straight from the scan to tasks by point and day, one task per 500,000 rows of the archive. The latest delivery and the sums per day are found there without another shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1894 -> 1310 s, shuffle 9.72 -> 3.91 GB, spill 2.65 -> 2.42 GB, read 0.95 -> 0.95 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 1107 -> 1040 MB; at 6 GB of input CPU 9109 -> 5724 s, shuffle 63.08 -> 25.22 GB, spill 57.26 -> 19.78 GB, read 5.96 -> 5.97 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 1611 -> 1007 MB; with hot keys, at 1 GB of input CPU 1371 -> 1294 s, shuffle 9.72 -> 3.91 GB, spill 3.03 -> 2.74 GB, read 0.95 -> 0.95 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1074 -> 1040 MB.

@@ -1,13 +1,14 @@
 """One row per grid point and time: the latest delivery wins.
 
 Re-downloaded files and late tails deliver the same point and time more than once. The
-winner is the row with the latest ``ingested_at``; ties go to the larger value. The
-aggregate runs partially on the map side, so copies of a hot key are merged before the
-shuffle and never gather in one task.
+winner is the row with the latest ``ingested_at``; ties go to the larger value. Unless rows
+are dealt out first (see ``dealt_out``), the aggregate runs partially on the map side, so copies
+of a hot key are merged before the shuffle and never gather in one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,26 @@ from pyspark.sql import functions as F
 
 from gridzonal.functions.values import round_coord
 
+# Rows that one task sorts on average.
+ROWS_PER_TASK = 500_000
+
 
 def with_point(df: DataFrame) -> DataFrame:
     """Coordinates replaced by their 4-decimal grid values."""
     return df.withColumn("longitude", round_coord("longitude")).withColumn("latitude", round_coord("latitude"))
 
 
+def dealt_out(df: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
+    """``df`` with the rows of each group ``by`` in one task, over as many tasks as ``n_rows`` rows ask for.
+
+    Archive files are small beside the rows read from them, so a task that sorts what it has read may
+    hold far more than the file's size. Rows dealt out first are sorted in tasks of a steady size only, and
+    sums per group need no further shuffle. Groups should be small, such as the rows of one point and day.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    return df.repartition(tasks, *by)
+
+
 def latest_per_point_time(
     df: DataFrame,
     keys: Sequence[str] = ("longitude", "latitude", "time"),

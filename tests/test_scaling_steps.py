@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
 from gridzonal.functions.values import round_coord
+from gridzonal.operators import dedup
 from gridzonal.operators.dedup import latest_per_point_time
 from gridzonal.operators.merge import normalised_deliveries, reduce_deliveries
-from gridzonal.plans import archive_reports, boundary_checks, requests
+from gridzonal.plans import archive_jobs, archive_reports, boundary_checks, requests
 from gridzonal.plans.context import Archive
 from gridzonal.sources import grid_files
 from gridzonal.streaming import weekly_stream
-from test_area_tables import DAY, archive, obs  # archive is a fixture
+from test_area_tables import ARRIVED, DAY, archive, obs  # archive is a fixture
 
 
 def plan(df):
@@ -74,3 +76,25 @@ def test_many_copies_of_a_row_are_split(spark, archive, monkeypatch):
     found = sorted((str(r.reason), r.copies) for r in counted.collect())
     assert found == [("None", 1), ("nan_value", 2), ("nan_value", 4), ("repeat", 1), ("repeat", 4), ("repeat", 4)]
     assert archive_reports.quarantine_reasons(a.obs, catalog).count() == 16
+
+
+def sorted_before_dealt_out(df, tasks):
+    """Whether rows are sorted or grouped between the first scan of ``df`` and the exchange over ``tasks`` tasks."""
+    [_, below] = df._jdf.queryExecution().executedPlan().toString().split(f", {tasks}), REPARTITION_BY_NUM")
+    steps = below.split("FileScan")[0]
+    return "Sort" in steps or "Aggregate" in steps
+
+
+def test_weekly_sums_sort_rows_only_in_tasks_of_a_steady_size(spark, archive, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1)
+    later, hour = ARRIVED + dt.timedelta(days=1), dt.timedelta(hours=1)
+    grid = [
+        obs("tp", 1.0), obs(" TP ", 2.0, arrived=later), obs("tp", 3.0, arrived=later), obs("tp", 3.0, arrived=later),
+        obs("tp", 5.0, DAY + hour), obs("tp", None, DAY + hour, arrived=later), obs("tp", math.nan, DAY + 2 * hour), obs("tp", 7.0, DAY + 24 * hour),
+        obs("tp", 9.0, latitude=-0.0), obs("tp", 20.0, longitude=1.5),
+    ]
+    a = Archive(spark, archive(grid))
+    weekly = archive_jobs.all_runs_weekly(a, a.obs)
+    assert not sorted_before_dealt_out(weekly, len(grid))
+    found = [tuple(row) for row in weekly.select("area", "week", "total", "n_rows", "parent", "date").orderBy("area").collect()]
+    assert found == [("East", 1, 20.0, 1, "North", DAY.date()), ("West", 1, 10.0, 4, "North", DAY.date())]
