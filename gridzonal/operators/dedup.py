weekly_area_weighted_means: rows are dealt out by point and week before they are sorted

Symptom: The weighted weekly means spill to disk. Each scan task sorts every row it has read, and a second stage sorts nearly all of them again.
Evidence: On 19.4 million rows in 7 files (99 MB), with 6 tasks sharing a 4.8 GB heap, the job spilled 101 MB. One task held up to 470 MB. Sorting before the shuffle removed only a tenth of the rows.
Fix: Rows go straight from the scan to tasks by point and calendar week, one task per 500,000 rows of the archive. The latest delivery and the sums per week are found there without another shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1317 -> 936 s, shuffle 7.73 -> 2.88 GB, spill 2.73 -> 2.70 GB, read 0.89 -> 0.90 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1107 -> 1107 MB; at 6 GB of input CPU 6702 -> 3920 s, shuffle 53.94 -> 17.51 GB, spill 56.72 -> 16.39 GB, read 5.61 -> 5.62 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 1544 -> 1074 MB; with hot keys, at 1 GB of input CPU 1187 -> 861 s, shuffle 7.73 -> 2.88 GB, spill 2.82 -> 2.31 GB, read 0.89 -> 0.90 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1107 -> 1107 MB.

@@ -30,7 +30,7 @@ def dealt_out(df: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
 
     Archive files are small beside the rows read from them, so a task that sorts what it has read may
     hold far more than the file's size. Rows dealt out first are sorted in tasks of a steady size only, and
-    sums per group need no further shuffle. Groups should be small, such as the rows of one point and day.
+    sums per group need no further shuffle. Groups should be small, such as the rows of one point and week.
     """
     tasks = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
     return df.repartition(tasks, *by)

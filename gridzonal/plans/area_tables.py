@@ -7,6 +7,7 @@ once for each of them, as tagging each row would count it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from gridzonal.functions.calendar import iso_week, iso_year
 from gridzonal.functions.names import norm_text
 from gridzonal.functions.values import clean_value, round_coord
 from gridzonal.operators.aggregate import rollup
-from gridzonal.operators.dedup import latest_per_point_time
+from gridzonal.operators.dedup import dealt_out, latest_per_point_time
 from gridzonal.operators.lookup import sized_broadcast
 from gridzonal.operators.overlap import cell_overlaps
 from gridzonal.operators.tagging import any_region_lookup
@@ -44,12 +45,12 @@ def observations(a: Archive, tables: tuple[str, ...], dataset: str | None = None
     return rows.where(F.col("variable").isin(*variables)) if variables else rows
 
 
-def clean_rows(rows: DataFrame) -> DataFrame:
+def clean_rows(rows: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
     """One row per dataset, variable, region, point and time: the latest, ties to the larger usable value.
 
-    The value is null if it is not usable.
+    The value is null if it is not usable. ``periods`` are columns that follow from the time and are kept.
     """
-    return latest_per_point_time(rows, ["dataset", "variable", *PLACE, "time"])
+    return latest_per_point_time(rows, ["dataset", "variable", *PLACE, *periods, "time"])
 
 
 def area_points(a: Archive, rows: DataFrame) -> DataFrame:
@@ -111,7 +112,10 @@ def weekly_area_weighted_means(spark: SparkSession, source_dir: str) -> DataFram
     a = Archive(spark, source_dir)
     rows = observations(a, ("grid_obs",))
     run = ["dataset", "variable", "year", "region"]
-    weeks = clean_rows(rows).groupBy("dataset", "variable", F.year("time").alias("year"), *PLACE, iso_week("time").alias("week")).agg(
+    point_week = ["dataset", "variable", "year", *PLACE, "week"]
+    dated = rows.withColumn("year", F.year("time")).withColumn("week", iso_week("time"))
+    latest = clean_rows(dealt_out(dated, point_week, a.obs.count()), ["year", "week"])
+    weeks = latest.groupBy(*point_week).agg(
         F.sum("value").alias("total"), F.count("value").alias("count"), F.to_date(F.min("time")).alias("date")
     )
     weight = F.cos(F.radians("latitude")) * F.col("times")

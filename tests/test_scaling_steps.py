@@ -11,7 +11,7 @@ from gridzonal.functions.values import round_coord
 from gridzonal.operators import dedup
 from gridzonal.operators.dedup import latest_per_point_time
 from gridzonal.operators.merge import normalised_deliveries, reduce_deliveries
-from gridzonal.plans import archive_jobs, archive_reports, boundary_checks, requests
+from gridzonal.plans import archive_jobs, archive_reports, area_tables, boundary_checks, requests
 from gridzonal.plans.context import Archive
 from gridzonal.sources import grid_files
 from gridzonal.streaming import weekly_stream
@@ -98,3 +98,18 @@ def test_weekly_sums_sort_rows_only_in_tasks_of_a_steady_size(spark, archive, mo
     assert not sorted_before_dealt_out(weekly, len(grid))
     found = [tuple(row) for row in weekly.select("area", "week", "total", "n_rows", "parent", "date").orderBy("area").collect()]
     assert found == [("East", 1, 20.0, 1, "North", DAY.date()), ("West", 1, 10.0, 4, "North", DAY.date())]
+
+
+def test_weighted_means_sort_rows_only_in_tasks_of_a_steady_size(spark, archive, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1)
+    later, hour = ARRIVED + dt.timedelta(days=1), dt.timedelta(hours=1)
+    new_year = dt.datetime(2025, 1, 1)
+    grid = [
+        obs("t2m", 1.0), obs(" T2M ", 2.0, arrived=later), obs("t2m", 4.0, arrived=later), obs("t2m", 4.0, arrived=later),
+        obs("t2m", 8.0, DAY + hour), obs("t2m", math.nan, DAY + 2 * hour), obs("t2m", 6.0, DAY + 3 * hour), obs("t2m", None, DAY + 3 * hour, arrived=later),
+        obs("t2m", 9.0, new_year - hour), obs("t2m", 20.0, new_year),
+    ]
+    weekly = area_tables.weekly_area_weighted_means(spark, archive(grid))
+    assert not sorted_before_dealt_out(weekly, len(grid))
+    found = [tuple(row) for row in weekly.select("year", "week", "mean", "n_points", "date").orderBy("date").collect()]
+    assert found == [(2024, 1, 7.0, 1, DAY.date()), (2025, 1, 20.0, 1, new_year.date())]
