@@ -117,6 +117,18 @@ def test_downloads_leave_out_what_is_held(spark, archive):
     assert rows(requests.plan_downloads(spark, folder), "year") == [("era5", "t2m", 2024, "Ostramar", [1, 2], "hourly", 1 + 29 * 4 - 1, 2)]
 
 
+def test_downloads_are_planned_without_a_row_per_step(spark, archive):
+    held = [dt.datetime(2024, 2, day, 6) for day in range(1, 30)]
+    # These hold nothing more: a repeat, steps between two hours, another year, a month that nobody asks for, no time.
+    held += [held[0], dt.datetime(2024, 2, 1, 0, 30), dt.datetime(2024, 2, 1, 12, 0, 0, 1), dt.datetime(2023, 2, 1, 12), dt.datetime(2024, 3, 1, 12), None]
+    requested = [asked(1, "yes", months="2", frequency="4x"), asked(2, "no", months="2", frequency="4x")]
+    folder = archive([obs("t2m", 1.0, time) for time in held], selections=requested)
+    spark.createDataFrame([], SLICES).write.parquet(f"{folder}/grid_slices.parquet")
+    planned = requests.plan_downloads(spark, folder)
+    assert "explode(sequence(" not in planned._jdf.queryExecution().optimizedPlan().toString()
+    assert rows(planned, "year") == [("era5", "t2m", 2024, "Ostramar", [2], "4x", 29 * 3, 2)]
+
+
 def test_report_from_boundary_folders(spark, archive, tmp_path):
     ring = [[[10, -5], [12, -5], [12, 70], [10, 70], [10, -5]]]
     place = tmp_path / "areas" / "geo" / "town"
